@@ -25,8 +25,15 @@ def is_entry(activity: str, status: str) -> Column:
 
 
 def land_successes(ledger: DataFrame) -> DataFrame:
-    """Distinct ``(load_id, file_name)`` of committed landing attempts."""
-    return ledger.where(is_entry("land", "SUCCESS")).select("load_id", "file_name").distinct()
+    """Distinct ``(load_id, file_name)`` of committed landing attempts.
+
+    A landing later replaced by a smaller-named file for the same key (an
+    entry with status ``SUPERSEDED``, written only by the landing stream) no
+    longer counts.
+    """
+    ok = ledger.where(is_entry("land", "SUCCESS")).select("load_id", "file_name")
+    revoked = ledger.where(is_entry("land", "SUPERSEDED")).select("load_id", "file_name")
+    return ok.join(revoked, ["load_id", "file_name"], "left_anti").distinct()
 
 
 def committed(raw: DataFrame, ledger: DataFrame) -> DataFrame:

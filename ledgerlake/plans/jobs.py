@@ -53,6 +53,9 @@ def land_step_key():
     return F.concat(_yyyymmdd(F.col("ref_date")), F.lit(":ODSIngest_"), F.col("company_name"), F.lit("_"), F.col("feed"))
 
 
+LAND_ENTRY = ("step_key", "activity", "feed", "company_name", "ref_date", "load_id", "file_name")
+
+
 def land(lake: Lake, listing: DataFrame, run_ts: dt.datetime | None = None) -> DataFrame:
     """Land every pending, well-named file of ``listing`` into the raw zone.
 
@@ -62,15 +65,22 @@ def land(lake: Lake, listing: DataFrame, run_ts: dt.datetime | None = None) -> D
     written (or ``FAILED`` with the error, leaving the file for the next run).
     Skipped files are recorded with a reason. Returns the landed documents.
     """
-    spark = lake.spark
     run_ts = run_ts or utc_now()
     load_ids = {f.name: new_id("L") for f in FEEDS}
-    load_id_col = F.create_map(*[x for k, v in load_ids.items() for x in (F.lit(k), F.lit(v))])[F.col("feed")]
-
     named = lf.parse_names(listing.where(lf.listed(listing)))
     well = named.where(F.col("skip_reason").isNull()).drop("skip_reason")
-    chosen = lake.fix(choose_pending(well, lake.ledger()).withColumn("load_id", load_id_col), "chosen")
+    chosen = lake.fix(choose_pending(well, lake.ledger()).withColumn("load_id", _load_id_of(load_ids)), "chosen")
+    record_skips(lake, named, well, chosen, run_ts)
+    land_chosen(lake, chosen, listing, run_ts)
+    return landed_documents(lake, list(load_ids.values()))
+
+
+def _load_id_of(load_ids: dict[str, str]):
+    return F.create_map(*[x for k, v in load_ids.items() for x in (F.lit(k), F.lit(v))])[F.col("feed")]
 
+
+def record_skips(lake: Lake, named: DataFrame, well: DataFrame, chosen: DataFrame, run_ts: dt.datetime) -> None:
+    """Append the listed files this run does not land, with the reason."""
     skipped = named.where(F.col("skip_reason").isNotNull()).select("path", "file_name", "skip_reason").unionByName(
         well.join(chosen.select("path"), "path", "left_anti").select(
             "path", "file_name", F.lit("already_landed_or_superseded").alias("skip_reason")
@@ -78,6 +88,13 @@ def land(lake: Lake, listing: DataFrame, run_ts: dt.datetime | None = None) -> D
     )
     skipped.withColumn("run_at", _ts(run_ts)).write.mode("append").parquet(lake.skips_path)
 
+
+def land_chosen(lake: Lake, chosen: DataFrame, listing: DataFrame, run_ts: dt.datetime, attempt_id: str | None = None) -> None:
+    """Write the documents of ``chosen`` files (with their ``load_id``) and record STARTED/SUCCESS/FAILED.
+
+    One raw write per feed. A failed feed gets ``FAILED`` entries for its
+    files, the other feed still lands, and the first error is raised at the end.
+    """
     entry = [
         land_step_key().alias("step_key"),
         F.lit("land").alias("activity"),
@@ -86,9 +103,9 @@ def land(lake: Lake, listing: DataFrame, run_ts: dt.datetime | None = None) -> D
         "ref_date",
         "load_id",
         "file_name",
+        F.lit(attempt_id).cast("string").alias("attempt_id"),
     ]
     lake.append_ledger(chosen.select(*entry, F.lit("STARTED").alias("status"), _ts(run_ts).alias("load_timestamp")))
-
     files = chosen.join(listing.select("path", "content"), "path")
     failures = []
     for feed in FEEDS:
@@ -117,7 +134,6 @@ def land(lake: Lake, listing: DataFrame, run_ts: dt.datetime | None = None) -> D
         )
     if failures:
         raise failures[0]
-    return landed_documents(lake, list(load_ids.values()))
 
 
 def landed_documents(lake: Lake, load_ids: list[str]) -> DataFrame:

@@ -8,21 +8,28 @@ invents a machine-local folder.
 
 from __future__ import annotations
 
+import logging
 import os
 import uuid
 
 from pyspark.sql import SparkSession
 
+log = logging.getLogger(__name__)
+
 
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster's shared checkpoint folder; raises when the session names none."""
+    """The cluster's shared checkpoint folder.
+
+    Taken from ``spark.checkpoint.dir``; when the session names none, a
+    ``_checkpoints`` folder under the session's ``spark.sql.warehouse.dir`` (the
+    location the session already uses for managed tables) is used and set.
+    """
     sc = spark.sparkContext
     found = sc.getCheckpointDir() or sc.getConf().get("spark.checkpoint.dir", None)
     if not found:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set: name a folder shared by all executors "
-            "(for example on HDFS or object storage) before running jobs that write"
-        )
+        warehouse = spark.conf.get("spark.sql.warehouse.dir")
+        found = warehouse.rstrip("/") + "/_checkpoints"
+        log.warning("spark.checkpoint.dir is not set; using %s", found)
     if sc.getCheckpointDir() is None:
         sc.setCheckpointDir(found)
     return found.rstrip("/")
