@@ -8,13 +8,19 @@ operation per value, Arrow batches out. Everything around them stays in the JVM.
 
 from __future__ import annotations
 
+import sys
 import unicodedata
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
+# Ship this module's functions to Python workers by value, so the UDFs work
+# on executors where the package itself is not installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def name_key_value(name: str | None) -> str | None:
     """NFKC form, case folded, trimmed, inner white space runs collapsed to one space."""

@@ -164,13 +164,13 @@ def promote_step_key(feed: FeedSpec):
     return F.concat(d, F.lit(f":DWIngest_{feed.label}_"), d)
 
 
-def committed_raw(lake: Lake, feed: FeedSpec) -> DataFrame:
-    return committed(lake.raw(feed.name), lake.ledger())
+def committed_raw(lake: Lake, feed: FeedSpec, columns=None) -> DataFrame:
+    return committed(lake.raw(feed.name, columns), lake.ledger())
 
 
 def pending_loads(lake: Lake, feed: FeedSpec) -> DataFrame:
     """Committed ``(ref_date, load_id)`` of ``feed`` without a promotion SUCCESS."""
-    loads = committed_raw(lake, feed).select("ref_date", "load_id").distinct()
+    loads = committed_raw(lake, feed, ["ref_date", "load_id", "file_name"]).select("ref_date", "load_id").distinct()
     done = promote_successes(lake.ledger()).where(F.col("feed") == feed.name).drop("feed")
     return loads.join(done, ["ref_date", "load_id"], "left_anti")
 
@@ -312,7 +312,7 @@ def replay_promotion(
     even where the new result is empty; ledger entries carry detail 'replay'.
     """
     lake = new_lake(spark, tables_dir, root)
-    loads = committed_raw(lake, COMPANY).select("ref_date", "load_id").distinct()
+    loads = committed_raw(lake, COMPANY, ["ref_date", "load_id", "file_name"]).select("ref_date", "load_id").distinct()
     if dates is not None:
         loads = loads.where(F.col("ref_date").isin(list(dates)))
     counts = promote(lake, COMPANY, loads=loads, required=required, detail="replay", build_mart=True)

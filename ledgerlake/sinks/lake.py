@@ -119,9 +119,10 @@ class Lake:
 
     # -- readers -----------------------------------------------------------
     def _read(self, path: str, schema: T.StructType) -> DataFrame:
+        """The table at ``path`` with ``schema``; an empty local relation when nothing was written yet."""
         if _exists(self.spark, path):
             return self.spark.read.schema(schema).parquet(path)
-        return self.spark.createDataFrame([], schema)
+        return _empty(self.spark, schema)
 
     def _seed(self, name: str) -> DataFrame | None:
         if self.seed_tables is None:
@@ -129,20 +130,46 @@ class Lake:
         path = os.path.join(self.seed_tables, f"{name}.parquet")
         return self.spark.read.parquet(path) if _exists(self.spark, path) else None
 
+    def _combine(self, own_path: str, own_schema: T.StructType, seed_name: str, columns=None) -> DataFrame:
+        """Seed rows plus own rows. When one side is missing the other is returned alone (missing
+        columns as typed nulls), so plans stay a plain scan that Catalyst can size and prune."""
+        seed = self._seed(seed_name)
+        own = self.spark.read.schema(own_schema).parquet(own_path) if _exists(self.spark, own_path) else None
+        names = list(columns) if columns is not None else own_schema.fieldNames()
+        if own is not None:
+            own = own.select(*names)
+        if seed is not None:
+            seed = seed.select(
+                *[F.col(c) if c in seed.columns else F.lit(None).cast(own_schema[c].dataType).alias(c) for c in names]
+            )
+        if seed is None and own is None:
+            return _empty(self.spark, T.StructType([own_schema[c] for c in names]))
+        if seed is None:
+            return own
+        if own is None:
+            return seed
+        return seed.unionByName(own, allowMissingColumns=True)
+
     def ledger(self) -> DataFrame:
         """Seed ledger entries plus every entry appended to this lake."""
-        own = self._read(self.ledger_path, LEDGER_SCHEMA)
-        seed = self._seed("run_ledger")
-        return own if seed is None else seed.unionByName(own, allowMissingColumns=True)
+        return self._combine(self.ledger_path, LEDGER_SCHEMA, "run_ledger")
 
     def own_ledger(self) -> DataFrame:
         return self._read(self.ledger_path, LEDGER_SCHEMA)
 
-    def raw(self, feed: str) -> DataFrame:
-        """Seed raw rows plus every raw row landed into this lake (crashed attempts included)."""
-        own = self._read(self.raw_path(feed), raw_schema(feed))
-        seed = self._seed(RAW_TABLE[feed])
-        return own if seed is None else seed.unionByName(own, allowMissingColumns=True)
+    def raw(self, feed: str, columns: list[str] | tuple[str, ...] | None = None) -> DataFrame:
+        """Seed raw rows plus every raw row landed into this lake (crashed attempts included).
+
+        ``columns`` selects before the union, so a scan of lineage columns never
+        touches the document column of either side.
+        """
+        cols = columns
+        if cols is None:
+            seed = self._seed(RAW_TABLE[feed])
+            extra = [] if seed is None else [c for c in seed.columns if c not in raw_schema(feed).fieldNames()]
+            cols = raw_schema(feed).fieldNames() + extra
+        schema = raw_schema(feed)
+        return self._combine(self.raw_path(feed), schema, RAW_TABLE[feed], [c for c in cols if c in schema.fieldNames()])
 
     def committed_attempts(self, feed: str) -> DataFrame:
         """Latest committed promotion attempt per ``(ref_date, load_id)`` of ``feed``."""
@@ -195,6 +222,11 @@ class Lake:
         return self.spark.read.parquet(path)
 
 
+def _empty(spark: SparkSession, schema: T.StructType) -> DataFrame:
+    """An empty DataFrame backed by a local relation (Catalyst knows it is empty)."""
+    return spark.range(0).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in schema.fields]).where(F.lit(False))
+
+
 def _exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)

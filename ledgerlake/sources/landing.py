@@ -73,7 +73,7 @@ def explode_documents(files: DataFrame) -> DataFrame:
     ``malformed`` and ``duns`` (the feed's key path as text). Malformed or empty
     content gives one row with ``malformed`` true.
     """
-    docs = with_documents(files)
+    docs = with_documents(spread(files))
     exploded = docs.select(
         *files.columns,
         F.col("_docs").isNull().alias("malformed"),
@@ -85,6 +85,21 @@ def explode_documents(files: DataFrame) -> DataFrame:
     return exploded.withColumns({"position": F.col("position").cast("int"), "duns": key})
 
 
+def spread(files: DataFrame) -> DataFrame:
+    """Spread a listing over the cluster when its scan yields fewer tasks than cores.
+
+    A listing is small in rows but each row carries a whole file, and a single
+    Parquet row group would otherwise parse every file in one task. The
+    round-robin shuffle moves file bodies once; a listing already split into
+    enough partitions is left alone.
+    """
+    spark = files.sparkSession
+    parallelism = spark.sparkContext.defaultParallelism
+    if files.rdd.getNumPartitions() < parallelism:
+        return files.repartition(parallelism)
+    return files
+
+
 def document_fields(doc: Column) -> Column:
     """Top-level keys of a JSON object document, sorted by code point; empty for a non-object."""
     keys = F.map_keys(F.try_variant_get(doc, "$", "map<string,variant>"))
@@ -114,13 +129,14 @@ def listing_from_folder(spark: SparkSession, folder: str) -> DataFrame:
 def parse_feed_documents(feed_name: str) -> Column:
     """The document struct of ``feed_name`` parsed from the ``doc`` column with the feed's schema.
 
-    Leaves are first read as text and then converted with ``try_cast``, so a
+    The VARIANT document is cast to the schema with every leaf as text, then
+    converted with ``try_cast``, so a
     number sent as a string (``"12"``) still lands as 12 and junk becomes null
     without losing the rest of the document. Malformed documents keep their
     text in ``_corrupt_record`` when the schema has that field.
     """
     spec = FEEDS_BY_NAME[feed_name]
-    parsed = F.from_json(F.to_json(F.col("doc")), _as_text(spec.schema)).try_cast(spec.schema)
+    parsed = F.try_variant_get(F.col("doc"), "$", _as_text(spec.schema).simpleString()).try_cast(spec.schema)
     names = spec.schema.fieldNames()
     ok = F.struct(
         *[(F.lit(None).cast("string") if n == "_corrupt_record" else parsed.getField(n)).alias(n) for n in names]
