@@ -72,6 +72,49 @@ def raw_schema(feed: str) -> T.StructType:
     )
 
 
+def table_schema(spec) -> T.StructType:
+    """Schema of a written warehouse table: lineage, mapped columns, attempt."""
+    return T.StructType(
+        [
+            T.StructField("ref_date", T.DateType()),
+            T.StructField("load_id", T.StringType()),
+            T.StructField("load_timestamp", T.TimestampType()),
+            *[T.StructField(c.alias, c.dtype) for c in spec.columns],
+            T.StructField("attempt", T.StringType()),
+        ]
+    )
+
+
+QUARANTINE_SCHEMA = T.StructType(
+    [
+        T.StructField("feed", T.StringType()),
+        T.StructField("file_name", T.StringType()),
+        T.StructField("load_id", T.StringType()),
+        T.StructField("ref_date", T.DateType()),
+        T.StructField("duns", T.StringType()),
+        T.StructField("quarantine_reason", T.StringType()),
+        T.StructField("missing_fields", T.ArrayType(T.StringType())),
+        T.StructField("company_name", T.StringType()),
+        T.StructField("document", T.StringType()),
+        T.StructField("load_timestamp", T.TimestampType()),
+        T.StructField("quarantined_at", T.TimestampType()),
+        T.StructField("attempt", T.StringType()),
+    ]
+)
+MART_SCHEMA = T.StructType(
+    [
+        T.StructField("duns", T.StringType()),
+        T.StructField("ref_date", T.DateType()),
+        T.StructField("load_id", T.StringType()),
+        T.StructField("primary_name", T.StringType()),
+        T.StructField("primary_address_country", T.StringType()),
+        T.StructField("n_listings", T.LongType()),
+        T.StructField("n_exchanges", T.LongType()),
+        T.StructField("attempt", T.StringType()),
+    ]
+)
+
+
 def new_id(prefix: str) -> str:
     """A new load or attempt id: prefix, UTC time to the microsecond, random tail (sorts by time)."""
     now = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%d%H%M%S%f")
@@ -179,27 +222,27 @@ class Lake:
         )
         return latest
 
-    def read_versioned(self, path: str, feed: str, schema: T.StructType | None = None) -> DataFrame | None:
+    def read_versioned(self, path: str, feed: str, schema: T.StructType) -> DataFrame:
         """Rows of an attempt-partitioned table that belong to each load's latest committed attempt."""
         if not _exists(self.spark, path):
-            return None
-        rows = self.spark.read.option("basePath", path).parquet(path)
-        keys = ["ref_date", "load_id", "attempt"]
-        return rows.join(self.committed_attempts(feed), keys, "left_semi")
+            return _empty(self.spark, schema)
+        rows = self.spark.read.schema(schema).option("basePath", path).parquet(path)
+        return rows.join(self.committed_attempts(feed), ["ref_date", "load_id", "attempt"], "left_semi")
 
-    def table(self, table: str) -> DataFrame | None:
-        feed = next(f.name for f in FEEDS_BY_NAME.values() if any(t.name == table for t in f.tables))
-        return self.read_versioned(self.table_path(table), feed)
+    def table(self, table: str) -> DataFrame:
+        """A warehouse table as committed: each load's latest promotion attempt."""
+        for feed in FEEDS_BY_NAME.values():
+            for spec in feed.tables:
+                if spec.name == table:
+                    return self.read_versioned(self.table_path(table), feed.name, table_schema(spec))
+        raise KeyError(table)
 
-    def quarantine(self, feed: str) -> DataFrame | None:
-        path = self.quarantine_path
-        if not _exists(self.spark, path):
-            return None
-        rows = self.spark.read.option("basePath", path).parquet(path).where(F.col("feed") == feed)
-        return rows.join(self.committed_attempts(feed), ["ref_date", "load_id", "attempt"], "left_semi")
+    def quarantine(self, feed: str) -> DataFrame:
+        """Quarantined documents of ``feed`` as committed."""
+        return self.read_versioned(self.quarantine_path, feed, QUARANTINE_SCHEMA).where(F.col("feed") == feed)
 
-    def mart(self, name: str = "stocks_by_company") -> DataFrame | None:
-        return self.read_versioned(self.mart_path(name), "data_blocks")
+    def mart(self, name: str = "stocks_by_company") -> DataFrame:
+        return self.read_versioned(self.mart_path(name), "data_blocks", MART_SCHEMA)
 
     # -- writers -----------------------------------------------------------
     def next_entry_id(self) -> int:
