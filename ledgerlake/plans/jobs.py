@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -198,6 +199,7 @@ def promote(
 
     rows = committed_raw(lake, feed).join(chosen, ["ref_date", "load_id"], "left_semi")
     rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
+    rows.count()  # fill the cache once, before the concurrent writes read it
     entry = [
         promote_step_key(feed).alias("step_key"),
         F.lit("promote").alias("activity"),
@@ -213,16 +215,25 @@ def promote(
         quarantine = quarantine_rows(rows, spec).withColumns(
             {"quarantined_at": _ts(started), "attempt": F.lit(attempt)}
         )
-        quarantine.write.mode("append").partitionBy("feed", "ref_date", "load_id", "attempt").parquet(lake.quarantine_path)
         checked = with_required_check(rows, required)
         valid = checked.where(F.col("valid")).drop("valid", "missing_fields")
+        by_load = ("ref_date", "load_id", "attempt")
+        writes = [
+            lambda: quarantine.write.mode("append")
+            .partitionBy("feed", *by_load)
+            .parquet(lake.quarantine_path)
+        ]
         for table in feed.tables:
             out = flatten(valid, table).withColumn("attempt", F.lit(attempt))
-            out.write.mode("append").partitionBy("ref_date", "load_id", "attempt").parquet(lake.table_path(table.name))
+            writes.append(lambda out=out, table=table: out.write.mode("append").partitionBy(*by_load).parquet(lake.table_path(table.name)))
         if build_mart:
             mart = stocks_by_company_from(valid).withColumn("attempt", F.lit(attempt))
-            mart.write.mode("append").partitionBy("ref_date", "load_id", "attempt").parquet(lake.mart_path())
-        counts = lake.fix(promotion_counts(rows, spec), "counts")
+            writes.append(lambda: mart.write.mode("append").partitionBy(*by_load).parquet(lake.mart_path()))
+        counts_rows = promotion_counts(rows, spec)
+        fixed = {}
+        writes.append(lambda: fixed.setdefault("counts", lake.fix(counts_rows, "counts")))
+        run_concurrently(writes)
+        counts = fixed["counts"]
     except Exception as exc:
         lake.append_ledger(
             chosen.select(
@@ -263,6 +274,21 @@ def nightly(lake: Lake, listing: DataFrame) -> DataFrame:
 # Jobs over stored tables, each against a fresh lake seeded with them.
 
 
+def run_concurrently(actions) -> None:
+    """Run independent Spark actions as concurrent jobs; re-raise the first failure.
+
+    The writes of one promotion read the same cached rows and go to different
+    folders, so they can share the cluster instead of queueing. Nothing is
+    committed until all of them succeed.
+    """
+    with ThreadPoolExecutor(max_workers=max(1, len(actions))) as pool:
+        futures = [pool.submit(a) for a in actions]
+        errors = [f.exception() for f in futures]
+    for e in errors:
+        if e is not None:
+            raise e
+
+
 def new_lake(spark: SparkSession, tables_dir: str, root: str | None = None) -> Lake:
     return Lake(spark, root or new_run_dir(spark, "lake"), seed_tables=tables_dir)
 

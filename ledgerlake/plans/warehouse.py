@@ -83,7 +83,10 @@ def stocks_by_company_from(valid: DataFrame) -> DataFrame:
     One row per ``(duns, ref_date, load_id)``: the greatest name and country,
     and distinct tickers and exchanges over the snapshot's listings. A single
     aggregation over ``explode_outer`` keeps unlisted companies (counts 0)
-    without a join; partial aggregation bounds the work per hot company.
+    without a join. Distinct values are kept as sets, merged map-side: a set
+    holds one snapshot's distinct tickers (or exchanges), a handful even for
+    a company delivered thousands of times, and avoids the row expansion of
+    several exact ``count(DISTINCT)`` in one aggregate.
     """
     listed = valid.select(
         F.col("raw_data.duns").alias("duns"),
@@ -96,8 +99,8 @@ def stocks_by_company_from(valid: DataFrame) -> DataFrame:
     return listed.groupBy("duns", "ref_date", "load_id").agg(
         F.max("primary_name").alias("primary_name"),
         F.max("primary_address_country").alias("primary_address_country"),
-        F.count_distinct(F.col("_l.tickerName")).alias("n_listings"),
-        F.count_distinct(F.col("_l.exchangeName.description")).alias("n_exchanges"),
+        F.size(F.collect_set(F.col("_l.tickerName"))).cast("bigint").alias("n_listings"),
+        F.size(F.collect_set(F.col("_l.exchangeName.description"))).cast("bigint").alias("n_exchanges"),
     )
 
 
