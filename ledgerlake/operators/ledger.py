@@ -36,14 +36,24 @@ def land_successes(ledger: DataFrame) -> DataFrame:
     return ok.join(revoked, ["load_id", "file_name"], "left_anti").distinct()
 
 
+_COMMITTED = """SELECT * FROM {rows} r WHERE {neg} EXISTS
+  (SELECT 1 FROM {ok} o WHERE o.load_id = r.load_id AND o.file_name = r.file_name)"""
+
+
 def committed(raw: DataFrame, ledger: DataFrame) -> DataFrame:
-    """Raw rows whose landing attempt committed (a semi join; raw columns only)."""
-    return raw.join(land_successes(ledger), ["load_id", "file_name"], "left_semi")
+    """Raw rows whose landing attempt committed; raw columns only.
+
+    Written as an ``EXISTS`` subquery rather than a semi join: Catalyst
+    prunes nested document fields and pushes filters into the raw scan
+    before it turns the subquery into a (broadcast or shuffled) semi join, so
+    a query reading three leaves of the document reads only those leaves.
+    """
+    return raw.sparkSession.sql(_COMMITTED.format(rows="{rows}", ok="{ok}", neg=""), rows=raw, ok=land_successes(ledger))
 
 
 def crashed(raw: DataFrame, ledger: DataFrame) -> DataFrame:
     """Raw rows of landing attempts that never committed."""
-    return raw.join(land_successes(ledger), ["load_id", "file_name"], "left_anti")
+    return raw.sparkSession.sql(_COMMITTED.format(rows="{rows}", ok="{ok}", neg="NOT"), rows=raw, ok=land_successes(ledger))
 
 
 def promote_successes(ledger: DataFrame) -> DataFrame:
