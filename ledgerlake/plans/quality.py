@@ -43,12 +43,18 @@ def malformed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def duplicate_raw_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Company raw rows stored more than once verbatim (committed or not).
 
-    Groups on every column, nested document included; grouping treats nulls
-    as equal. Partial aggregation collapses repeats before the shuffle.
+    Two phases, so whole documents never cross the network for rows that are
+    unique: rows are first counted per 64-bit hash of all their columns
+    (nested document included), then only rows whose hash repeats are grouped
+    on every column, which keeps the result exact under hash collisions.
+    Grouping treats nulls as equal.
     """
     raw = raw_table(spark, tables_dir, COMPANY.name)
+    hashed = raw.withColumn("_h", F.xxhash64(*raw.columns))
+    repeated = hashed.groupBy("_h").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") >= 2).select("_h")
+    candidates = hashed.join(repeated, "_h", "left_semi").drop("_h")
     return (
-        raw.groupBy(*raw.columns)
+        candidates.groupBy(*raw.columns)
         .agg(F.count(F.lit(1)).alias("copies"))
         .where(F.col("copies") >= 2)
         .select("file_name", "load_id", "load_timestamp", F.col("raw_data.duns").alias("duns"), "copies")

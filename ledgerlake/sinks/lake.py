@@ -35,6 +35,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..operators.ledger import is_entry
+from ..operators.schema import conform, merge_types, union_documents
 from ..specs import FEEDS_BY_NAME, RAW_TABLE
 
 LEDGER_SCHEMA = T.StructType(
@@ -187,6 +188,14 @@ class Lake:
             )
         if seed is None and own is None:
             return _empty(self.spark, T.StructType([own_schema[c] for c in names]))
+        if "raw_data" in names:
+            # Documents of the seed table may carry other fields or types than this lake writes.
+            spec = own_schema["raw_data"].dataType
+            if seed is not None and own is not None:
+                return union_documents([own, seed], base=spec)
+            if seed is not None:
+                target = merge_types(spec, seed.schema["raw_data"].dataType)
+                return seed.withColumn("raw_data", conform(F.col("raw_data"), seed.schema["raw_data"].dataType, target))
         if seed is None:
             return own
         if own is None:

@@ -44,13 +44,20 @@ def table_stream(spark: SparkSession, tables_dir: str, name: str, max_files: int
     reader = spark.readStream.schema(schema)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    if os.path.isdir(path):
+    if _is_dir(spark, path):
         return reader.parquet(path)
     # A single file: a glob on its name streams it, with its folder as the base path.
     folder, base = os.path.split(path)
     return reader.option("basePath", folder).parquet(os.path.join(folder, base[:-1] + f"[{base[-1]}]"))
 
 
+def _is_dir(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory()
+
+
 def _run(query) -> None:
     query.awaitTermination()
     if query.exception() is not None:
