@@ -169,36 +169,38 @@ def hierarchy_level_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
 def cross_feed_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Companies whose profile name and group-member name disagree on the same date.
 
-    Names match after trimming white space and case folding. Both sides are
-    reduced to distinct ``(duns, ref_date, name)`` first; a pair is a conflict
-    when no folded name joins across the two sides.
+    Names match after trimming white space and case folding. Distinct names
+    of both sides are keyed once, then two aggregations decide: per folded
+    key, which sides carry it; per company and date, whether both sides are
+    present and any key is shared. Name sets per company and date hold its
+    few distinct spellings.
     """
-    def names(df: DataFrame) -> DataFrame:
+    def names(df: DataFrame, side: str) -> DataFrame:
         return (
             df.where(F.col("duns").isNotNull() & F.col("primary_name").isNotNull())
             .select("duns", "ref_date", "primary_name")
             .distinct()
-            .withColumn("_k", folded(F.col("primary_name")))
+            .withColumn("side", F.lit(side))
         )
 
-    company = names(company_data(spark, tables_dir))
-    member = names(family_tree_members(spark, tables_dir))
-    both = (
-        company.select("duns", "ref_date").distinct().join(member.select("duns", "ref_date").distinct(), ["duns", "ref_date"])
+    both = names(company_data(spark, tables_dir), "c").unionByName(names(family_tree_members(spark, tables_dir), "m"))
+    keyed = both.withColumn("_k", folded(F.col("primary_name")))
+    per_key = keyed.groupBy("duns", "ref_date", "_k").agg(
+        F.max((F.col("side") == "c").cast("int")).alias("_c"),
+        F.max((F.col("side") == "m").cast("int")).alias("_m"),
+        F.collect_set(F.when(F.col("side") == "c", F.col("primary_name"))).alias("_cn"),
+        F.collect_set(F.when(F.col("side") == "m", F.col("primary_name"))).alias("_mn"),
     )
-    matched = company.select("duns", "ref_date", "_k").join(member.select("duns", "ref_date", "_k"), ["duns", "ref_date", "_k"]).select(
-        "duns", "ref_date"
+    per_pair = per_key.groupBy("duns", "ref_date").agg(
+        F.max("_c").alias("_c"),
+        F.max("_m").alias("_m"),
+        F.max(F.col("_c") * F.col("_m")).alias("_shared"),
+        F.array_sort(F.array_distinct(F.flatten(F.collect_list("_cn")))).alias("company_names"),
+        F.array_sort(F.array_distinct(F.flatten(F.collect_list("_mn")))).alias("member_names"),
+    )
+    return per_pair.where((F.col("_c") == 1) & (F.col("_m") == 1) & (F.col("_shared") == 0)).select(
+        "duns", "ref_date", "company_names", "member_names"
     )
-    conflicts = both.join(matched, ["duns", "ref_date"], "left_anti")
-
-    def listed(df: DataFrame, alias: str) -> DataFrame:
-        return (
-            df.join(conflicts, ["duns", "ref_date"], "left_semi")
-            .groupBy("duns", "ref_date")
-            .agg(F.array_sort(F.collect_list("primary_name")).alias(alias))
-        )
-
-    return listed(company, "company_names").join(listed(member, "member_names"), ["duns", "ref_date"])
 
 
 def group_components(spark: SparkSession, tables_dir: str, checkpoint_dir: str | None = None) -> DataFrame:

@@ -108,8 +108,8 @@ def land_chosen(lake: Lake, chosen: DataFrame, listing: DataFrame, run_ts: dt.da
     ]
     lake.append_ledger(chosen.select(*entry, F.lit("STARTED").alias("status"), _ts(run_ts).alias("load_timestamp")))
     files = chosen.join(listing.select("path", "content"), "path")
-    failures = []
-    for feed in FEEDS:
+
+    def write_feed(feed: FeedSpec) -> Exception | None:
         docs = lf.explode_documents(files.where(F.col("feed") == feed.name))
         rows = docs.select(
             "company_name",
@@ -121,18 +121,25 @@ def land_chosen(lake: Lake, chosen: DataFrame, listing: DataFrame, run_ts: dt.da
             "ref_date",
             "load_id",
         )
-        status = F.lit("SUCCESS").alias("status")
-        detail = F.lit(None).cast("string").alias("detail")
         try:
             rows.write.mode("append").partitionBy("ref_date", "load_id").parquet(lake.raw_path(feed.name))
+            return None
         except Exception as exc:  # one feed's failure must not stop the other
             log.exception("landing feed %s failed", feed.name)
-            failures.append(exc)
-            status = F.lit("FAILED").alias("status")
-            detail = F.lit(str(exc)[:2000]).alias("detail")
-        lake.append_ledger(
-            chosen.where(F.col("feed") == feed.name).select(*entry, status, detail, _ts(utc_now()).alias("load_timestamp"))
-        )
+            return exc
+
+    # The feeds write to different folders, so they run as concurrent jobs.
+    with ThreadPoolExecutor(max_workers=len(FEEDS)) as pool:
+        outcome = dict(zip([f.name for f in FEEDS], pool.map(write_feed, FEEDS)))
+    status, detail = F.lit("SUCCESS"), F.lit(None).cast("string")
+    for name, exc in outcome.items():
+        if exc is not None:
+            status = F.when(F.col("feed") == name, F.lit("FAILED")).otherwise(status)
+            detail = F.when(F.col("feed") == name, F.lit(str(exc)[:2000])).otherwise(detail)
+    lake.append_ledger(
+        chosen.select(*entry, status.alias("status"), detail.alias("detail"), _ts(utc_now()).alias("load_timestamp"))
+    )
+    failures = [e for e in outcome.values() if e is not None]
     if failures:
         raise failures[0]
 

@@ -11,8 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..functions.paths import array_element_type, resolve, resolve_or_null
 from ..functions.values import utc_date
-from ..operators.flatten import flatten
 from ..operators.ledger import crashed, latest_entry, promote_successes, with_feed
 from ..specs import COMPANY, FAMILY, FEEDS
 from ..sources.tables import raw_table, run_ledger
@@ -203,26 +203,80 @@ def quarantine_rate_anomaly(spark: SparkSession, tables_dir: str, deviations: fl
     )
 
 
+def _fill_counts(rows: DataFrame, table) -> tuple[Column, list[tuple[str, Column]]]:
+    """Row total and per-column filled counts of ``table`` over ``rows``, without exploding.
+
+    For a table with an array, a document contributes ``size(array)`` rows; an
+    element column is filled in the elements where its path is non-null, a
+    parent column in all of the document's rows when the parent value is.
+    """
+    root_type = rows.schema["raw_data"].dataType
+    doc = F.col("raw_data")
+    if table.explode is None:
+        total = F.count(F.lit(1))
+        filled = [
+            (c.alias, F.count(resolve_or_null(doc, root_type, c.path, c.dtype))) for c in table.columns
+        ]
+        return total, filled
+    elem_type = array_element_type(root_type, table.explode)
+    arr = resolve(doc, root_type, table.explode) if elem_type is not None else None
+    if arr is None:
+        zero = F.lit(0).cast("bigint")
+        return F.sum(zero), [(c.alias, F.sum(zero)) for c in table.columns]
+    size = F.when(arr.isNull(), 0).otherwise(F.size(arr))
+    filled = []
+    for c in table.columns:
+        if c.on_element:
+            per_doc = F.size(F.filter(F.coalesce(arr, F.array()), _element_filled(elem_type, c)))
+        else:
+            per_doc = F.when(resolve_or_null(doc, root_type, c.path, c.dtype).isNotNull(), size).otherwise(0)
+        filled.append((c.alias, F.sum(per_doc)))
+    return F.sum(size), filled
+
+
+def _element_filled(elem_type, column):
+    """Predicate over one array element: the column's element path is non-null."""
+    if column.element_path == "":
+        return lambda e: e.isNotNull()
+    return lambda e: resolve_or_null(e, elem_type, column.element_path, column.dtype).isNotNull()
+
+
 def field_fill_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """How often each mapped warehouse column is filled, over all committed documents."""
+    """How often each mapped warehouse column is filled, over all committed documents.
+
+    One aggregation per feed covers all of its tables; array tables are
+    counted with higher-order functions over each document's array instead of
+    exploding it.
+    """
     parts = []
     for feed in (COMPANY, FAMILY):
         rows = committed_rows(spark, tables_dir, feed)
-        for table in feed.tables:
-            flat = flatten(rows, table, keep=())
-            names = [c.alias for c in table.columns]
-            counts = flat.agg(F.count(F.lit(1)).alias("_total"), *[F.count(F.col(n)).alias(n) for n in names])
-            stacked = counts.select(
-                F.lit(table.name).alias("table_name"),
-                F.col("_total").alias("total_rows"),
+        aggs, layout = [], []
+        for t_index, table in enumerate(feed.tables):
+            total, filled = _fill_counts(rows, table)
+            aggs.append(total.cast("bigint").alias(f"_t{t_index}"))
+            for c_index, (name, count) in enumerate(filled):
+                aggs.append(count.cast("bigint").alias(f"_f{t_index}_{c_index}"))
+                layout.append((table.name, name, f"_t{t_index}", f"_f{t_index}_{c_index}"))
+        counts = rows.agg(*aggs)
+        parts.append(
+            counts.select(
                 F.explode(
-                    F.array(*[F.struct(F.lit(n).alias("column_name"), F.col(n).alias("filled_rows")) for n in names])
-                ).alias("_c"),
-            )
-            parts.append(stacked.select("table_name", "_c.column_name", "total_rows", "_c.filled_rows"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
+                    F.array(
+                        *[
+                            F.struct(
+                                F.lit(t).alias("table_name"),
+                                F.lit(n).alias("column_name"),
+                                F.coalesce(F.col(tc), F.lit(0)).alias("total_rows"),
+                                F.coalesce(F.col(fc), F.lit(0)).alias("filled_rows"),
+                            )
+                            for t, n, tc, fc in layout
+                        ]
+                    )
+                ).alias("_c")
+            ).select("_c.*")
+        )
+    out = parts[0].unionByName(parts[1])
     return out.withColumn(
         "fill_rate", F.when(F.col("total_rows") > 0, _rate(F.col("filled_rows"), F.col("total_rows")))
     )

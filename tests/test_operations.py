@@ -42,3 +42,18 @@ def test_fill_rates_cover_every_mapped_column(spark, data_root):
     for r in rows:
         assert 0 <= r.filled_rows <= r.total_rows
         assert r.fill_rate is None or abs(r.fill_rate - r.filled_rows / r.total_rows) < 1e-12
+
+
+def test_fill_rates_equal_counts_over_flattened_tables(spark, data_root):
+    from ledgerlake.operators.flatten import flatten
+    from ledgerlake.specs import FEEDS
+
+    tables = os.path.join(data_root, "odd")
+    got = {(r.table_name, r.column_name): (r.total_rows, r.filled_rows) for r in o.field_fill_rates(spark, tables).collect()}
+    for feed in FEEDS:
+        rows = o.committed_rows(spark, tables, feed)
+        for table in feed.tables:
+            flat = flatten(rows, table, keep=())
+            total = flat.count()
+            for c in table.columns:
+                assert got[(table.name, c.alias)] == (total, flat.where(f"`{c.alias}` IS NOT NULL").count())
