@@ -101,18 +101,27 @@ def member_group_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def orphan_members(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Group members whose duns never had a valid company profile."""
-    members = family_tree_members(spark, tables_dir).where(F.col("duns").isNotNull())
-    profiles = company_data(spark, tables_dir).where(F.col("duns").isNotNull()).select("duns").distinct()
-    return (
-        members.join(profiles, "duns", "left_anti")
+    """Group members whose duns never had a valid company profile.
+
+    Members are aggregated per duns before the anti join, so a member listed
+    in thousands of documents is one row by the time it is joined.
+    """
+    members = (
+        family_tree_members(spark, tables_dir)
+        .where(F.col("duns").isNotNull())
         .groupBy("duns")
         .agg(F.count_distinct("global_duns").alias("groups"), F.min("ref_date").alias("first_seen"))
     )
+    profiles = company_data(spark, tables_dir).where(F.col("duns").isNotNull()).select("duns").distinct()
+    return members.join(profiles, "duns", "left_anti")
 
 
 def companies_without_group(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Companies with a valid profile found in no group, as member or as ultimate."""
+    """Companies with a valid profile found in no group, as member or as ultimate.
+
+    Profiles are aggregated per duns before the anti join (one company may
+    hold a large share of all profile rows).
+    """
     members = family_tree_members(spark, tables_dir)
     in_groups = (
         members.select(F.col("duns").alias("id"))
@@ -121,12 +130,13 @@ def companies_without_group(spark: SparkSession, tables_dir: str) -> DataFrame:
         .where(F.col("id").isNotNull())
         .distinct()
     )
-    profiles = company_data(spark, tables_dir).where(F.col("duns").isNotNull())
-    return (
-        profiles.join(in_groups, profiles["duns"] == in_groups["id"], "left_anti")
+    profiles = (
+        company_data(spark, tables_dir)
+        .where(F.col("duns").isNotNull())
         .groupBy("duns")
         .agg(F.count(F.lit(1)).alias("snapshots"), F.max("ref_date").alias("last_ref_date"))
     )
+    return profiles.join(in_groups, profiles["duns"] == in_groups["id"], "left_anti")
 
 
 def ultimate_not_member(spark: SparkSession, tables_dir: str) -> DataFrame:
