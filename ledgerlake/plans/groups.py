@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from ..functions.text import folded
 from ..operators.components import connected_components
+from ..operators.skew import join_per_key
 from ..specs import FAMILY
 from ..session import new_run_dir
 from .warehouse import VALID_CTE, company_data, family_tree, family_tree_members, valid_rows
@@ -194,7 +195,16 @@ def cross_feed_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
         )
 
     both = names(company_data(spark, tables_dir), "c").unionByName(names(family_tree_members(spark, tables_dir), "m"))
-    keyed = both.withColumn("_k", folded(F.col("primary_name")))
+    # Only companies named on both sides on a date can conflict; fold just their names.
+    shared = (
+        both.select("duns", "ref_date", "side")
+        .distinct()
+        .groupBy("duns", "ref_date")
+        .agg(F.count(F.lit(1)).alias("_sides"))
+        .where(F.col("_sides") == 2)
+        .drop("_sides")
+    )
+    keyed = both.join(shared, ["duns", "ref_date"], "left_semi").withColumn("_k", folded(F.col("primary_name")))
     per_key = keyed.groupBy("duns", "ref_date", "_k").agg(
         F.max((F.col("side") == "c").cast("int")).alias("_c"),
         F.max((F.col("side") == "m").cast("int")).alias("_m"),
@@ -235,7 +245,7 @@ def group_components(spark: SparkSession, tables_dir: str, checkpoint_dir: str |
         spark, nodes, edges, checkpoint_dir or new_run_dir(spark, "components")
     )
     sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
-    return labels.join(sizes, "component").select(F.col("id").alias("duns"), "component", "size")
+    return join_per_key(labels, sizes, "component", "size").select(F.col("id").alias("duns"), "component", "size")
 
 
 # ---------------------------------------------------------------------------

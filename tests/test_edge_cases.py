@@ -179,3 +179,14 @@ def test_union_documents_by_field_name(spark):
     assert rows["3"].businessEntityType.dnbCode == 7
     assert rows["1"].tradeStyleNames is None and rows["3"].tradeStyleNames == ["t"]
     assert merged.schema["raw_data"].dataType["businessEntityType"].dataType["dnbCode"].dataType == T.LongType()
+
+
+def test_join_per_key_splits_hot_keys(spark):
+    from ledgerlake.operators.skew import join_per_key
+
+    # made-up rows: key "h" holds most rows
+    rows = spark.createDataFrame([("h", i) for i in range(50)] + [("c", 1), ("d", 2)], "k string, v int")
+    per_key = rows.groupBy("k").agg(F.count(F.lit(1)).alias("n"))
+    got = sorted((r.k, r.v, r.n) for r in join_per_key(rows, per_key, "k", "n", hot_rows=10).collect())
+    want = sorted((r.k, r.v, r.n) for r in rows.join(per_key, "k").collect())
+    assert got == want
