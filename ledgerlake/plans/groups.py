@@ -28,31 +28,37 @@ def group_size_by_level(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def latest_snapshot_members(members: DataFrame, per_date: bool) -> DataFrame:
-    """Distinct member duns of each group snapshot, taken from its latest load.
+def latest_snapshots(members: DataFrame, per_date: bool) -> tuple[DataFrame, DataFrame]:
+    """Group snapshots and their member sets, each taken from the snapshot's latest load.
 
     With ``per_date`` a snapshot is ``(global_duns, ref_date)``; otherwise it is
     the group's greatest ``ref_date``. The latest load is the greatest
-    ``load_timestamp``. Returns ``global_duns, ref_date, duns``.
+    ``load_timestamp`` among the snapshot's rows. Returns the snapshots
+    (``global_duns, ref_date, load_timestamp``), which include snapshots whose
+    latest rows name no member, and the distinct non-null member duns
+    (``global_duns, ref_date, duns``).
     """
     rows = members.where(F.col("global_duns").isNotNull())
     keys = ["global_duns", "ref_date"] if per_date else ["global_duns"]
     latest = rows.groupBy(*keys).agg(F.max(F.struct("ref_date", "load_timestamp")).alias("_s"))
-    latest = latest.select("global_duns", F.col("_s.ref_date").alias("ref_date"), F.col("_s.load_timestamp").alias("load_timestamp"))
-    return (
-        rows.join(latest, ["global_duns", "ref_date", "load_timestamp"], "left_semi")
+    snapshots = latest.select(
+        "global_duns", F.col("_s.ref_date").alias("ref_date"), F.col("_s.load_timestamp").alias("load_timestamp")
+    )
+    member_sets = (
+        rows.join(snapshots, ["global_duns", "ref_date", "load_timestamp"], "left_semi")
         .where(F.col("duns").isNotNull())
         .select("global_duns", "ref_date", "duns")
         .distinct()
     )
+    return snapshots, member_sets
 
 
 def largest_groups(spark: SparkSession, tables_dir: str, k: int = 20) -> DataFrame:
     """The ``k`` largest groups by distinct members in their latest snapshot."""
-    sizes = (
-        latest_snapshot_members(family_tree_members(spark, tables_dir), per_date=False)
-        .groupBy("global_duns", "ref_date")
-        .agg(F.count(F.lit(1)).alias("members"))
+    snapshots, member_sets = latest_snapshots(family_tree_members(spark, tables_dir), per_date=False)
+    counts = member_sets.groupBy("global_duns").agg(F.count(F.lit(1)).alias("members"))
+    sizes = snapshots.join(counts, "global_duns", "left").select(
+        "global_duns", "ref_date", F.coalesce("members", F.lit(0)).cast("bigint").alias("members")
     )
     top = sizes.orderBy(F.col("members").desc(), F.col("global_duns").asc()).limit(k)
     w = Window.orderBy(F.col("members").desc(), F.col("global_duns").asc())
@@ -67,10 +73,9 @@ def group_membership_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     with anti joins keyed by ``(global_duns, date, member)``, which spread even
     the largest group across tasks.
     """
-    snap = latest_snapshot_members(family_tree_members(spark, tables_dir), per_date=True)
-    dates = snap.select("global_duns", "ref_date").distinct()
+    snapshots, snap = latest_snapshots(family_tree_members(spark, tables_dir), per_date=True)
     w = Window.partitionBy("global_duns").orderBy("ref_date")
-    steps = dates.select(
+    steps = snapshots.select(
         "global_duns", F.lag("ref_date").over(w).alias("previous_date"), F.col("ref_date")
     ).where(F.col("previous_date").isNotNull())
 
@@ -266,9 +271,9 @@ FROM m GROUP BY ALL"""
 LARGEST_GROUPS_SQL = f"""{_M},
 last AS (SELECT global_duns, max(ref_date) AS ref_date FROM m WHERE global_duns IS NOT NULL GROUP BY ALL),
 lt AS (SELECT m.global_duns, m.ref_date, max(load_timestamp) AS ts FROM m JOIN last USING (global_duns, ref_date) GROUP BY ALL),
-sz AS (SELECT m.global_duns, m.ref_date, count(DISTINCT duns) AS members
-       FROM m JOIN lt ON m.global_duns = lt.global_duns AND m.ref_date = lt.ref_date AND m.load_timestamp = lt.ts
-       WHERE duns IS NOT NULL GROUP BY ALL)
+sz AS (SELECT lt.global_duns, lt.ref_date, count(DISTINCT m.duns) AS members
+       FROM lt JOIN m ON m.global_duns = lt.global_duns AND m.ref_date = lt.ref_date AND m.load_timestamp = lt.ts
+       GROUP BY ALL)
 SELECT CAST(row_number() OVER (ORDER BY members DESC, global_duns) AS INTEGER) AS rank, global_duns, ref_date, members
 FROM sz ORDER BY members DESC, global_duns LIMIT 20"""
 

@@ -190,3 +190,17 @@ def test_join_per_key_splits_hot_keys(spark):
     got = sorted((r.k, r.v, r.n) for r in join_per_key(rows, per_key, "k", "n", hot_rows=10).collect())
     want = sorted((r.k, r.v, r.n) for r in rows.join(per_key, "k").collect())
     assert got == want
+
+
+def test_group_snapshot_with_no_named_members(spark, tmp_path):
+    from ledgerlake.plans import groups
+
+    # made-up member rows: group G lists A and B on day 1; its day-2 snapshot names nobody
+    schema = "ref_date date, load_timestamp timestamp, global_duns string, duns string"
+    d1, d2 = dt.date(2026, 1, 1), dt.date(2026, 1, 2)
+    members = spark.createDataFrame(
+        [(d1, TS, "G", "A"), (d1, TS, "G", "B"), (d2, TS, "G", None), (d1, TS, "H", "A")], schema
+    )
+    snapshots, member_sets = groups.latest_snapshots(members, per_date=True)
+    assert sorted((r.global_duns, r.ref_date) for r in snapshots.collect()) == [("G", d1), ("G", d2), ("H", d1)]
+    assert sorted(r.duns for r in member_sets.where("global_duns = 'G'").collect()) == ["A", "B"]
