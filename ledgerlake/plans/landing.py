@@ -49,6 +49,29 @@ def pending_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     return chosen.select("path", "file_name", "company_name", "feed", "ref_date")
 
 
+def landing_backlog(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The landing backlog per sender and feed.
+
+    Over listed well-formed files: ``pending_files`` the files the next run
+    lands, ``resent_files`` those skipped because their key already landed or
+    a smaller name wins, ``pending_bytes`` the size of the pending files, and
+    the oldest and newest reference dates still pending. One aggregation over
+    the listing joined with the pending choice.
+    """
+    listing = landing_files(spark, tables_dir)
+    well = lf.well_formed(listing)
+    chosen = choose_pending(well, run_ledger(spark, tables_dir)).select("path", F.lit(True).alias("_chosen"))
+    marked = well.join(chosen, "path", "left")
+    pending = F.coalesce(F.col("_chosen"), F.lit(False))
+    return marked.groupBy("company_name", "feed").agg(
+        F.count_if(pending).alias("pending_files"),
+        F.count_if(~pending).alias("resent_files"),
+        F.coalesce(F.sum(F.when(pending, F.col("size_bytes"))), F.lit(0)).cast("bigint").alias("pending_bytes"),
+        F.min(F.when(pending, F.col("ref_date"))).alias("oldest_pending_date"),
+        F.max(F.when(pending, F.col("ref_date"))).alias("newest_pending_date"),
+    )
+
+
 def parse_landing_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document of every listed well-formed file, whatever the ledger says."""
     docs = lf.explode_documents(
@@ -183,6 +206,17 @@ SELECT path, file_name, company_name, feed, ref_date FROM p
 WHERE file_name = (SELECT min(file_name) FROM p q WHERE q.company_name = p.company_name AND q.feed = p.feed
                    AND q.ref_date = p.ref_date)"""
 
+LANDING_BACKLOG_SQL = f"""WITH {_NAMES_CTE},
+w AS (SELECT n.path, c AS company_name, f AS feed, d AS ref_date, l.size_bytes FROM n JOIN landing_files l USING (path)
+      WHERE fits AND d IS NOT NULL),
+p AS ({PENDING_FILES_SQL})
+SELECT w.company_name, w.feed,
+ count(*) FILTER (WHERE p.path IS NOT NULL) AS pending_files, count(*) FILTER (WHERE p.path IS NULL) AS resent_files,
+ CAST(coalesce(sum(w.size_bytes) FILTER (WHERE p.path IS NOT NULL), 0) AS BIGINT) AS pending_bytes,
+ min(w.ref_date) FILTER (WHERE p.path IS NOT NULL) AS oldest_pending_date,
+ max(w.ref_date) FILTER (WHERE p.path IS NOT NULL) AS newest_pending_date
+FROM w LEFT JOIN p ON p.path = w.path GROUP BY ALL"""
+
 LANDING_DUPLICATE_CONTENT_SQL = """SELECT min(path) AS first_path, list_sort(list(path)) AS paths, count(*) AS files,
  max(size_bytes) AS size_bytes FROM landing_files WHERE content <> '' GROUP BY content HAVING count(*) >= 2"""
 

@@ -16,6 +16,7 @@ CASES = [
     (landing.pending_files, landing.PENDING_FILES_SQL),
     (landing.landing_duplicate_content, landing.LANDING_DUPLICATE_CONTENT_SQL),
     (landing.resent_loaded_files, landing.RESENT_LOADED_FILES_SQL),
+    (landing.landing_backlog, landing.LANDING_BACKLOG_SQL),
 ]
 
 
