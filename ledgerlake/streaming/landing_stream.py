@@ -92,7 +92,16 @@ def land_batch(lake: Lake, batch: DataFrame, files_root: str | None = None, proc
     )
     lake.append_ledger(beaten)
     if files_root is not None:
-        archive(lake.spark, [r["path"] for r in chosen.select("path").collect()], files_root, processed_dir)
+        # Every file of the batch the stream has landed, not only this attempt's choice: a rerun of a
+        # batch that crashed after its ledger entries but before the move still archives its files.
+        landed = (
+            lake.ledger()
+            .where(is_entry("land", "SUCCESS") & F.col("attempt_id").startswith(STREAM_TAG))
+            .select("file_name")
+            .distinct()
+        )
+        done = named.select("path", "file_name").join(landed, "file_name", "left_semi")
+        archive(lake.spark, [r["path"] for r in done.select("path").collect()], files_root, processed_dir)
 
 
 def archive(spark: SparkSession, paths: list[str], files_root: str, processed_dir: str) -> None:
