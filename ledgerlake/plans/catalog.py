@@ -75,7 +75,7 @@ def _rank_window():
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB) for the tests.
+# Equivalent SQL (DuckDB) for the tests.
 
 _IC = f"""WITH {VALID_CTE},
 ic AS (SELECT ref_date, raw_data.duns AS duns, e.code AS code, e.typeDescription AS type_description

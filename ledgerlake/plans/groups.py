@@ -254,7 +254,7 @@ def group_components(spark: SparkSession, tables_dir: str, checkpoint_dir: str |
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB) for the tests.
+# Equivalent SQL (DuckDB) for the tests.
 
 _M = f"""WITH {VALID_CTE},
 m AS (SELECT ref_date, load_timestamp, global_duns, e.duns AS duns, e.primaryName AS primary_name,

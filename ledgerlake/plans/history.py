@@ -150,7 +150,7 @@ def company_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB) for the tests.
+# Equivalent SQL (DuckDB) for the tests.
 
 _SNAP = f"""WITH {VALID_CTE},
 s AS (SELECT raw_data.duns AS duns, ref_date, load_id, file_name, load_timestamp,

@@ -375,7 +375,7 @@ def merged_raw_scan(spark: SparkSession, tables_dir: str, feed: str = "data_bloc
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB) for the tests.
+# Equivalent SQL (DuckDB) for the tests.
 
 _PROMOTE_CTE = """landed AS (SELECT DISTINCT load_id, file_name FROM run_ledger WHERE activity = 'land' AND status = 'SUCCESS'),
 r AS (SELECT t.* FROM {raw} t WHERE EXISTS (SELECT 1 FROM landed l WHERE l.load_id = t.load_id AND l.file_name = t.file_name)),

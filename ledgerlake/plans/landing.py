@@ -181,7 +181,7 @@ def resent_loaded_files(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB) for the tests.
+# Equivalent SQL (DuckDB) for the tests.
 
 _LISTED = "path = 'landing/' || file_name AND suffix(file_name, '.json')"
 _RE = r"^(.+)_(data_blocks|family_tree)_([0-9]{8})(_.*)?\.json$"

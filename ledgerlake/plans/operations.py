@@ -283,7 +283,7 @@ def field_fill_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB) for the tests.
+# Equivalent SQL (DuckDB) for the tests.
 
 _ALL_CTE = COMMITTED_CTE + """,
 ca AS (SELECT 'data_blocks' AS feed, company_name, file_name, load_id, ref_date, load_timestamp FROM cr

@@ -136,7 +136,7 @@ def fuzzy_name_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB) for the tests.
+# Equivalent SQL (DuckDB) for the tests.
 
 NONSTANDARD_DUNS_SQL = f"""WITH {COMMITTED_CTE}
 SELECT duns, count(*) AS rows,

@@ -215,7 +215,7 @@ def _child_count_name(t: TableSpec) -> str:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB) for the tests.
+# Equivalent SQL (DuckDB) for the tests.
 
 COMMITTED_CTE = """
 landed AS (SELECT DISTINCT load_id, file_name FROM run_ledger WHERE activity = 'land' AND status = 'SUCCESS'),
