@@ -64,3 +64,33 @@ def test_archive_moves_landed_files_only(spark):
         "beta_family_tree_20260102.json",
     ]
     assert sorted(os.listdir(os.path.join(files_root, "landing"))) == ["acme_data_blocks_20260101_v2.json", "notes.json"]
+
+
+def test_landing_from_a_real_folder(spark):
+    from ledgerlake.sources import landing as lf
+
+    # A made-up landing folder with a sub-folder, a space and a plus in names, and a non-JSON file.
+    files_root = tempfile.mkdtemp(prefix="ledgerlake-folder-")
+    landing = os.path.join(files_root, "landing")
+    os.makedirs(os.path.join(landing, "old"))
+    bodies = {
+        "my co+x_data_blocks_20260101.json": '[{"duns": "000000007"}, {"duns": "000000008"}]',
+        "old/acme_data_blocks_20260101.json": '{"duns": "000000009"}',
+        "acme_data_blocks_20260102.txt": '{"duns": "000000010"}',
+    }
+    for rel, body in bodies.items():
+        with open(os.path.join(landing, rel), "w") as fh:
+            fh.write(body)
+    listing = lf.listing_from_folder(spark, landing)
+    paths = sorted(r.path for r in listing.collect())
+    assert paths == [
+        "landing/acme_data_blocks_20260102.txt",
+        "landing/my co+x_data_blocks_20260101.json",
+        "landing/old/acme_data_blocks_20260101.json",
+    ]
+    lake = jobs.Lake(spark, new_run_dir(spark, "test-folder"))
+    landed = sorted((r.company_name, r.file_name, r.position, r.duns) for r in jobs.land(lake, listing).collect())
+    assert landed == [
+        ("my co+x", "my co+x_data_blocks_20260101.json", 0, "000000007"),
+        ("my co+x", "my co+x_data_blocks_20260101.json", 1, "000000008"),
+    ]
