@@ -4,7 +4,9 @@ Min-label propagation with pointer jumping: every node starts labelled with
 itself; each round a node takes the smallest label among itself and its
 neighbours, then jumps to its label's label. Labels only decrease and the
 number of rounds grows with the logarithm of the component diameter in
-practice. Each round is two joins and one partially aggregated ``min``; its
+practice. Each round is a few joins and partially aggregated ``min`` and
+``count`` steps, with hot labels of a giant component joined by a bounded
+broadcast instead of one task; its
 result is written to Parquet in a shared folder and read back, which cuts the
 lineage so a lost executor recomputes one round, not the whole history.
 """
@@ -16,6 +18,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from .skew import join_per_key
+
 
 def connected_components(
     spark: SparkSession, nodes: DataFrame, edges: DataFrame, work_dir: str, max_rounds: int = 200
@@ -28,7 +32,7 @@ def connected_components(
     e = edges.select("src", "dst").where(F.col("src").isNotNull() & F.col("dst").isNotNull() & (F.col("src") != F.col("dst")))
     e = e.unionByName(e.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct()
     e_path = os.path.join(work_dir, "edges")
-    e.write.mode("overwrite").parquet(e_path)
+    e.write.parquet(e_path)
     e = spark.read.parquet(e_path)
 
     ids = (
@@ -41,12 +45,19 @@ def connected_components(
     for round_no in range(max_rounds):
         offered = e.join(labels, e["src"] == labels["id"]).select(e["dst"].alias("id"), labels["component"])
         best = labels.unionByName(offered).groupBy("id").agg(F.min("component").alias("component"))
-        parent = best.select(F.col("id").alias("_pid"), F.col("component").alias("_pc"))
-        jumped = best.join(parent, best["component"] == parent["_pid"], "left").select(
-            "id", F.least(F.col("component"), F.coalesce(F.col("_pc"), F.col("component"))).alias("component")
+        # Pointer jumping: every node takes its label's label. A label shared by a huge component
+        # is a hot join key, so labels are split by how many nodes carry them (see join_per_key).
+        carried = best.groupBy("component").agg(F.count(F.lit(1)).alias("_n"))
+        parent = (
+            best.select(F.col("id").alias("component"), F.col("component").alias("_pc"))
+            .join(carried, "component", "left")
+            .withColumn("_n", F.coalesce(F.col("_n"), F.lit(0)))
+        )
+        jumped = join_per_key(best, parent, "component", "_n").select(
+            "id", F.least(F.col("component"), F.col("_pc")).alias("component")
         )
         path = os.path.join(work_dir, f"round={round_no}")
-        jumped.write.mode("overwrite").parquet(path)
+        jumped.write.parquet(path)
         jumped = spark.read.parquet(path)
         changed = (
             jumped.alias("n")
