@@ -55,3 +55,11 @@ def test_stream_step_status(spark, split_tables):
     src, split = split_tables
     got = streams.stream_step_status(spark, split, max_files=1)
     assert rows_of_spark(got) == rows_of_spark(operations.step_status(spark, src))
+
+
+def test_stream_reject_counts_restart_does_not_double_count(spark, split_tables):
+    src, split = split_tables
+    work = new_run_dir(spark, "test-stream-counts-restart")
+    first = rows_of_spark(streams.stream_reject_counts(spark, split, work_dir=work, max_files=3))
+    second = rows_of_spark(streams.stream_reject_counts(spark, split, work_dir=work, max_files=3))
+    assert first == second
