@@ -139,3 +139,13 @@ def test_interrupted_run_resumes_to_the_same_result(spark, tables):
 
     for t in ("company_data", "industry_codes", "stock_exchanges", "family_tree", "family_tree_members"):
         assert content(parts, t) == content(whole, t)
+
+
+def test_replay_chosen_dates_only(spark, data_root):
+    tables = os.path.join(data_root, "sf0.01")
+    con = duck(tables)
+    dates = [r[0] for r in con.execute("SELECT DISTINCT ref_date FROM company_raw ORDER BY 1 LIMIT 3").fetchall()]
+    got = jobs.replay_promotion(spark, tables, dates=dates)
+    assert {r.ref_date for r in got.collect()} <= set(dates)
+    sql = f"SELECT * FROM ({jobs.REPLAY_PROMOTION_SQL}) WHERE ref_date IN ({', '.join(repr(d.isoformat()) for d in dates)})"
+    assert_same(got, tables, sql)
