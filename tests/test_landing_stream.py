@@ -94,3 +94,10 @@ def test_landing_from_a_real_folder(spark):
         ("my co+x", "my co+x_data_blocks_20260101.json", 0, "000000007"),
         ("my co+x", "my co+x_data_blocks_20260101.json", 1, "000000008"),
     ]
+    # The nightly job on a lake with no seed tables: nothing new lands, both documents are quarantined
+    # (they lack the required names), and the tables read back empty but typed.
+    jobs.nightly(lake, listing)
+    assert lake.quarantine("data_blocks").count() == 2
+    assert lake.table("company_data").count() == 0
+    assert lake.mart().count() == 0
+    assert jobs.pending_loads(lake, jobs.COMPANY).count() == 0
