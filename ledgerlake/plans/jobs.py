@@ -107,7 +107,10 @@ def land_chosen(lake: Lake, chosen: DataFrame, listing: DataFrame, run_ts: dt.da
         F.lit(attempt_id).cast("string").alias("attempt_id"),
     ]
     lake.append_ledger(chosen.select(*entry, F.lit("STARTED").alias("status"), _ts(run_ts).alias("load_timestamp")))
-    files = chosen.join(listing.select("path", "content"), "path")
+    # Spread the chosen files over the cluster before parsing: one round-robin shuffle of their bodies,
+    # so a listing stored in few row groups is not parsed in one task.
+    parallelism = lake.spark.sparkContext.defaultParallelism
+    files = listing.select("path", "content").join(chosen, "path").repartition(parallelism)
 
     def write_feed(feed: FeedSpec) -> Exception | None:
         docs = lf.explode_documents(files.where(F.col("feed") == feed.name))

@@ -75,7 +75,7 @@ def landing_backlog(spark: SparkSession, tables_dir: str) -> DataFrame:
 def parse_landing_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document of every listed well-formed file, whatever the ledger says."""
     docs = lf.explode_documents(
-        lf.well_formed(landing_files(spark, tables_dir)).select("path", "file_name", "feed", "content")
+        lf.spread(lf.well_formed(landing_files(spark, tables_dir)).select("path", "file_name", "feed", "content"))
     )
     return docs.select(
         "file_name",
@@ -118,7 +118,7 @@ def landing_schema_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
     per file, field and issue.
     """
     files = lf.well_formed(landing_files(spark, tables_dir)).where(F.col("feed") == "data_blocks")
-    docs = lf.explode_documents(files.select("path", "file_name", "feed", "content")).where(~F.col("malformed"))
+    docs = lf.explode_documents(lf.spread(files.select("path", "file_name", "feed", "content"))).where(~F.col("malformed"))
     issues = [
         F.transform(
             F.filter(lf.document_fields(F.col("doc")), lambda k: ~k.isin(*EXPECTED_COMPANY_KEYS)),

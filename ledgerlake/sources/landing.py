@@ -73,7 +73,7 @@ def explode_documents(files: DataFrame) -> DataFrame:
     ``malformed`` and ``duns`` (the feed's key path as text). Malformed or empty
     content gives one row with ``malformed`` true.
     """
-    docs = with_documents(spread(files))
+    docs = with_documents(files)
     exploded = docs.select(
         *files.columns,
         F.col("_docs").isNull().alias("malformed"),
@@ -91,7 +91,8 @@ def spread(files: DataFrame) -> DataFrame:
     A listing is small in rows but each row carries a whole file, and a single
     Parquet row group would otherwise parse every file in one task. The
     round-robin shuffle moves file bodies once; a listing already split into
-    enough partitions is left alone.
+    enough partitions is left alone. Call it on a plain listing scan: counting
+    the partitions of a plan with exchanges would run those stages.
     """
     spark = files.sparkSession
     parallelism = spark.sparkContext.defaultParallelism
