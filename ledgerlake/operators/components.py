@@ -1,14 +1,16 @@
 """Connected components of an undirected graph given as an edge DataFrame.
 
-Min-label propagation with pointer jumping: every node starts labelled with
-itself; each round a node takes the smallest label among itself and its
-neighbours, then jumps to its label's label. Labels only decrease and the
-number of rounds grows with the logarithm of the component diameter in
-practice. Each round is a few joins and partially aggregated ``min`` and
-``count`` steps, with hot labels of a giant component joined by a bounded
-broadcast instead of one task; its
-result is written to Parquet in a shared folder and read back, which cuts the
-lineage so a lost executor recomputes one round, not the whole history.
+Alternating large-star and small-star steps: every node's larger neighbours
+are linked to its smallest neighbour, then its smaller neighbours are. The
+edge list never grows, chains shorten by a constant factor each round, and the
+result is a star per component whose centre is the smallest id. The loop ends
+when a round changes nothing; there is no limit on rounds.
+
+A hub's edges are joined with that hub's minimum by an inner join whose large
+partitions Spark can split, and minima and distinct edges are aggregated
+before they shuffle. Each round's edges are written to Parquet in a shared
+folder and read back, which cuts the lineage: a lost executor recomputes one
+round, not the whole history.
 """
 
 from __future__ import annotations
@@ -18,55 +20,55 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .skew import join_per_key
 
+def _linked_to_minimum(neighbours: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``u, v, m`` with ``m`` the smallest of ``u`` and its neighbours ``v``; and ``u, m`` alone."""
+    smallest = neighbours.groupBy("u").agg(F.min("v").alias("m")).withColumn("m", F.least("u", "m"))
+    return neighbours.join(smallest, "u"), smallest
 
-def connected_components(
-    spark: SparkSession, nodes: DataFrame, edges: DataFrame, work_dir: str, max_rounds: int = 200
-) -> DataFrame:
-    """``id, component`` for every node, ``component`` being the smallest id in its component.
 
-    ``nodes`` has one column ``id`` (isolated nodes allowed); ``edges`` has
-    ``src`` and ``dst``. Null ids are ignored.
-    """
-    e = edges.select("src", "dst").where(F.col("src").isNotNull() & F.col("dst").isNotNull() & (F.col("src") != F.col("dst")))
-    e = e.unionByName(e.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct()
-    e_path = os.path.join(work_dir, "edges")
-    e.write.parquet(e_path)
-    e = spark.read.parquet(e_path)
+def _content(edges: DataFrame) -> tuple[int, int | None]:
+    """Count and order-free hash of a set of edges; equal sets give equal values."""
+    row = edges.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("u", "v"))).first()
+    return row[0], row[1]
+
 
-    ids = (
-        nodes.select("id")
-        .unionByName(e.select(F.col("src").alias("id")))
-        .where(F.col("id").isNotNull())
+def component_stars(spark: SparkSession, edges: DataFrame, work_dir: str) -> DataFrame:
+    """``id, component`` for every node that has an edge and is not its component's smallest id."""
+    edges = (
+        edges.where(F.col("src").isNotNull() & F.col("dst").isNotNull() & (F.col("src") != F.col("dst")))
+        .select(F.greatest("src", "dst").alias("u"), F.least("src", "dst").alias("v"))
         .distinct()
     )
-    labels = ids.select("id", F.col("id").alias("component"))
-    for round_no in range(max_rounds):
-        offered = e.join(labels, e["src"] == labels["id"]).select(e["dst"].alias("id"), labels["component"])
-        best = labels.unionByName(offered).groupBy("id").agg(F.min("component").alias("component"))
-        # Pointer jumping: every node takes its label's label. A label shared by a huge component
-        # is a hot join key, so labels are split by how many nodes carry them (see join_per_key).
-        carried = best.groupBy("component").agg(F.count(F.lit(1)).alias("_n"))
-        parent = (
-            best.select(F.col("id").alias("component"), F.col("component").alias("_pc"))
-            .join(carried, "component", "left")
-            .withColumn("_n", F.coalesce(F.col("_n"), F.lit(0)))
-        )
-        jumped = join_per_key(best, parent, "component", "_n").select(
-            "id", F.least(F.col("component"), F.col("_pc")).alias("component")
-        )
+    before, round_no = None, 0
+    while True:
         path = os.path.join(work_dir, f"round={round_no}")
-        jumped.write.parquet(path)
-        jumped = spark.read.parquet(path)
-        changed = (
-            jumped.alias("n")
-            .join(labels.alias("o"), "id")
-            .where(F.col("n.component") != F.col("o.component"))
-            .limit(1)
-            .count()
+        edges.write.parquet(path)
+        edges = spark.read.parquet(path)
+        now = _content(edges)
+        if now == before or now[0] == 0:
+            return edges.select(F.col("u").alias("id"), F.col("v").alias("component"))
+        before, round_no = now, round_no + 1
+
+        both_ways = edges.unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
+        large, _ = _linked_to_minimum(both_ways)
+        large = large.where(F.col("v") > F.col("u")).select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
+        small, centres = _linked_to_minimum(large)
+        edges = (
+            small.where(F.col("v") != F.col("m"))
+            .select(F.col("v").alias("u"), F.col("m").alias("v"))
+            .unionByName(centres.select("u", F.col("m").alias("v")))
+            .distinct()
         )
-        labels = jumped
-        if changed == 0:
-            return labels
-    raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
+
+
+def connected_components(spark: SparkSession, nodes: DataFrame, edges: DataFrame, work_dir: str) -> DataFrame:
+    """``id, component`` for every node, ``component`` being the smallest id in its component.
+
+    ``nodes`` has one column ``id`` (isolated nodes allowed); ``edges`` has
+    ``src`` and ``dst``. Null ids are ignored.
+    """
+    stars = component_stars(spark, edges, work_dir)
+    ends = stars.select("id").unionByName(stars.select(F.col("component").alias("id")))
+    ids = nodes.select("id").unionByName(ends).where(F.col("id").isNotNull()).distinct()
+    return ids.join(stars, "id", "left").select("id", F.coalesce("component", "id").alias("component"))
