@@ -9,6 +9,7 @@ occur in the template, which rules out nearly all passages before any is compare
 from __future__ import annotations
 
 from collections import Counter, defaultdict
+from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -95,9 +96,8 @@ class Scanner:
         template = self.pairs[k]
         size = template.total()
         # dice = 2c / (size + m) with c common pairs in a passage of m >= c pairs.
-        least_common = self.min_dice * size / (2 - self.min_dice)
-        most_pairs = size * (2 - self.min_dice) / self.min_dice
-        need = max(1, int(-(-least_common // 1)))
+        need = max(1, ceil(self.min_dice * size / (2 - self.min_dice) - 1e-9))
+        most_pairs = size * (2 - self.min_dice) / self.min_dice + 1e-9
         for a in range(len(hits) - need + 1):
             first = hits[a][0]
             if hits[a + need - 1][0] - first + 1 > most_pairs:
