@@ -16,7 +16,8 @@ find where repeats can be:
 Names and prefixes are 64-bit hashes, since only equality matters and not which suffix
 comes first. They are dealt by value into buckets of bounded size, as packed arrays, and
 sorted there. What repeats within one batch of texts is settled there and sends one
-entry, so a passage that every document shares doesn't fill a bucket. Equal texts are
+entry, so a passage that every document shares doesn't fill a bucket; before prefixes are
+compared, texts that share a tuple are brought into the same batch. Equal texts are
 settled by a digest beforehand, and one of them stands for all.
 """
 
@@ -28,6 +29,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -68,6 +70,16 @@ ENTRIES = T.StructType().add("bucket", "long").add("hashes", "binary").add("rows
 PLACES = T.StructType().add("row", "long").add("places", "binary")
 
 
+def pack_places(places: np.ndarray) -> bytes:
+    """Rising numbers below 2**32, one byte plane after another, which compresses well."""
+    return places.astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes()
+
+
+def read_places(packed: list[bytes]) -> np.ndarray:
+    planes = [np.frombuffer(p, np.uint8).reshape(4, -1) for p in packed]
+    return np.ascontiguousarray(np.concatenate(planes, axis=1).T).view("<u4").ravel() if planes else np.zeros(0, "<u4")
+
+
 def _sorted_groups(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Order by hash, whether each sorted entry starts a group, and whether it has an equal neighbour."""
     order = np.argsort(hashes, kind="stable")
@@ -81,16 +93,20 @@ def compare_places(
 ) -> DataFrame:
     """``row, places``: the places of each row whose hash occurs again, or with ``repeated`` unset, those where it doesn't.
 
+    With ``repeated`` set, half of the hash is compared inside a bucket: one place in a
+    thousand may then be reported in error.
     ``places`` gets the columns of one row after the first, the row's key, and returns the
     row's hashes and places. A row's places may come in several records.
     """
 
+    kind, dropped_bits = ("<u4", 32) if repeated else ("<u8", 0)
+
     def deal(hashes, rows, at):
-        h, r, p = np.concatenate(hashes), np.concatenate(rows), np.concatenate(at).astype("<u4")
+        h, r, p = np.concatenate(hashes), np.concatenate(rows), np.concatenate(at)
         order, first, twin = _sorted_groups(h)
         if repeated and twin.any():
             known = np.sort(order[twin])
-            yield int(h[known[0]] % np.uint64(n_buckets)), b"", r[known].tobytes(), p[known].tobytes(), True
+            yield int(h[known[0]] % np.uint64(n_buckets)), b"", r[known].tobytes(), pack_places(p[known]), True
         for settled in (False, True):
             asked = np.sort(order[first & (twin == settled)])
             bucket = (h[asked] % np.uint64(n_buckets)).astype(np.int64)
@@ -98,7 +114,7 @@ def compare_places(
             ends = np.flatnonzero(np.diff(bucket[by], append=-1)) + 1
             for a, b in zip([0, *ends[:-1]], ends):
                 own = asked[by[a:b]]
-                yield int(bucket[by[a]]), h[own].tobytes(), r[own].tobytes(), p[own].tobytes(), settled
+                yield int(bucket[by[a]]), (h[own] >> np.uint64(dropped_bits)).astype(kind).tobytes(), r[own].tobytes(), pack_places(p[own]), settled
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names = ENTRIES.names
@@ -120,14 +136,15 @@ def compare_places(
 
     def answer(parts: list[dict]) -> Iterator[pa.RecordBatch]:
         joined = lambda name, kind, some: np.frombuffer(b"".join(x[name] for x in some), kind)
+        placed = lambda some: read_places([x["places"] for x in some])
         asked = [x for x in parts if x["hashes"]]
-        rows, at = joined("rows", "<i8", asked), joined("places", "<u4", asked)
-        order, _, twin = _sorted_groups(joined("hashes", "<u8", asked)) if asked else (np.zeros(0, int),) * 2 + (np.zeros(0, bool),)
-        settled = np.repeat([x["settled"] for x in asked], [len(x["hashes"]) // 8 for x in asked]).astype(bool)
+        rows, at = joined("rows", "<i8", asked), placed(asked)
+        order, _, twin = _sorted_groups(joined("hashes", kind, asked)) if asked else (np.zeros(0, int),) * 2 + (np.zeros(0, bool),)
+        settled = np.repeat([x["settled"] for x in asked], [len(x["rows"]) // 8 for x in asked]).astype(bool)
         chosen = order[twin if repeated else ~twin & ~settled[order]]
         known = [x for x in parts if not x["hashes"]]
         rows = np.concatenate([rows[chosen], joined("rows", "<i8", known)])
-        at = np.concatenate([at[chosen], joined("places", "<u4", known)])
+        at = np.concatenate([at[chosen], placed(known)])
         by = np.lexsort((at, rows))
         rows, at = rows[by], at[by]
         ends = np.flatnonzero(np.concatenate([rows[1:] != rows[:-1], [True]])) + 1 if len(rows) else []
@@ -135,7 +152,7 @@ def compare_places(
             some = ends[k : k + 10_000]
             starts = [ends[k - 1] if k else 0, *some[:-1]]
             yield pa.RecordBatch.from_arrays(
-                [pa.array(rows[starts]), pa.array([at[a:b].tobytes() for a, b in zip(starts, some)], pa.binary())], names=PLACES.names
+                [pa.array(rows[starts]), pa.array([pack_places(at[a:b]) for a, b in zip(starts, some)], pa.binary())], names=PLACES.names
             )
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -166,13 +183,27 @@ def sampled_tuples(text: bytes | None, length: int) -> tuple[np.ndarray, np.ndar
 
 def kept_starts(n_bytes: int, places: list[bytes], length: int) -> np.ndarray:
     """Starts of ``length``-byte strings with one of ``places`` within a period after them."""
-    at = np.frombuffer(b"".join(places), "<u4").astype(np.int64)
+    at = read_places(places).astype(np.int64)
     change = np.zeros(n_bytes + 2, np.int32)
     np.add.at(change, np.maximum(at - PERIOD + 1, 0), 1)
     np.add.at(change, at + 1, -1)
     return np.flatnonzero(np.cumsum(change)[: max(0, n_bytes - length + 1)])
 
 
+def shared_tuple(text: bytes, places: list[bytes], length: int) -> int:
+    """The smallest hash of the text's repeated tuples: texts that share much of their text mostly agree on it."""
+    hashes, at = sampled_tuples(text, length)
+    return int(hashes[np.isin(at, read_places(places))].min().view(np.int64))
+
+
+def compress(text: bytes) -> bytes:
+    return zstandard.ZstdCompressor(level=1).compress(text)
+
+
+def decompress(packed: bytes) -> bytes:
+    return zstandard.ZstdDecompressor().decompress(packed)
+
+
 RESULT = [
     T.StructField("n_bytes", T.LongType()),
     T.StructField("n_removed", T.LongType()),
@@ -214,26 +245,30 @@ def remove_repeats(
     marks = names.select("row", "places", F.lit(None).cast("boolean").alias("stands")).unionByName(copies.select("row", F.lit(None).cast("binary").alias("places"), "stands"))
     marks = marks.groupBy("row").agg(F.collect_list("places").alias("places"), F.bool_or("stands").alias("stands"))
 
-    def sift(texts, places, stands):
+    def sift(rows, texts, places, stands):
         """Texts without kept positions, and copies, are done; the others go on with their text."""
-        found: tuple[list, ...] = tuple([] for _ in range(6))
-        for t, p, first in zip(texts, places, stands):
+        found: tuple[list, ...] = tuple([] for _ in range(7))
+        for row, packed, p, first in zip(rows, texts, places, stands):
+            t = decompress(packed)
             starts = kept_starts(len(t), p, length) if p and first is not False else np.zeros(0, np.int64)
             done = (len(t), len(t), 1, keep(b"")) if first is not None else (len(t), 0, 0, None if len(starts) else keep(t))
-            for column, x in zip(found, (*done, t if len(starts) else None, starts.astype("<u4").tobytes())):
+            for column, x in zip(found, (*done, packed if len(starts) else None, pack_places(starts), shared_tuple(t, p, length) if len(starts) else row)):
                 column.append(x)
         return found
 
-    fields = [*RESULT, T.StructField("open_text", T.BinaryType()), T.StructField("starts", T.BinaryType())]
-    sifted = add_columns(keyed.join(marks, "row", "left"), [F.col("text"), F.col("places"), F.col("stands")], fields, sift, drop=("text", "places", "stands"))
-    sifted = stored(spark, sifted, "repeat-candidates")
+    fields = [*RESULT, T.StructField("open_text", T.BinaryType()), T.StructField("starts", T.BinaryType()), T.StructField("near", T.LongType())]
+    packed = add_columns(keyed, [F.col("text")], [T.StructField("packed", T.BinaryType())], lambda texts: [list(map(compress, texts))], drop=("text",))
+    sifted = add_columns(
+        packed.join(marks, "row", "left"), [F.col(c) for c in ("row", "packed", "places", "stands")], fields, sift, drop=("packed", "places", "stands")
+    )
+    sifted = stored(spark, sifted.hint("rebalance", "near").sortWithinPartitions("near"), "repeat-candidates")
 
     still_open = sifted.where("open_text is not null")
     n_starts = still_open.agg(F.sum(F.octet_length("starts"))).first()[0] or 0
 
     def prefixes(text, starts):
-        at = np.frombuffer(starts, "<u4").astype(np.int64)
-        return window_hashes(np.frombuffer(text, np.uint8), length, at), at
+        at = read_places([starts]).astype(np.int64)
+        return window_hashes(np.frombuffer(decompress(text), np.uint8), length, at), at
 
     single = compare_places(still_open.select("row", "open_text", "starts"), prefixes, 1 + n_starts // 4 // BUCKET_ENTRIES, False)
     single = single.groupBy("row").agg(F.collect_list("places").alias("single"))
@@ -241,9 +276,8 @@ def remove_repeats(
     def finish(texts, starts, singles):
         rows = []
         for t, s, one in zip(texts, starts, singles):
-            at = np.frombuffer(s, "<u4").astype(np.int64)
-            alone = np.frombuffer(b"".join(one or []), "<u4")
-            *sizes, rest = cut(t, at[~np.isin(at, alone)], length)
+            at, alone = read_places([s]).astype(np.int64), read_places(one or [])
+            *sizes, rest = cut(decompress(t), at[~np.isin(at, alone)], length)
             rows.append((*sizes, keep(rest)))
         return list(zip(*rows)) or [[], [], [], []]
 
