@@ -42,7 +42,7 @@ LENGTH = 400
 PERIOD = 183
 COVER = [0, 1, 3, 16, 23, 28, 42, 76, 82, 86, 119, 137, 154, 175]
 #: Entries that are sorted at once.
-BUCKET_ENTRIES = 3_000_000
+BUCKET_ENTRIES = 1_000_000
 
 _BASE = 0x9E3779B97F4A7C15
 _BYTE = np.random.default_rng(7).integers(0, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -128,7 +128,7 @@ def compare_places(
                     for part, x in zip(held, (h, np.full(len(h), key, np.int64), at)):
                         part.append(x)
                     size += len(h)
-                if size >= BUCKET_ENTRIES // 2:
+                if size >= BUCKET_ENTRIES:
                     yield pack(list(deal(*held)))
                     held, size = ([], [], []), 0
         if size:
