@@ -18,10 +18,10 @@ def utc_date(ts: Column) -> Column:
 
 def is_standard_duns(duns: Column) -> Column:
     """True when the identifier is exactly nine ASCII digits."""
-    return duns.rlike("^[0-9]{9}$")
+    return duns.rlike(r"^[0-9]{9}\z")
 
 
 def repaired_duns(duns: Column) -> Column:
     """Hyphens and spaces removed, then one to nine digits left-padded to nine; else null."""
     stripped = F.regexp_replace(duns, "[- ]", "")
-    return F.when(stripped.rlike("^[0-9]{1,9}$"), F.lpad(stripped, 9, "0"))
+    return F.when(stripped.rlike(r"^[0-9]{1,9}\z"), F.lpad(stripped, 9, "0"))

@@ -1,8 +1,9 @@
 """Required-field validation and the valid / quarantine split.
 
 A document is valid when every required dotted path is non-null. Paths are
-resolved against the nested schema (a null parent makes the leaf null), a path
-absent from the schema fails every row, and empty strings pass. The ``valid``
+resolved against the nested schema (a null parent makes the leaf null); a path
+absent from the schema is looked up in the whole document's text where rows carry
+it, and fails every other row; empty strings pass. The ``valid``
 predicate is a plain conjunction of ``IS NOT NULL`` terms so Catalyst can push
 it into the Parquet scan; ``missing_fields`` names the failing paths in rule order.
 """
@@ -19,6 +20,8 @@ from pyspark.sql import types as T
 from ..functions.paths import path_type, resolve
 
 ROOT = "raw_data"
+#: Column with the document's full JSON text.
+WHOLE = "document"
 
 
 def missing_terms(df: DataFrame, required: tuple[str, ...] | list[str], root: str = ROOT) -> list[tuple[str, Column]]:
@@ -29,6 +32,8 @@ def missing_terms(df: DataFrame, required: tuple[str, ...] | list[str], root: st
         if path_type(root_type, p) is not None and _crosses_array(root_type, p):
             raise ValueError(f"required path {p!r} runs through an array")
         c = resolve(F.col(root), root_type, p)
+        if c is None and WHOLE in df.columns:
+            c = F.try_variant_get(F.try_parse_json(WHOLE), f"$.{p}", "string")
         terms.append((p, F.lit(True) if c is None else c.isNull()))
     return terms
 

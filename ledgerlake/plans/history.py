@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from ..operators.flatten import flatten
 from ..specs import COMPANY, COMPANY_DATA
-from .warehouse import VALID_CTE, valid_rows
+from .warehouse import COMMITTED_CTE, VALID_CTE, committed_rows, valid_rows
 
 CURRENT_COLUMNS = (
     "duns",
@@ -68,6 +68,14 @@ def company_current(spark: SparkSession, tables_dir: str) -> DataFrame:
     return current_companies(company_snapshots(spark, tables_dir).select(*CURRENT_COLUMNS))
 
 
+def stale_companies(spark: SparkSession, tables_dir: str, days: int = 90) -> DataFrame:
+    """Companies whose latest valid snapshot lies more than ``days`` before the newest reference date."""
+    newest = committed_rows(spark, tables_dir, COMPANY).agg(F.max("ref_date")).first()[0]
+    behind = F.date_diff(F.lit(newest).cast("date"), "ref_date")
+    current = company_current(spark, tables_dir).where(behind > days)
+    return current.select("duns", "primary_name", F.col("ref_date").alias("last_ref_date"), behind.alias("days_behind"))
+
+
 def merge_current(existing: DataFrame, incoming: DataFrame) -> DataFrame:
     """Upsert ``incoming`` snapshots into a current-company table.
 
@@ -170,6 +178,9 @@ FROM (SELECT *, row_number() OVER (PARTITION BY duns ORDER BY ref_date DESC, loa
    registered_name DESC NULLS LAST, primary_address_country DESC NULLS LAST, primary_address_street DESC NULLS LAST,
    postal_code DESC NULLS LAST, sic_id DESC NULLS LAST) AS rn FROM s) WHERE rn = 1"""
 
+STALE_COMPANIES_SQL = f"""SELECT duns, primary_name, ref_date AS last_ref_date, CAST(newest - ref_date AS INTEGER) AS days_behind
+FROM ({COMPANY_CURRENT_SQL}), (WITH {COMMITTED_CTE} SELECT max(ref_date) AS newest FROM cr) WHERE newest - ref_date > 90"""
+
 _DAILY = """d AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY duns, ref_date ORDER BY load_timestamp DESC,
    file_name DESC, {cols}) AS rn FROM s) WHERE rn = 1)"""
 

@@ -16,14 +16,14 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators.flatten import flatten
-from ..operators.ledger import committed, promote_successes
+from ..operators.ledger import committed, is_entry, promote_successes
 from ..operators.validate import with_required_check
 from ..session import new_run_dir
 from ..sinks.lake import Lake, new_id, union_all, utc_now
@@ -81,20 +81,35 @@ def _load_id_of(load_ids: dict[str, str]):
 
 
 def record_skips(lake: Lake, named: DataFrame, well: DataFrame, chosen: DataFrame, run_ts: dt.datetime) -> None:
-    """Append the listed files this run does not land, with the reason."""
-    skipped = named.where(F.col("skip_reason").isNotNull()).select("path", "file_name", "skip_reason").unionByName(
-        well.join(chosen.select("path"), "path", "left_anti").select(
-            "path", "file_name", F.lit("already_landed_or_superseded").alias("skip_reason")
+    """Append the listed files this run does not land, with the reason.
+
+    ``superseded_by`` is the name that wins for a superseded file's sender, feed and date.
+    """
+    keys = list(PENDING_KEYS)
+    done = lake.ledger().where(is_entry("land", "SUCCESS")).select(*keys, F.lit(True).alias("_done")).distinct()
+    first = well.groupBy(*keys).agg(F.min("file_name").alias("_first"))
+    passed = well.join(chosen.select("path"), "path", "left_anti").join(done, keys, "left").join(first, keys)
+    skipped = named.where(F.col("skip_reason").isNotNull()).select(
+        "path", "file_name", *keys, "skip_reason", F.lit(None).cast("string").alias("superseded_by")
+    ).unionByName(
+        passed.select(
+            "path",
+            "file_name",
+            *keys,
+            F.when(F.col("_done"), "already_landed").otherwise("superseded").alias("skip_reason"),
+            F.when(F.col("_done").isNull(), F.col("_first")).alias("superseded_by"),
         )
     )
-    skipped.withColumn("run_at", _ts(run_ts)).write.mode("append").parquet(lake.skips_path)
+    run = {"load_id": F.lit(new_id("S")), "run_at": _ts(run_ts)}
+    skipped.withColumns(run).write.mode("append").parquet(lake.skips_path)
 
 
 def land_chosen(lake: Lake, chosen: DataFrame, listing: DataFrame, run_ts: dt.datetime, attempt_id: str | None = None) -> None:
     """Write the documents of ``chosen`` files (with their ``load_id``) and record STARTED/SUCCESS/FAILED.
 
-    One raw write per feed. A failed feed gets ``FAILED`` entries for its
-    files, the other feed still lands, and the first error is raised at the end.
+    One raw write per feed. If it fails because of some of its files, only those get
+    ``FAILED`` entries and stay for the next run. If nothing can be written at all, every
+    file of the feed is ``FAILED``, the other feed still lands, and the error is raised.
     """
     entry = [
         land_step_key().alias("step_key"),
@@ -107,44 +122,72 @@ def land_chosen(lake: Lake, chosen: DataFrame, listing: DataFrame, run_ts: dt.da
         F.lit(attempt_id).cast("string").alias("attempt_id"),
     ]
     lake.append_ledger(chosen.select(*entry, F.lit("STARTED").alias("status"), _ts(run_ts).alias("load_timestamp")))
-    # Spread the chosen files over the cluster before parsing: one round-robin shuffle of their bodies,
-    # so a listing stored in few row groups is not parsed in one task.
-    parallelism = lake.spark.sparkContext.defaultParallelism
-    files = listing.select("path", "content").join(chosen, "path").repartition(parallelism)
-
-    def write_feed(feed: FeedSpec) -> Exception | None:
-        docs = lf.explode_documents(files.where(F.col("feed") == feed.name))
-        rows = docs.select(
+    # File bodies move once, into parts of a size that suits a task, however the listing is stored.
+    files = listing.select("path", "content").join(chosen, "path").hint("rebalance")
+
+    def write(feed: FeedSpec, part: DataFrame) -> None:
+        rows = lf.explode_documents(part).select(
             "company_name",
             "file_name",
             lf.parse_feed_documents(feed.name).alias("raw_data"),
             _ts(run_ts).alias("load_timestamp"),
             "position",
             "malformed",
+            F.when(F.col("malformed"), F.col("content")).otherwise(F.to_json("doc")).alias("document"),
             "ref_date",
             "load_id",
         )
+        by_load(rows).write.mode("append").partitionBy("ref_date", "load_id").parquet(lake.raw_path(feed.name))
+
+    def write_feed(feed: FeedSpec) -> tuple[list[tuple[str, str]], Exception | None]:
+        own = files.where(F.col("feed") == feed.name)
         try:
-            rows.write.mode("append").partitionBy("ref_date", "load_id").parquet(lake.raw_path(feed.name))
-            return None
-        except Exception as exc:  # one feed's failure must not stop the other
-            log.exception("landing feed %s failed", feed.name)
-            return exc
+            write(feed, own)
+            return [], None
+        except Exception:
+            log.exception("landing feed %s failed; looking for the files at fault", feed.name)
+        try:
+            write(feed, own.limit(0))
+        except Exception as exc:
+            return [], exc
+        return failing_files(own, lambda part: write(feed, part)), None
 
     # The feeds write to different folders, so they run as concurrent jobs.
     with ThreadPoolExecutor(max_workers=len(FEEDS)) as pool:
         outcome = dict(zip([f.name for f in FEEDS], pool.map(write_feed, FEEDS)))
-    status, detail = F.lit("SUCCESS"), F.lit(None).cast("string")
-    for name, exc in outcome.items():
+    at_fault = lake.spark.createDataFrame([x for found, _ in outcome.values() for x in found], "path string, detail string")
+    detail = F.col("detail")
+    for name, (_, exc) in outcome.items():
         if exc is not None:
-            status = F.when(F.col("feed") == name, F.lit("FAILED")).otherwise(status)
-            detail = F.when(F.col("feed") == name, F.lit(str(exc)[:2000])).otherwise(detail)
-    lake.append_ledger(
-        chosen.select(*entry, status.alias("status"), detail.alias("detail"), _ts(utc_now()).alias("load_timestamp"))
-    )
-    failures = [e for e in outcome.values() if e is not None]
-    if failures:
-        raise failures[0]
+            detail = F.when(F.col("feed") == name, F.lit(str(exc))).otherwise(detail)
+    done = chosen.join(at_fault, "path", "left").withColumn("detail", detail)
+    status = F.when(F.col("detail").isNull(), "SUCCESS").otherwise("FAILED")
+    lake.append_ledger(done.select(*entry, status.alias("status"), "detail", _ts(utc_now()).alias("load_timestamp")))
+    for _, exc in outcome.values():
+        if exc is not None:
+            raise exc
+
+
+def failing_files(files: DataFrame, write: Callable[[DataFrame], None], depth: int = 0) -> list[tuple[str, str]]:
+    """Writes what can be written of ``files``, halving a part that fails until single files are left.
+
+    Returns ``(path, error)`` of those. A few bad files among many take a few writes each.
+    """
+    found = []
+    for half in (0, 1):
+        part = files.where(F.pmod(F.xxhash64("path", F.lit(depth)), F.lit(2)) == half)
+        some = [r.path for r in part.select("path").limit(2).collect()]
+        if some:
+            try:
+                write(part)
+            except Exception as exc:
+                found += [(some[0], str(exc))] if len(some) == 1 else failing_files(part, write, depth + 1)
+    return found
+
+
+def by_load(rows: DataFrame, *more: str) -> DataFrame:
+    """``rows`` grouped by output partition before a write, so that each gets few files; large ones are split."""
+    return rows.hint("rebalance", "ref_date", "load_id", *more)
 
 
 def landed_documents(lake: Lake, load_ids: list[str]) -> DataFrame:
@@ -208,8 +251,6 @@ def promote(
     chosen = lake.fix(pending_loads(lake, feed) if loads is None else loads.select("ref_date", "load_id").distinct(), "loads")
 
     rows = committed_raw(lake, feed).join(chosen, ["ref_date", "load_id"], "left_semi")
-    rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
-    rows.count()  # fill the cache once, before the concurrent writes read it
     entry = [
         promote_step_key(feed).alias("step_key"),
         F.lit("promote").alias("activity"),
@@ -227,18 +268,18 @@ def promote(
         )
         checked = with_required_check(rows, required)
         valid = checked.where(F.col("valid")).drop("valid", "missing_fields")
-        by_load = ("ref_date", "load_id", "attempt")
+        parts = ("ref_date", "load_id", "attempt")
         writes = [
-            lambda: quarantine.write.mode("append")
-            .partitionBy("feed", *by_load)
+            lambda: by_load(quarantine).write.mode("append")
+            .partitionBy("feed", *parts)
             .parquet(lake.quarantine_path)
         ]
         for table in feed.tables:
             out = flatten(valid, table).withColumn("attempt", F.lit(attempt))
-            writes.append(lambda out=out, table=table: out.write.mode("append").partitionBy(*by_load).parquet(lake.table_path(table.name)))
+            writes.append(lambda out=out, table=table: by_load(out).write.mode("append").partitionBy(*parts).parquet(lake.table_path(table.name)))
         if build_mart:
             mart = stocks_by_company_from(valid).withColumn("attempt", F.lit(attempt))
-            writes.append(lambda: mart.write.mode("append").partitionBy(*by_load).parquet(lake.mart_path()))
+            writes.append(lambda: by_load(mart).write.mode("append").partitionBy(*parts).parquet(lake.mart_path()))
         counts_rows = promotion_counts(rows, spec)
         fixed = {}
         writes.append(lambda: fixed.setdefault("counts", lake.fix(counts_rows, "counts")))
@@ -249,13 +290,11 @@ def promote(
             chosen.select(
                 *entry,
                 F.lit("FAILED").alias("status"),
-                F.lit(str(exc)[:2000]).alias("detail"),
+                F.lit(str(exc)).alias("detail"),
                 _ts(utc_now()).alias("load_timestamp"),
             )
         )
         raise
-    finally:
-        rows.unpersist()
     lake.append_ledger(
         chosen.select(
             *entry,
@@ -287,8 +326,8 @@ def nightly(lake: Lake, listing: DataFrame) -> DataFrame:
 def run_concurrently(actions) -> None:
     """Run independent Spark actions as concurrent jobs; re-raise the first failure.
 
-    The writes of one promotion read the same cached rows and go to different
-    folders, so they can share the cluster instead of queueing. Nothing is
+    The writes of one promotion each scan only the document fields they need and go to
+    different folders, so they can share the cluster instead of queueing. Nothing is
     committed until all of them succeed.
     """
     with ThreadPoolExecutor(max_workers=max(1, len(actions))) as pool:
@@ -309,6 +348,15 @@ def land_raw_documents(spark: SparkSession, tables_dir: str, root: str | None =
     return land(lake, landing_files(spark, tables_dir)).select(*LANDED_COLUMNS)
 
 
+def landing_skip_report(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """Land the pending files, then report the listed files that the run skipped, and why."""
+    lake = new_lake(spark, tables_dir, root)
+    land(lake, landing_files(spark, tables_dir))
+    return spark.read.parquet(lake.skips_path).select(
+        "load_id", "path", "file_name", "company_name", "feed", "ref_date", "skip_reason", "superseded_by"
+    )
+
+
 def promote_company_feed(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
     """Promote pending company loads; per load counts of documents, rejects and child rows."""
     counts = promote(new_lake(spark, tables_dir, root), COMPANY, build_mart=True)

@@ -223,3 +223,12 @@ LANDING_DUPLICATE_CONTENT_SQL = """SELECT min(path) AS first_path, list_sort(lis
 RESENT_LOADED_FILES_SQL = """SELECT f.path, f.file_name, max(l.load_timestamp) AS last_success_at, count(*) AS successes
 FROM landing_files f JOIN run_ledger l ON l.file_name = f.file_name AND l.activity = 'land' AND l.status = 'SUCCESS'
 GROUP BY f.path, f.file_name"""
+
+LANDING_SKIP_REPORT_SQL = f"""WITH n AS ({LANDING_FILE_NAMES_SQL}),
+done AS (SELECT DISTINCT company_name, feed, ref_date, true AS landed FROM run_ledger WHERE activity = 'land' AND status = 'SUCCESS'),
+w AS (SELECT *, min(file_name) OVER (PARTITION BY company_name, feed, ref_date) AS smallest FROM n WHERE skip_reason IS NULL)
+SELECT path, file_name, company_name, feed, ref_date, skip_reason, NULL AS superseded_by FROM n WHERE skip_reason IS NOT NULL
+UNION ALL
+SELECT path, file_name, company_name, feed, ref_date, CASE WHEN landed THEN 'already_landed' ELSE 'superseded' END,
+ CASE WHEN landed THEN NULL ELSE smallest END
+FROM w LEFT JOIN done USING (company_name, feed, ref_date) WHERE landed OR file_name > smallest"""

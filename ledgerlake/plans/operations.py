@@ -15,8 +15,8 @@ from ..functions.paths import array_element_type, resolve, resolve_or_null
 from ..functions.values import utc_date
 from ..operators.ledger import crashed, latest_entry, promote_successes, with_feed
 from ..specs import COMPANY, FAMILY, FEEDS
-from ..sources.tables import raw_table, run_ledger
-from .warehouse import CHECKED_CTE, COMMITTED_CTE, checked_rows, committed_rows
+from ..sources.tables import raw_table, run_ledger, warehouse_files
+from .warehouse import CHECKED_CTE, COMMITTED_CTE, VALID_CTE, checked_rows, committed_rows, promotion_counts
 
 
 def committed_all(spark: SparkSession, tables_dir: str, columns=("company_name", "file_name", "load_id", "ref_date", "load_timestamp")) -> DataFrame:
@@ -192,12 +192,15 @@ def quarantine_rate_anomaly(spark: SparkSession, tables_dir: str, deviations: fl
         .groupBy("feed", "ref_date")
         .agg(_rate(F.count_if(~F.col("valid")), F.count(F.lit(1))).alias("reject_rate"))
     )
-    stats = daily.groupBy("feed").agg(F.avg("reject_rate").alias("_mean"), F.stddev_pop("reject_rate").alias("_sd"))
+    # A constant rate has no anomaly, though rounding may put its mean a little lower.
+    stats = daily.groupBy("feed").agg(
+        F.avg("reject_rate").alias("_mean"), F.stddev_pop("reject_rate").alias("_sd"), (F.min("reject_rate") < F.max("reject_rate")).alias("_varies")
+    )
     return daily.join(stats, "feed").select(
         "feed",
         "ref_date",
         "reject_rate",
-        F.coalesce(F.col("reject_rate") > F.col("_mean") + F.lit(deviations) * F.col("_sd"), F.lit(False)).alias(
+        F.coalesce(F.col("_varies") & (F.col("reject_rate") > F.col("_mean") + F.lit(deviations) * F.col("_sd")), F.lit(False)).alias(
             "is_anomaly"
         ),
     )
@@ -282,6 +285,39 @@ def field_fill_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+#: Tables whose stored rows each check of a promotion adds up, per feed.
+PROMOTION_CHECKS = {
+    "data_blocks": {
+        "documents": ("company_data", "quarantine"),
+        "industry_codes": ("industry_codes",),
+        "stock_exchanges": ("stock_exchanges",),
+    },
+    "family_tree": {"documents": ("family_tree", "quarantine"), "family_tree_members": ("family_tree_members",)},
+}
+
+
+def promotion_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether the files of each promoted load hold the rows its raw documents call for.
+
+    Finds lost files, rows written twice by a retry and promotions that stopped half-way.
+    """
+    promoted = promote_successes(run_ledger(spark, tables_dir)).select("feed", "ref_date", "load_id").distinct()
+    stored = warehouse_files(spark, tables_dir).groupBy("feed", "ref_date", "load_id", "table_name").agg(F.sum("row_count").alias("rows"))
+    parts = []
+    for feed in FEEDS:
+        counts = promotion_counts(committed_rows(spark, tables_dir, feed), feed)
+        own = {"documents": "documents", "industry_codes": "industry_rows", "stock_exchanges": "listing_rows", "family_tree_members": "member_rows"}
+        checks = PROMOTION_CHECKS[feed.name]
+        loads = promoted.where(F.col("feed") == feed.name).join(counts, ["ref_date", "load_id"], "left")
+        rows = stored.where(F.col("feed") == feed.name).groupBy("ref_date", "load_id").agg(
+            *[F.sum(F.when(F.col("table_name").isin(*tables), F.col("rows"))).alias(f"_{name}") for name, tables in checks.items()]
+        )
+        zero = lambda c: F.coalesce(c, F.lit(0)).cast("bigint")
+        each = F.array(*[F.struct(F.lit(n).alias("check_name"), zero(F.col(own[n])).alias("expected"), zero(F.col(f"_{n}")).alias("actual")) for n in checks])
+        parts.append(loads.join(rows, ["ref_date", "load_id"], "left").select("feed", "ref_date", "load_id", F.inline(each)))
+    return parts[0].unionByName(parts[1]).withColumn("balanced", F.col("expected") == F.col("actual"))
+
+
 # ---------------------------------------------------------------------------
 # Equivalent SQL (DuckDB) for the tests.
 
@@ -357,5 +393,23 @@ FROM (SELECT feed, ref_date, unnest(missing_fields) AS missing_field FROM chk) G
 QUARANTINE_RATE_ANOMALY_SQL = f"""WITH {CHECKED_CTE},
 d AS (SELECT feed, ref_date, (count(*) FILTER (WHERE len(missing_fields) > 0))::DOUBLE / count(*) AS reject_rate
       FROM chk GROUP BY ALL),
-s AS (SELECT feed, avg(reject_rate) AS m, stddev_pop(reject_rate) AS sd FROM d GROUP BY ALL)
-SELECT feed, ref_date, reject_rate, coalesce(reject_rate > m + 3 * sd, false) AS is_anomaly FROM d JOIN s USING (feed)"""
+s AS (SELECT feed, avg(reject_rate) AS m, stddev_pop(reject_rate) AS sd, min(reject_rate) AS lo, max(reject_rate) AS hi FROM d GROUP BY ALL)
+SELECT feed, ref_date, reject_rate, coalesce(lo < hi AND reject_rate > m + 3 * sd, false) AS is_anomaly FROM d JOIN s USING (feed)"""
+
+PROMOTION_RECONCILIATION_SQL = f"""WITH {VALID_CTE},
+p AS (SELECT DISTINCT feed, ref_date, load_id FROM run_ledger WHERE activity = 'promote' AND status = 'SUCCESS'),
+want AS (
+ SELECT 'data_blocks' AS feed, ref_date, load_id, 'documents' AS check_name, count(*) AS n FROM cr GROUP BY ALL
+ UNION ALL SELECT 'family_tree', ref_date, load_id, 'documents', count(*) FROM fr GROUP BY ALL
+ UNION ALL SELECT 'data_blocks', ref_date, load_id, 'industry_codes', sum(len(raw_data.industryCodes)) FROM cv GROUP BY ALL
+ UNION ALL SELECT 'data_blocks', ref_date, load_id, 'stock_exchanges', sum(len(raw_data.stockExchanges)) FROM cv GROUP BY ALL
+ UNION ALL SELECT 'family_tree', ref_date, load_id, 'family_tree_members', sum(len(raw_data.familyTreeMembers)) FROM fv GROUP BY ALL),
+have AS (SELECT feed, ref_date, load_id, sum(row_count) AS n,
+  CASE WHEN table_name IN ('company_data', 'family_tree', 'quarantine') THEN 'documents' ELSE table_name END AS check_name
+ FROM warehouse_files GROUP BY ALL),
+c(feed, check_name) AS (VALUES ('data_blocks', 'documents'), ('data_blocks', 'industry_codes'), ('data_blocks', 'stock_exchanges'),
+ ('family_tree', 'documents'), ('family_tree', 'family_tree_members'))
+SELECT feed, ref_date, load_id, check_name, CAST(coalesce(want.n, 0) AS BIGINT) AS expected,
+ CAST(coalesce(have.n, 0) AS BIGINT) AS actual, coalesce(want.n, 0) = coalesce(have.n, 0) AS balanced
+FROM p JOIN c USING (feed) LEFT JOIN want USING (feed, ref_date, load_id, check_name)
+LEFT JOIN have USING (feed, ref_date, load_id, check_name)"""

@@ -167,7 +167,7 @@ def quarantine_rows(rows: DataFrame, feed: FeedSpec) -> DataFrame:
         quarantine_reason(feed.label).alias("quarantine_reason"),
         "missing_fields",
         "company_name",
-        F.to_json("raw_data").alias("document"),
+        (F.coalesce("document", F.to_json("raw_data")) if "document" in rows.columns else F.to_json("raw_data")).alias("document"),
         "load_timestamp",
     )
 

@@ -30,6 +30,7 @@ import os
 import uuid
 from functools import reduce
 
+from pyspark.errors import PySparkException as SparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -58,7 +59,7 @@ LEDGER_COLUMNS = LEDGER_SCHEMA.fieldNames()
 
 
 def raw_schema(feed: str) -> T.StructType:
-    """Schema of a written raw zone: lineage, document, and the partition columns."""
+    """Schema of a written raw zone: lineage, the mapped and the whole document, and the partition columns."""
     return T.StructType(
         [
             T.StructField("company_name", T.StringType()),
@@ -67,6 +68,7 @@ def raw_schema(feed: str) -> T.StructType:
             T.StructField("load_timestamp", T.TimestampType()),
             T.StructField("position", T.IntegerType()),
             T.StructField("malformed", T.BooleanType()),
+            T.StructField("document", T.StringType()),
             T.StructField("ref_date", T.DateType()),
             T.StructField("load_id", T.StringType()),
         ]
@@ -172,7 +174,14 @@ class Lake:
         if self.seed_tables is None:
             return None
         path = os.path.join(self.seed_tables, f"{name}.parquet")
-        return self.spark.read.parquet(path) if _exists(self.spark, path) else None
+        if not _exists(self.spark, path):
+            return None
+        if name not in RAW_TABLE.values():
+            return self.spark.read.parquet(path)
+        try:  # Documents gain fields over time, so every file's schema counts.
+            return self.spark.read.option("mergeSchema", "true").parquet(path)
+        except SparkException:  # A field changed its type: one file's schema must serve for all.
+            return self.spark.read.parquet(path)
 
     def _combine(self, own_path: str, own_schema: T.StructType, seed_name: str, columns=None) -> DataFrame:
         """Seed rows plus own rows. When one side is missing the other is returned alone (missing

@@ -15,6 +15,7 @@ from ..specs import RAW_TABLE
 
 LANDING_FILES = "landing_files"
 RUN_LEDGER = "run_ledger"
+WAREHOUSE_FILES = "warehouse_files"
 
 
 def table_path(tables_dir: str, name: str) -> str:
@@ -33,5 +34,9 @@ def run_ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, RUN_LEDGER)
 
 
+def warehouse_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, WAREHOUSE_FILES)
+
+
 def raw_table(spark: SparkSession, tables_dir: str, feed: str) -> DataFrame:
     return read_table(spark, tables_dir, RAW_TABLE[feed])

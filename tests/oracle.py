@@ -10,7 +10,7 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ("company_raw", "family_raw", "run_ledger", "landing_files")
+TABLES = ("company_raw", "family_raw", "run_ledger", "landing_files", "warehouse_files")
 
 
 def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:

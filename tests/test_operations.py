@@ -2,6 +2,7 @@ import os
 
 import pytest
 
+from ledgerlake.plans import history as h
 from ledgerlake.plans import operations as o
 
 from .oracle import assert_same
@@ -20,6 +21,8 @@ CASES = [
     (o.quarantine_rate_by_sender, o.QUARANTINE_RATE_BY_SENDER_SQL),
     (o.quarantine_reason_summary, o.QUARANTINE_REASON_SUMMARY_SQL),
     (o.quarantine_rate_anomaly, o.QUARANTINE_RATE_ANOMALY_SQL),
+    (o.promotion_reconciliation, o.PROMOTION_RECONCILIATION_SQL),
+    (h.stale_companies, h.STALE_COMPANIES_SQL),
 ]
 
 
