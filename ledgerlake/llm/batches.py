@@ -23,9 +23,19 @@ def stored(spark: SparkSession, df: DataFrame, purpose: str) -> DataFrame:
     """
     path = new_run_dir(spark, purpose)
     df.write.parquet(path)
+    # Spark deletes the shuffle files of a finished step when the driver collects garbage. Asking
+    # for that here leaves the disks to the next step.
+    spark.sparkContext._jvm.System.gc()
     return spark.read.schema(df.schema).parquet(path)
 
 
+def pieces(batches: Iterator[pa.RecordBatch], rows: int = 1000) -> Iterator[pa.RecordBatch]:
+    """The same rows in smaller batches, so that few texts are Python objects at a time."""
+    for b in batches:
+        for start in range(0, b.num_rows, rows):
+            yield b.slice(start, rows)
+
+
 def add_columns(
     df: DataFrame, inputs: list[Column], fields: list[T.StructField], compute: Callable, drop: tuple[str, ...] = ()
 ) -> DataFrame:
@@ -43,7 +53,7 @@ def add_columns(
     sent = df.select(*[df[f"`{f.name}`"] for f in keep], *[c.alias(f"_input{i}") for i, c in enumerate(inputs)])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for b in batches:
+        for b in pieces(batches):
             found = compute(*[b.column(i).to_pylist() for i in range(n_keep, b.num_columns)])
             added = [pa.array(x, t) for x, t in zip(found, types)]
             yield pa.RecordBatch.from_arrays([b.column(i) for i in range(n_keep)] + added, names=names)

@@ -35,7 +35,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..sources.tables import read_table
-from .batches import add_columns, stored
+from .batches import add_columns, pieces, stored
 
 LENGTH = 400
 #: Differences of these numbers give every remainder by the period.
@@ -67,6 +67,7 @@ def window_hashes(data: np.ndarray, length: int, starts: np.ndarray) -> np.ndarr
 
 
 ENTRIES = T.StructType().add("bucket", "long").add("hashes", "binary").add("rows", "binary").add("places", "binary").add("settled", "boolean")
+FOUND = T.StructType().add("bucket", "long").add("rows", "binary").add("places", "binary")
 PLACES = T.StructType().add("row", "long").add("places", "binary")
 
 
@@ -96,7 +97,7 @@ def compare_places(
     With ``repeated`` set, half of the hash is compared inside a bucket: one place in a
     thousand may then be reported in error.
     ``places`` gets the columns of one row after the first, the row's key, and returns the
-    row's hashes and places. A row's places may come in several records.
+    row's hashes and places. Each row has one record at most.
     """
 
     kind, dropped_bits = ("<u4", 32) if repeated else ("<u8", 0)
@@ -121,7 +122,7 @@ def compare_places(
         pack = lambda found: pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*found), [pa.int64(), *[pa.binary()] * 3, pa.bool_()])], names=names)
         held: tuple[list, list, list] = ([], [], [])
         size = 0
-        for b in batches:
+        for b in pieces(batches):
             for key, *columns in zip(*[c.to_pylist() for c in b.columns]):
                 h, at = places(*columns)
                 if len(h):
@@ -145,6 +146,22 @@ def compare_places(
         known = [x for x in parts if not x["hashes"]]
         rows = np.concatenate([rows[chosen], joined("rows", "<i8", known)])
         at = np.concatenate([at[chosen], placed(known)])
+        # All places of a row go to one group, whatever bucket they were found in.
+        group = (rows.view("<u8") % np.uint64(n_buckets)).astype(np.int64)
+        by = np.argsort(group, kind="stable")
+        ends = np.flatnonzero(np.concatenate([group[by][1:] != group[by][:-1], [True]])) + 1 if len(rows) else []
+        own = [by[a:b] for a, b in zip([0, *ends[:-1]], ends)]
+        yield pa.RecordBatch.from_arrays(
+            [
+                pa.array([int(group[x[0]]) for x in own], pa.int64()),
+                pa.array([rows[x].tobytes() for x in own], pa.binary()),
+                pa.array([pack_places(at[x]) for x in own], pa.binary()),
+            ],
+            names=FOUND.names,
+        )
+
+    def gather(parts: list[dict]) -> Iterator[pa.RecordBatch]:
+        rows, at = np.frombuffer(b"".join(x["rows"] for x in parts), "<i8"), read_places([x["places"] for x in parts])
         by = np.lexsort((at, rows))
         rows, at = rows[by], at[by]
         ends = np.flatnonzero(np.concatenate([rows[1:] != rows[:-1], [True]])) + 1 if len(rows) else []
@@ -155,19 +172,23 @@ def compare_places(
                 [pa.array(rows[starts]), pa.array([pack_places(at[a:b]) for a, b in zip(starts, some)], pa.binary())], names=PLACES.names
             )
 
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: list[dict] = []
-        for b in batches:
-            for x in b.to_pylist():
-                if held and x["bucket"] != held[0]["bucket"]:
-                    yield from answer(held)
-                    held = []
-                held.append(x)
-        if held:
-            yield from answer(held)
+    def by_bucket(handle: Callable[[list[dict]], Iterator[pa.RecordBatch]]):
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            held: list[dict] = []
+            for b in pieces(batches):
+                for x in b.to_pylist():
+                    if held and x["bucket"] != held[0]["bucket"]:
+                        yield from handle(held)
+                        held = []
+                    held.append(x)
+            if held:
+                yield from handle(held)
 
-    asked = texts.mapInArrow(ask, ENTRIES)
-    return asked.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(compare, PLACES)
+        return run
+
+    together = lambda entries: entries.repartition("bucket").sortWithinPartitions("bucket")
+    found = together(texts.mapInArrow(ask, ENTRIES)).mapInArrow(by_bucket(answer), FOUND)
+    return together(found).mapInArrow(by_bucket(gather), PLACES)
 
 
 def sampled_tuples(text: bytes | None, length: int) -> tuple[np.ndarray, np.ndarray]:
@@ -271,7 +292,7 @@ def remove_repeats(
         return window_hashes(np.frombuffer(decompress(text), np.uint8), length, at), at
 
     single = compare_places(still_open.select("row", "open_text", "starts"), prefixes, 1 + n_starts // 4 // BUCKET_ENTRIES, False)
-    single = single.groupBy("row").agg(F.collect_list("places").alias("single"))
+    single = single.select("row", F.array("places").alias("single"))
 
     def finish(texts, starts, singles):
         rows = []
