@@ -23,12 +23,17 @@ def stored(spark: SparkSession, df: DataFrame, purpose: str) -> DataFrame:
     """
     path = new_run_dir(spark, purpose)
     df.write.parquet(path)
-    # Spark deletes the shuffle files of a finished step when the driver collects garbage. Asking
-    # for that here leaves the disks to the next step.
-    spark.sparkContext._jvm.System.gc()
     return spark.read.schema(df.schema).parquet(path)
 
 
+def release_shuffles(spark: SparkSession) -> None:
+    """Frees the disks of finished steps before a step that needs much room.
+
+    Spark deletes their shuffle files only when the driver happens to collect garbage.
+    """
+    spark.sparkContext._jvm.System.gc()
+
+
 def pieces(batches: Iterator[pa.RecordBatch], rows: int = 1000) -> Iterator[pa.RecordBatch]:
     """The same rows in smaller batches, so that few texts are Python objects at a time."""
     for b in batches:

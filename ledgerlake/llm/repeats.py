@@ -35,14 +35,14 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..sources.tables import read_table
-from .batches import add_columns, pieces, stored
+from .batches import add_columns, pieces, release_shuffles, stored
 
 LENGTH = 400
 #: Differences of these numbers give every remainder by the period.
 PERIOD = 183
 COVER = [0, 1, 3, 16, 23, 28, 42, 76, 82, 86, 119, 137, 154, 175]
 #: Entries that are sorted at once.
-BUCKET_ENTRIES = 1_000_000
+BUCKET_ENTRIES = 500_000
 
 _BASE = 0x9E3779B97F4A7C15
 _BYTE = np.random.default_rng(7).integers(0, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -286,6 +286,7 @@ def remove_repeats(
 
     still_open = sifted.where("open_text is not null")
     n_starts = still_open.agg(F.sum(F.octet_length("starts"))).first()[0] or 0
+    release_shuffles(spark)
 
     def prefixes(text, starts):
         at = read_places([starts]).astype(np.int64)

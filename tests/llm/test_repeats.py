@@ -23,7 +23,7 @@ def test_cover_gives_every_difference():
     assert {(a - b) % repeats.PERIOD for a in repeats.COVER for b in repeats.COVER} == set(range(repeats.PERIOD))
 
 
-@pytest.mark.parametrize("entries", [1_000_000, 500])
+@pytest.mark.parametrize("entries", [500_000, 500])
 def test_removal_equals_counting_all_strings(spark, monkeypatch, entries):
     monkeypatch.setattr(repeats, "BUCKET_ENTRIES", entries)
     rng = random.Random(entries)
