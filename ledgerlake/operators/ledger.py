@@ -61,6 +61,19 @@ def promote_successes(ledger: DataFrame) -> DataFrame:
     return ledger.where(is_entry("promote", "SUCCESS")).select("feed", "ref_date", "load_id").distinct()
 
 
+def outdated_promotions(ledger: DataFrame) -> DataFrame:
+    """``feed, ref_date, load_id`` of loads last promoted before one of their landed files was replaced.
+
+    An attempt counts from its first entry, since a file replaced while it ran may still be in its result.
+    """
+    load = ["feed", "ref_date", "load_id"]
+    attempts = ledger.where(F.col("activity") == "promote").groupBy(*load, "attempt_id")
+    begun = attempts.agg(F.min("load_timestamp").alias("begun"), F.bool_or(F.col("status") == "SUCCESS").alias("ok"))
+    latest = begun.where("ok").groupBy(*load).agg(F.max("begun").alias("begun"))
+    replaced = ledger.where(is_entry("land", "SUPERSEDED")).groupBy(*load).agg(F.max("load_timestamp").alias("replaced"))
+    return latest.join(replaced, load).where("replaced >= begun").select(*load)
+
+
 def with_feed(df: DataFrame, feed: str) -> DataFrame:
     return df.withColumn("feed", F.lit(feed))
 

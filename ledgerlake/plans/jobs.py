@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators.flatten import flatten
-from ..operators.ledger import committed, is_entry, promote_successes
+from ..operators.ledger import committed, is_entry, outdated_promotions, promote_successes
 from ..operators.validate import with_required_check
 from ..session import new_run_dir
 from ..sinks.lake import Lake, new_id, union_all, utc_now
@@ -223,10 +223,11 @@ def committed_raw(lake: Lake, feed: FeedSpec, columns=None) -> DataFrame:
 
 
 def pending_loads(lake: Lake, feed: FeedSpec) -> DataFrame:
-    """Committed ``(ref_date, load_id)`` of ``feed`` without a promotion SUCCESS."""
+    """``(ref_date, load_id)`` of ``feed`` that is committed but not promoted, or lost a file since its promotion."""
     loads = committed_raw(lake, feed, ["ref_date", "load_id", "file_name"]).select("ref_date", "load_id").distinct()
     done = promote_successes(lake.ledger()).where(F.col("feed") == feed.name).drop("feed")
-    return loads.join(done, ["ref_date", "load_id"], "left_anti")
+    again = outdated_promotions(lake.ledger()).where(F.col("feed") == feed.name).drop("feed")
+    return loads.join(done, ["ref_date", "load_id"], "left_anti").unionByName(again)
 
 
 def promote(

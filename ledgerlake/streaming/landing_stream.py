@@ -1,16 +1,18 @@
 """Landing as a restartable stream that consumes each landing file once and archives it.
 
 The stream reads the landing listing (one row per folder entry, zero-byte
-files included, which Spark's file sources do not list) in modification-time
-order, with a checkpoint so a restart reads only entries not yet consumed.
+files included, which Spark's file sources do not list) in the order in which
+its files were written, with a checkpoint so a restart reads only entries not yet consumed.
 Each micro-batch goes through the same landing code as the batch job:
 
 * a file is pending unless the ledger already holds a landing of its sender,
   feed and date (from any earlier run or batch);
 * among the batch's pending files only the smallest name per key lands;
 * if an earlier batch of this stream landed a key under a larger name, the
-  smaller file lands too and the earlier landing gets a ``SUPERSEDED`` entry,
-  which removes it from the committed rows.
+  smaller file lands too, and every landing but the smallest gets a ``SUPERSEDED``
+  entry, which removes it from the committed rows and has its load promoted again.
+  That follows from the ledger alone, so a batch that stopped anywhere is
+  completed by its rerun.
 
 So after the stream has consumed everything, exactly the smallest pending
 file per key is committed, as if the whole listing had been landed at once,
@@ -27,7 +29,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators.ledger import is_entry, land_successes
-from ..plans.jobs import LANDED_COLUMNS, _load_id_of, _ts, land_chosen, new_lake, record_skips
+from ..plans.jobs import LANDED_COLUMNS, _load_id_of, _ts, land_chosen, land_step_key, new_lake, record_skips
 from ..plans.landing import PENDING_KEYS
 from ..sinks.lake import Lake, new_id, raw_schema, union_all, utc_now
 from ..sources import landing as lf
@@ -43,11 +45,31 @@ def _stream_winners(ledger: DataFrame) -> DataFrame:
     return (
         ledger.where(is_entry("land", "SUCCESS") & F.col("attempt_id").startswith(STREAM_TAG))
         .join(committed, ["load_id", "file_name"], "left_semi")
-        .select(*PENDING_KEYS, F.col("file_name").alias("_won"), F.col("load_id").alias("_won_load"))
+        .select(*PENDING_KEYS, "file_name", "load_id")
         .distinct()
     )
 
 
+def supersede_larger_names(lake: Lake, attempt: str) -> None:
+    """Append ``SUPERSEDED`` for every committed landing of the stream that a smaller name for its key replaces."""
+    landed = _stream_winners(lake.ledger())
+    smallest = landed.groupBy(*PENDING_KEYS).agg(F.min(F.struct("file_name", "load_id")).alias("_first"))
+    beaten = landed.join(smallest, list(PENDING_KEYS)).where(F.struct("file_name", "load_id") > F.col("_first"))
+    lake.append_ledger(
+        beaten.select(
+            land_step_key().alias("step_key"),
+            F.lit("land").alias("activity"),
+            *PENDING_KEYS,
+            "load_id",
+            "file_name",
+            F.lit("SUPERSEDED").alias("status"),
+            F.concat(F.lit("replaced by "), F.col("_first.file_name")).alias("detail"),
+            _ts(utc_now()).alias("load_timestamp"),
+            F.lit(attempt).alias("attempt_id"),
+        )
+    )
+
+
 def land_batch(lake: Lake, batch: DataFrame, files_root: str | None = None, processed_dir: str = "processed") -> None:
     """Land one micro-batch of listing rows (see the module docstring for the rules)."""
     run_ts = utc_now()
@@ -55,7 +77,7 @@ def land_batch(lake: Lake, batch: DataFrame, files_root: str | None = None, proc
     named = lf.parse_names(batch.where(lf.listed(batch)))
     well = named.where(F.col("skip_reason").isNull()).drop("skip_reason")
 
-    stream_won = _stream_winners(ledger)
+    stream_won = _stream_winners(ledger).groupBy(*PENDING_KEYS).agg(F.min("file_name").alias("_won"))
     others_done = (
         ledger.where(is_entry("land", "SUCCESS") & ~F.coalesce(F.col("attempt_id").startswith(STREAM_TAG), F.lit(False)))
         .select(*PENDING_KEYS)
@@ -75,22 +97,8 @@ def land_batch(lake: Lake, batch: DataFrame, files_root: str | None = None, proc
     )
     record_skips(lake, named, well, chosen, run_ts)
     attempt = new_id(STREAM_TAG)
-    land_chosen(lake, chosen.drop("_won", "_won_load"), batch, run_ts, attempt_id=attempt)
-
-    beaten = chosen.where(F.col("_won").isNotNull()).select(
-        F.concat(F.date_format("ref_date", "yyyyMMdd"), F.lit(":ODSIngest_"), F.col("company_name"), F.lit("_"), F.col("feed")).alias("step_key"),
-        F.lit("land").alias("activity"),
-        "feed",
-        "company_name",
-        "ref_date",
-        F.col("_won_load").alias("load_id"),
-        F.col("_won").alias("file_name"),
-        F.lit("SUPERSEDED").alias("status"),
-        F.concat(F.lit("replaced by "), F.col("file_name")).alias("detail"),
-        _ts(utc_now()).alias("load_timestamp"),
-        F.lit(attempt).alias("attempt_id"),
-    )
-    lake.append_ledger(beaten)
+    land_chosen(lake, chosen.drop("_won"), batch, run_ts, attempt_id=attempt)
+    supersede_larger_names(lake, attempt)
     if files_root is not None:
         # Every file of the batch the stream has landed, not only this attempt's choice: a rerun of a
         # batch that crashed after its ledger entries but before the move still archives its files.

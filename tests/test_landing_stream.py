@@ -101,3 +101,50 @@ def test_landing_from_a_real_folder(spark):
     assert lake.table("company_data").count() == 0
     assert lake.mart().count() == 0
     assert jobs.pending_loads(lake, jobs.COMPANY).count() == 0
+
+
+def _listing_of(spark, *names):
+    """Made-up listing rows, each with one complete company document named after its file."""
+    doc = (
+        '{"duns": "000000001", "primaryName": "%s", "registeredName": "A", "primaryAddress": {"addressCountry": {"name": "X"},'
+        ' "addressRegion": {"name": "Y"}, "streetAddress": {"line1": "Z"}}}'
+    )
+    rows = [(f"landing/{n}", n, dt.datetime(2026, 1, 3), 1, doc % n) for n in names]
+    return spark.createDataFrame(rows, "path string, file_name string, modified_at timestamp, size_bytes bigint, content string")
+
+
+LARGER, SMALLER = "acme_data_blocks_20260101_v2.json", "acme_data_blocks_20260101.json"
+
+
+def test_a_batch_stopped_after_any_ledger_entry_is_completed_by_its_rerun(spark, monkeypatch):
+    append = jobs.Lake.append_ledger
+    for stop_after in (1, 2, 3):
+        lake = jobs.Lake(spark, new_run_dir(spark, "test-stops"))
+        landing_stream.land_batch(lake, _listing_of(spark, LARGER))
+        done = []
+
+        def stopping(self, entries):
+            append(self, entries)
+            done.append(1)
+            if len(done) == stop_after:
+                raise RuntimeError("stopped")
+
+        monkeypatch.setattr(jobs.Lake, "append_ledger", stopping)
+        try:
+            landing_stream.land_batch(lake, _listing_of(spark, SMALLER))
+        except RuntimeError:
+            pass
+        monkeypatch.setattr(jobs.Lake, "append_ledger", append)
+        landing_stream.land_batch(lake, _listing_of(spark, SMALLER))
+        assert [r.file_name for r in landing_stream.stream_landed_documents(lake).collect()] == [SMALLER]
+
+
+def test_a_replaced_file_leaves_promoted_tables_with_the_next_promotion(spark):
+    lake = jobs.Lake(spark, new_run_dir(spark, "test-replaced"))
+    other = "beta_data_blocks_20260101.json"
+    landing_stream.land_batch(lake, _listing_of(spark, LARGER, other))
+    jobs.promote(lake, jobs.COMPANY, build_mart=True)
+    landing_stream.land_batch(lake, _listing_of(spark, SMALLER))
+    jobs.promote(lake, jobs.COMPANY, build_mart=True)
+    assert sorted(r.primary_name for r in lake.table("company_data").collect()) == [SMALLER, other]
+    assert jobs.pending_loads(lake, jobs.COMPANY).count() == 0
