@@ -9,8 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.jsondocs import is_json_number, json_type
+from ..functions.jsondocs import document_field_kinds, is_json_number, json_type
 from ..operators.ledger import is_entry
+from ..specs import FEEDS, TableSpec
 from ..sources import landing as lf
 from ..sources.tables import landing_files, run_ledger
 
@@ -146,6 +147,29 @@ def landing_schema_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def copied_paths(table: TableSpec) -> list[str]:
+    """Document paths that the columns of ``table`` are copied from."""
+    return [".".join(filter(None, (table.explode, c.element_path))) if c.on_element else c.path for c in table.columns]
+
+
+def document_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The united schema of all delivered documents per feed, with the fields no warehouse column is copied from.
+
+    One row per feed and field path at any depth: the JSON kinds found there and
+    how many documents have it. Malformed documents are left out.
+    """
+    files = lf.well_formed(landing_files(spark, tables_dir)).select("path", "file_name", "feed", "content")
+    docs = lf.explode_documents(lf.spread(files)).where(~F.col("malformed"))
+    fields = docs.select("feed", F.explode(document_field_kinds(F.to_json("doc"))).alias("f"))
+    mapped = F.lit(False)
+    for feed in FEEDS:
+        mapped |= (F.col("feed") == feed.name) & F.col("path").isin(sorted({p for t in feed.tables for p in copied_paths(t)}))
+    # At most 64 different sets of the six kinds.
+    kinds = F.array_sort(F.array_distinct(F.flatten(F.collect_set("f.kinds"))))
+    found = fields.groupBy("feed", F.col("f.path").alias("path")).agg(kinds.alias("kinds"), F.count(F.lit(1)).alias("documents"))
+    return found.withColumn("mapped", mapped)
+
+
 def landing_duplicate_content(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Landing files whose content is byte-for-byte identical to another file's.
 

@@ -13,9 +13,11 @@ from pyspark.sql import functions as F
 from ..functions.paths import resolve
 from ..functions.text import name_key, skeleton
 from ..functions.values import is_standard_duns, repaired_duns
+from ..operators.nearest import nearest_dates
+from ..operators.validate import with_required_check
 from ..specs import COMPANY
 from ..sources.tables import raw_table
-from .warehouse import COMMITTED_CTE, VALID_CTE, company_data, committed_rows, valid_rows
+from .warehouse import CHECKED_CTE, COMMITTED_CTE, VALID_CTE, company_data, committed_rows, valid_rows
 
 
 def nonstandard_duns(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -91,6 +93,27 @@ def _shared_key(pairs: DataFrame, key: str) -> DataFrame:
     )
 
 
+def quarantine_follow_up(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rejected company documents per file and company, with the date of the next valid delivery.
+
+    ``resolved_on`` is null while a company's rejection is still open, and always
+    without an identifier. Documents of earlier dates resolve nothing.
+    """
+    checked = with_required_check(committed_rows(spark, tables_dir, COMPANY), COMPANY.required)
+    # At most one distinct list per combination of required fields.
+    missing = F.array_sort(F.array_distinct(F.flatten(F.collect_set("missing_fields"))))
+    rejected = (
+        checked.where(~F.col("valid"))
+        .groupBy("company_name", "file_name", "ref_date", F.col("raw_data.duns").alias("duns"))
+        .agg(F.count(F.lit(1)).alias("documents"), missing.alias("missing_fields"))
+    )
+    valid = checked.where("valid").select(F.col("raw_data.duns").alias("duns"), "ref_date")
+    resolved = nearest_dates(rejected, valid, "duns", earlier=False).withColumnRenamed("found", "resolved_on")
+    return rejected.join(resolved, ["duns", "ref_date"], "left").select(
+        "company_name", "file_name", "ref_date", "duns", "documents", "missing_fields", "resolved_on"
+    )
+
+
 def same_name_different_duns(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Normalized names (NFKC, case folded, spacing collapsed) shared by several identifiers."""
     names = (
@@ -155,3 +178,10 @@ FROM company_raw GROUP BY company_name, file_name, ref_date, load_id, raw_data,
 REPEATED_SNAPSHOTS_SQL = f"""WITH {VALID_CTE}
 SELECT raw_data.duns AS duns, ref_date, count(*) AS documents, count(DISTINCT load_id) AS loads,
  count(DISTINCT file_name) AS files FROM cv GROUP BY ALL HAVING count(*) > 1"""
+
+QUARANTINE_FOLLOW_UP_SQL = f"""WITH {CHECKED_CTE},
+v AS (SELECT DISTINCT duns, ref_date FROM chk WHERE feed = 'data_blocks' AND len(missing_fields) = 0),
+r AS (SELECT company_name, file_name, ref_date, duns, count(*) AS documents,
+ list_sort(list_distinct(flatten(list(missing_fields)))) AS missing_fields
+ FROM chk WHERE feed = 'data_blocks' AND len(missing_fields) > 0 GROUP BY ALL)
+SELECT *, (SELECT min(v.ref_date) FROM v WHERE v.duns = r.duns AND v.ref_date >= r.ref_date) FROM r"""

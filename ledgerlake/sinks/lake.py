@@ -7,6 +7,7 @@ Everything is append-only Parquet under one root folder::
     warehouse/<table>/ref_date=/load_id=/attempt=/ flattened tables
     quarantine/feed=/ref_date=/load_id=/attempt=/  rejected documents as JSON
     mart/stocks_by_company/ref_date=/load_id=/attempt=/
+    mart/<name>/version=/                          marts that are replaced as a whole
     landing_skips/                                 files the landing job skipped, with reasons
 
 Commit protocol: data is written first, the ledger ``SUCCESS`` entry last.
@@ -276,6 +277,28 @@ class Lake:
             self.ledger_path
         )
 
+    def publish(self, name: str, rows: DataFrame) -> DataFrame:
+        """Replace the mart table ``name`` by ``rows`` as a new version, and read it back."""
+        version = new_id("M")
+        rows.write.parquet(os.path.join(self.mart_path(name), f"version={version}"))
+        entry = self.spark.range(1).select(
+            F.lit("build").alias("activity"),
+            F.lit(name).alias("file_name"),
+            F.lit("SUCCESS").alias("status"),
+            F.lit(version).alias("attempt_id"),
+            F.lit(utc_now()).cast("timestamp").alias("load_timestamp"),
+        )
+        self.append_ledger(entry)
+        return self.published(name)
+
+    def published(self, name: str) -> DataFrame:
+        """The last published version of the mart table ``name``."""
+        built = self.own_ledger().where(is_entry("build", "SUCCESS") & (F.col("file_name") == name))
+        version = built.agg(F.max("attempt_id")).first()[0]
+        if version is None:
+            raise LookupError(f"mart table {name!r} was never built")
+        return self.spark.read.parquet(os.path.join(self.mart_path(name), f"version={version}"))
+
     def fix(self, df: DataFrame, name: str) -> DataFrame:
         """Write ``df`` once to this run's scratch folder and read it back: a fixed set with no lineage."""
         path = self.scratch(name)

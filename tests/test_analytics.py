@@ -2,7 +2,7 @@ import os
 
 import pytest
 
-from ledgerlake.plans import catalog, groups, history, quality
+from ledgerlake.plans import catalog, groups, history, marts, quality
 
 from .oracle import assert_same
 
@@ -25,6 +25,9 @@ CASES = [
     (history.company_current, history.COMPANY_CURRENT_SQL),
     (history.company_history, history.COMPANY_HISTORY_SQL),
     (history.company_changes, history.COMPANY_CHANGES_SQL),
+    (marts.company_master, marts.COMPANY_MASTER_SQL),
+    (marts.group_listings_mart, marts.GROUP_LISTINGS_SQL),
+    (quality.quarantine_follow_up, quality.QUARANTINE_FOLLOW_UP_SQL),
 ]
 
 
