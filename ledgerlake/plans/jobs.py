@@ -26,6 +26,7 @@ from ..operators.flatten import flatten
 from ..operators.ledger import committed, is_entry, outdated_promotions, promote_successes
 from ..operators.validate import with_required_check
 from ..session import new_run_dir
+from ..sinks.archive import move_files
 from ..sinks.lake import Lake, new_id, union_all, utc_now
 from ..sources import landing as lf
 from ..sources.tables import landing_files
@@ -168,6 +169,45 @@ def land_chosen(lake: Lake, chosen: DataFrame, listing: DataFrame, run_ts: dt.da
             raise exc
 
 
+def land_folder(lake: Lake, files_root: str, processed_dir: str = "processed") -> DataFrame:
+    """Land the files in ``files_root/landing`` and move what landed to ``files_root/processed_dir``.
+
+    A file moves only after its ``SUCCESS`` entry; one that landed in an earlier run but
+    did not move then moves now. Skipped and failed files stay. Each move is recorded in the ledger
+    as an ``archive`` step, ``FAILED`` with the reason where the file could not be moved.
+
+    Returns one row per file found: its ``path``, its ``final_path``, how many ``documents`` it
+    gave, and the top-level ``fields`` of those.
+    """
+    listing = lf.listing_from_folder(lake.spark, f"{files_root}/{lf.LANDING_PREFIX}")
+    found = lake.fix(listing.select("path"), "folder")
+    land(lake, listing)
+
+    file = ["load_id", "file_name"]
+    ledger = lake.own_ledger()
+    path = F.concat(F.lit(lf.LANDING_PREFIX), "file_name").alias("path")
+    landed = ledger.where(is_entry("land", "SUCCESS")).join(ledger.where(is_entry("archive", "SUCCESS")), file, "left_anti")
+    landed = lake.fix(landed.select(path, *file, "feed", "company_name", "ref_date").distinct().join(found, "path", "left_semi"), "landed")
+    for moved in move_files(lake.spark, landed, files_root, processed_dir):
+        outcome = lake.spark.createDataFrame(moved, "path string, detail string").join(landed, "path")
+        status = F.when(F.col("detail").isNull(), "SUCCESS").otherwise("FAILED").alias("status")
+        step = [F.lit("archive").alias("activity"), land_step_key().alias("step_key"), _ts(utc_now()).alias("load_timestamp")]
+        lake.append_ledger(outcome.select(*file, "feed", "company_name", "ref_date", "detail", status, *step))
+
+    archived = lake.own_ledger().where(is_entry("archive", "SUCCESS")).select(*file).distinct().withColumn("moved", F.lit(True))
+    keys = F.when(~F.col("malformed"), F.json_object_keys("document")).alias("keys")
+    raw = union_all([lake.own_raw(f.name).select(*file, keys) for f in FEEDS]).join(landed.select(*file), file, "left_semi")
+    fields = F.array_sort(F.array_distinct(F.flatten(F.collect_set("keys")))).alias("fields")
+    documents = raw.groupBy(*file).agg(F.count(F.lit(1)).alias("documents"), fields)
+    report = found.join(landed.join(archived, file, "left").join(documents, file, "left"), "path", "left")
+    return report.select(
+        "path",
+        F.when(F.col("moved"), F.concat(F.lit(f"{processed_dir}/"), "file_name")).otherwise(F.col("path")).alias("final_path"),
+        F.coalesce("documents", F.lit(0).cast("long")).alias("documents"),
+        F.coalesce("fields", F.array().cast("array<string>")).alias("fields"),
+    )
+
+
 def failing_files(files: DataFrame, write: Callable[[DataFrame], None], depth: int = 0) -> list[tuple[str, str]]:
     """Writes what can be written of ``files``, halving a part that fails until single files are left.
 

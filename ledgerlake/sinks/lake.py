@@ -233,6 +233,10 @@ class Lake:
         schema = raw_schema(feed)
         return self._combine(self.raw_path(feed), schema, RAW_TABLE[feed], [c for c in cols if c in schema.fieldNames()])
 
+    def own_raw(self, feed: str) -> DataFrame:
+        """Raw rows landed into this lake, without those of the seed tables."""
+        return self._read(self.raw_path(feed), raw_schema(feed))
+
     def committed_attempts(self, feed: str) -> DataFrame:
         """Latest committed promotion attempt per ``(ref_date, load_id)`` of ``feed``."""
         ok = self.ledger().where(is_entry("promote", "SUCCESS") & (F.col("feed") == feed) & F.col("attempt_id").isNotNull())

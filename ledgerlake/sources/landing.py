@@ -9,6 +9,8 @@ same columns come from Spark's ``binaryFile`` source over a real folder
 
 from __future__ import annotations
 
+from urllib.parse import unquote, urlsplit
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -108,23 +110,26 @@ def document_fields(doc: Column) -> Column:
 
 
 def listing_from_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """A landing listing read from a real folder with Spark's ``binaryFile`` source.
+    """A landing listing of a real folder and its sub-folders, empty files included.
 
-    Paths are made relative to the parent of ``folder`` so they read
-    ``landing/<name>`` like the stored listing. Note that ``binaryFile`` does
-    not list zero-byte files.
+    Paths are relative to the parent of ``folder``, so they read ``landing/<name>`` like the
+    stored listing. Spark's readers skip empty files but list them; those have no
+    ``modified_at``.
     """
     raw = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(folder)
-    base = folder.rstrip("/").rsplit("/", 1)[0] + "/"
-    rel = F.regexp_replace(F.url_decode(F.regexp_replace(F.col("path"), r"\+", "%2B")), r"^[a-z]+:", "")
-    base_plain = base.split(":", 1)[1] if base.startswith("file:") else base
-    return raw.select(
-        F.substring(rel, len(base_plain.rstrip("/")) + 2, 1 << 30).alias("path"),
-        F.element_at(F.split(rel, "/"), -1).alias("file_name"),
+    base = urlsplit(folder.rstrip("/").rsplit("/", 1)[0]).path if "://" in folder else folder.rstrip("/").rsplit("/", 1)[0].removeprefix("file:")
+    plain = F.regexp_replace("path", r"^[a-z0-9]+:(//[^/]*)?", "")
+    rows = raw.select(
+        F.substring(plain, len(base) + 2, 1 << 30).alias("path"),
         F.col("modificationTime").alias("modified_at"),
         F.col("length").alias("size_bytes"),
         F.decode(F.col("content"), "UTF-8").alias("content"),
     )
+    listed = [(unquote(urlsplit(uri).path)[len(base) + 1 :],) for uri in raw.inputFiles()]
+    empty = spark.createDataFrame(listed, "path string").join(rows.select("path"), "path", "left_anti")
+    none = {"modified_at": F.lit(None).cast("timestamp"), "size_bytes": F.lit(0).cast("long"), "content": F.lit("")}
+    name = F.element_at(F.split("path", "/"), -1)
+    return rows.unionByName(empty.withColumns(none)).select("path", name.alias("file_name"), "modified_at", "size_bytes", "content")
 
 
 def parse_feed_documents(feed_name: str) -> Column:

@@ -23,6 +23,7 @@ stay.
 
 from __future__ import annotations
 
+import logging
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -31,11 +32,14 @@ from pyspark.sql import functions as F
 from ..operators.ledger import is_entry, land_successes
 from ..plans.jobs import LANDED_COLUMNS, _load_id_of, _ts, land_chosen, land_step_key, new_lake, record_skips
 from ..plans.landing import PENDING_KEYS
-from ..sinks.lake import Lake, new_id, raw_schema, union_all, utc_now
+from ..sinks.archive import move_files
+from ..sinks.lake import Lake, new_id, union_all, utc_now
 from ..sources import landing as lf
 from ..specs import FEEDS
 from .streams import _run, table_stream
 
+log = logging.getLogger(__name__)
+
 STREAM_TAG = "S"
 
 
@@ -109,24 +113,10 @@ def land_batch(lake: Lake, batch: DataFrame, files_root: str | None = None, proc
             .distinct()
         )
         done = named.select("path", "file_name").join(landed, "file_name", "left_semi")
-        archive(lake.spark, [r["path"] for r in done.select("path").collect()], files_root, processed_dir)
-
-
-def archive(spark: SparkSession, paths: list[str], files_root: str, processed_dir: str) -> None:
-    """Move landed files (listing-relative ``paths``) into ``files_root/processed_dir``.
-
-    Only the files of one micro-batch are moved, a bounded list of names; the
-    move is a metadata rename on the cluster file system.
-    """
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    target_dir = jvm.org.apache.hadoop.fs.Path(os.path.join(files_root, processed_dir))
-    fs = target_dir.getFileSystem(conf)
-    fs.mkdirs(target_dir)
-    for rel in paths:
-        src = jvm.org.apache.hadoop.fs.Path(os.path.join(files_root, rel))
-        if fs.exists(src):
-            fs.rename(src, jvm.org.apache.hadoop.fs.Path(target_dir, os.path.basename(rel)))
+        for moved in move_files(lake.spark, done, files_root, processed_dir):
+            for path, error in moved:
+                if error:
+                    log.warning("landed file %s stays: %s", path, error)
 
 
 def run_landing_stream(
@@ -150,7 +140,7 @@ def stream_landed_documents(lake: Lake) -> DataFrame:
     """Documents committed by this lake's landings (seed rows excluded)."""
     parts = []
     for feed in FEEDS:
-        own = lake._read(lake.raw_path(feed.name), raw_schema(feed.name))
+        own = lake.own_raw(feed.name)
         rows = own.join(land_successes(lake.ledger()), ["load_id", "file_name"], "left_semi")
         parts.append(
             rows.select(

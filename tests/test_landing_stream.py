@@ -148,3 +148,33 @@ def test_a_replaced_file_leaves_promoted_tables_with_the_next_promotion(spark):
     jobs.promote(lake, jobs.COMPANY, build_mart=True)
     assert sorted(r.primary_name for r in lake.table("company_data").collect()) == [SMALLER, other]
     assert jobs.pending_loads(lake, jobs.COMPANY).count() == 0
+
+
+def test_landing_a_folder_moves_what_landed_once(spark):
+    # Made-up files: special characters in a name, an empty file, one in a sub-folder, and a file whose move is blocked.
+    files_root = tempfile.mkdtemp(prefix="ledgerlake-folder-")
+    bodies = {
+        "landing/a %20+b_data_blocks_20260101.json": '[{"duns": "1", "extra": null}, {"x": 2}]',
+        "landing/empty_family_tree_20260101.json": "",
+        "landing/old/empty_family_tree_20260101.json": "{}",
+        "landing/stuck_data_blocks_20260101.json": "{}",
+        "processed/stuck_data_blocks_20260101.json": "{}",
+    }
+    for path, body in bodies.items():
+        os.makedirs(os.path.dirname(os.path.join(files_root, path)), exist_ok=True)
+        with open(os.path.join(files_root, path), "w") as fh:
+            fh.write(body)
+    lake = jobs.Lake(spark, new_run_dir(spark, "test-land-folder"))
+    got = {r.path: (r.final_path, r.documents, r.fields) for r in jobs.land_folder(lake, files_root).collect()}
+    stays = "landing/old/empty_family_tree_20260101.json"
+    stuck = "landing/stuck_data_blocks_20260101.json"
+    assert got == {
+        "landing/a %20+b_data_blocks_20260101.json": ("processed/a %20+b_data_blocks_20260101.json", 2, ["duns", "extra", "x"]),
+        "landing/empty_family_tree_20260101.json": ("processed/empty_family_tree_20260101.json", 1, []),
+        stays: (stays, 0, []),
+        stuck: (stuck, 1, []),
+    }
+    failed = lake.own_ledger().where("activity = 'archive' AND status = 'FAILED'").collect()
+    assert [r.file_name for r in failed] == ["stuck_data_blocks_20260101.json"]
+    again = {r.path: r.final_path for r in jobs.land_folder(lake, files_root).collect()}
+    assert again == {stays: stays, stuck: stuck}
