@@ -140,6 +140,22 @@ def fingerprint_links(nodes: DataFrame, max_bits: int = MAX_BITS, blocks: int |
     return map_cells(cells, ["table", "key"], compare, T.StructType().add("src", "long").add("dst", "long"))
 
 
+def _component_rows(spark: SparkSession, docs: DataFrame, id_col: str, text_col: str, shingle: int, max_bits: int) -> DataFrame:
+    """``id, text_hash, fingerprint`` of every row, and its component's row to keep as ``first`` (``no_id, id, text_hash``)."""
+    rows = docs.select(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("text_hash"), F.col(text_col).alias("_text"))
+    prints = stored(spark, with_fingerprint(rows, "_text", shingle), "fingerprints")
+    # Rows without an id come last, so they stand for a component only when none of its rows has one.
+    row = F.struct(F.col("id").isNull().alias("no_id"), "id", "text_hash")
+    nodes = prints.groupBy("fingerprint").agg(F.min(row).alias("first"))
+    # One id can have several texts, so each fingerprint gets a number of its own.
+    nodes = stored(spark, nodes.withColumn("node", F.monotonically_increasing_id()), "fingerprint-nodes")
+    links = fingerprint_links(nodes.select(F.col("node").alias("id"), "fingerprint"), max_bits)
+    stars = component_stars(spark, links, new_run_dir(spark, "simhash-components"))
+    grouped = nodes.join(stars.withColumnRenamed("id", "node"), "node", "left").withColumn("component", F.coalesce("component", "node"))
+    first = grouped.groupBy("component").agg(F.min("first").alias("first"))
+    return prints.join(grouped.select("fingerprint", "component").join(first, "component").drop("component"), "fingerprint", "left")
+
+
 def simhash_components(
     spark: SparkSession, docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle: int = SHINGLE_WORDS, max_bits: int = MAX_BITS
 ) -> DataFrame:
@@ -147,25 +163,27 @@ def simhash_components(
 
     ``component_id`` is the smallest id reachable through links, the row's own
     included. Null and empty texts have fingerprint 0 and are linked like any
-    other; rows that repeat an id each get a row; a row without an id takes
-    part in no component of its own and gets the smallest id of its copies, or null.
+    other. Rows that repeat an id each get a row and are linked by their own texts only.
+    Rows without an id are linked too; a component of such rows alone has a null id.
     """
-    prints = stored(spark, with_fingerprint(docs.select(F.col(id_col), F.col(text_col)), text_col, shingle), "fingerprints")
-    nodes = prints.where(F.col(id_col).isNotNull()).groupBy("fingerprint").agg(F.min(id_col).alias("id"))
-    nodes = stored(spark, nodes, "fingerprint-nodes")
-    stars = component_stars(spark, fingerprint_links(nodes, max_bits), new_run_dir(spark, "simhash-components"))
-    merged = nodes.join(stars, "id", "left").select("fingerprint", F.coalesce("component", "id").alias("component_id"))
-    return prints.join(merged, "fingerprint", "left").select(id_col, "fingerprint", "component_id")
+    found = _component_rows(spark, docs, id_col, text_col, shingle, max_bits)
+    return found.select(F.col("id").alias(id_col), "fingerprint", F.col("first.id").alias("component_id"))
 
 
 def keep_one_per_component(
     spark: SparkSession, docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle: int = SHINGLE_WORDS, max_bits: int = MAX_BITS
 ) -> DataFrame:
-    """``docs`` without near-duplicates: of each component the row with the smallest id stays, once."""
-    found = simhash_components(spark, docs, id_col, text_col, shingle, max_bits)
-    extra = found.where(F.col("component_id") != F.col(id_col)).select(id_col).distinct()
-    kept = docs.join(extra, id_col, "left_anti")
-    return kept.withColumn("_same", F.xxhash64(text_col)).dropDuplicates([id_col, "_same"]).drop("_same")
+    """``docs`` without near-duplicates: of each component one row stays, the one with the smallest id.
+
+    Rows are told apart by id and text, so an id with several texts keeps each
+    text that has no near-duplicate elsewhere.
+    """
+    found = _component_rows(spark, docs, id_col, text_col, shingle, max_bits)
+    stays = F.col("id").eqNullSafe(F.col("first.id")) & (F.col("text_hash") == F.col("first.text_hash"))
+    extra = found.where(~stays).select(F.col("id").alias("_id"), F.col("text_hash").alias("_hash")).distinct()
+    kept = docs.withColumn("_same", F.xxhash64(text_col))
+    kept = kept.join(extra, F.col(id_col).eqNullSafe(F.col("_id")) & (F.col("_same") == F.col("_hash")), "left_anti")
+    return kept.dropDuplicates([id_col, "_same"]).drop("_same")
 
 
 def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

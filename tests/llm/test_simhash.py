@@ -88,3 +88,15 @@ def test_one_document_of_each_component_stays(spark):
     assert kept.columns == docs.columns
     assert sorted(r.doc_id for r in kept.collect()) == [1, 7, 9]
     assert simhash.keep_one_per_component(spark, docs.limit(0)).count() == 0
+
+
+def test_an_id_with_two_texts_links_by_text_only(spark):
+    one, two = " ".join(f"a{i}" for i in range(300)), " ".join(f"b{i}" for i in range(300))
+    near = two.replace("b150", "c")
+    assert (simhash.text_fingerprint(two.encode()) ^ simhash.text_fingerprint(near.encode())).bit_count() <= 3
+    rows = [(5, one), (5, two), (2, near), (8, one), (None, near), (None, "no id at all here"), (None, "no id at all here")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = {(r.doc_id, r.fingerprint): r.component_id for r in simhash.simhash_components(spark, docs).collect()}
+    assert got == {(i, simhash.text_fingerprint(t.encode())): {one: 5, two: 2, near: 2}.get(t) for i, t in rows}
+    kept = simhash.keep_one_per_component(spark, docs).collect()
+    assert sorted(((r.doc_id or 0), r.text) for r in kept) == [(0, "no id at all here"), (2, near), (5, one)]
