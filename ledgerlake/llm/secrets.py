@@ -1,10 +1,10 @@
-"""Credentials in documents, told apart from copied examples by who owns them.
+"""Credentials in documents, told apart from copied examples by how far they spread.
 
 Each text is scanned for assignments to secret-like names, access keys, long
 hexadecimal strings and tokens in the formats of common providers. The hashes of
 the values found are counted over the whole corpus by distinct documents and
-owners: a value that many owners share is an example everybody copied, one
-that stays with few owners looks live. A live value is also found where it stands
+owners: a value that many owners share, or that stands in very many documents even of
+one owner, is an example everybody copied; one in few places looks live. A live value is also found where it stands
 bare, without the name that gave it away elsewhere.
 """
 
@@ -23,6 +23,8 @@ from .batches import add_columns, stored
 
 #: A value found with at least this many owners is a copied example.
 EXAMPLE_OWNERS = 5
+#: So is one found in at least this many documents, whoever owns them. An owner's live key stands in several of its own documents, so this is higher.
+EXAMPLE_DOCUMENTS = 20
 REDACTED = "[REDACTED]"
 
 #: Kinds in the order in which spans that start together are listed; the first three are always reported.
@@ -83,9 +85,10 @@ def find_secrets(
     text_col: str = "text",
     owner_col: str = "source",
     example_owners: int = EXAMPLE_OWNERS,
+    example_documents: int = EXAMPLE_DOCUMENTS,
     keep_text: bool = False,
 ) -> DataFrame:
-    """``docs`` with ``secrets``: an array of ``start, rank, end, value_start, owners, live`` in order of start and kind.
+    """``docs`` with ``secrets``: an array of ``start, rank, end, value_start, owners, documents, live`` in order of start and kind.
 
     Offsets count code points, ends exclusive; ``rank`` is the kind's place in
     ``KINDS``. Each row counts as one document. Rows without an owner count as one
@@ -102,14 +105,19 @@ def find_secrets(
     scanned = stored(spark, add_columns(docs, [F.col(text_col)], fields, scan, drop=() if keep_text else (text_col,)), "secret-candidates")
     some = scanned.where(F.size("secrets") > 0)
 
-    each = some.select("_secrets_row", F.col(owner_col).alias("owner"), F.explode("secrets").alias("s"))
-    named = F.col("s.rank") != KINDS.index("bare")
-    owners = each.groupBy(F.col("s.hash").alias("hash"), "owner").agg(F.bool_or(named).alias("named"))
-    values = owners.groupBy("hash").agg(F.count(F.lit(1)).alias("owners"), F.bool_or("named").alias("named"))
-    judged = each.withColumn("hash", F.col("s.hash")).join(values.where("named"), "hash")
-    span = F.struct("s.start", "s.rank", "s.end", "s.value_start", "owners", (F.col("owners") < example_owners).alias("live"))
+    bare = KINDS.index("bare")
+    # A value counts once per document, however often it stands there.
+    once = F.array_distinct(F.transform("secrets", lambda s: F.struct(s["hash"].alias("hash"), (s["rank"] != bare).alias("named"))))
+    per_document = F.filter(once, lambda v: v["named"] | ~F.array_contains(once, F.struct(v["hash"].alias("hash"), F.lit(True).alias("named"))))
+    held = some.select(F.col(owner_col).alias("owner"), F.explode(per_document).alias("v")).select("owner", "v.*")
+    owners = held.groupBy("hash", "owner").agg(F.count(F.lit(1)).alias("documents"), F.bool_or("named").alias("named"))
+    values = owners.groupBy("hash").agg(F.count(F.lit(1)).alias("owners"), F.sum("documents").alias("documents"), F.bool_or("named").alias("named"))
+    live = (F.col("owners") < example_owners) & (F.col("documents") < example_documents)
+    each = some.select("_secrets_row", F.explode("secrets").alias("s")).withColumn("hash", F.col("s.hash"))
+    judged = each.join(values.where("named").select("hash", "owners", "documents", live.alias("live")), "hash")
+    span = F.struct("s.start", "s.rank", "s.end", "s.value_start", "owners", "documents", "live")
     # A value found bare only counts when live.
-    spans = judged.where(named | (F.col("owners") < example_owners)).groupBy("_secrets_row").agg(F.array_sort(F.collect_list(span)).alias("secrets"))
+    spans = judged.where((F.col("s.rank") != bare) | F.col("live")).groupBy("_secrets_row").agg(F.array_sort(F.collect_list(span)).alias("secrets"))
 
     rest = [c for c in scanned.columns if c not in ("secrets", "_secrets_row")]
     with_spans = some.drop("secrets").join(spans, "_secrets_row", "left")

@@ -48,3 +48,15 @@ def test_copied_examples_stay_and_live_values_go(spark):
     )
     assert clean.columns == ["doc_id", "text", "source"] and clean.count() == len(rows)
     assert secrets.find_secrets(spark, docs.limit(0)).count() == 0
+
+
+def test_an_example_copied_within_one_source_is_no_live_value(spark):
+    example, live = "Ex4mple" * 4, "L1veValue" * 3
+    rows = [(i, f"page {i} token={example} again token={example}", "hot") for i in range(secrets.EXAMPLE_DOCUMENTS)]
+    # Many times in one document is still one document.
+    rows += [(100, f"token={live} " * 50, "hot"), (101, f"bare {live}", "hot")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    found = {r.doc_id: {(s.owners, s.documents, s.live) for s in r.secrets} for r in secrets.find_secrets(spark, docs).collect()}
+    assert found == {i: {(1, secrets.EXAMPLE_DOCUMENTS, False)} if i < 100 else {(1, 2, True)} for i, *_ in rows}
+    texts = {r.doc_id: r.text for r in secrets.without_live_secrets(spark, docs).collect()}
+    assert all(texts[i] == text for i, text, _ in rows[:-2]) and live not in texts[100] + texts[101]
