@@ -46,15 +46,49 @@ DROPPED_NAMES = set(
     "newsletter subscribe subscription signup sidebar menu nav navbar navigation breadcrumb breadcrumbs footer comment comments disqus replies respond "
     "share sharing social related recommended widget toolbar pagination search complementary contentinfo masthead".split()
 )
+#: Words that a listed name is combined with in class names, such as "site-footer" or "comment-list"; "has-sidebar" is no such form.
+NAME_PARTS = set(
+    "site page main global top bottom left right primary secondary entry post wrapper wrap container box list item items section area block inner outer "
+    "link links bar button buttons form zone slot unit icons text title body google desktop mobile".split()
+)
 #: Only outside an article: there, a header usually holds the article's own title.
 SITE_HEADER = {"header"}
+#: Articles in these are teasers or comments, never the page's own.
+ASIDES = DROPPED_TAGS - {"form"}
+
+
+def _named(value: str, names: set[str]) -> bool:
+    """Whether a class name or id in ``value`` is one of ``names``, alone or in a known form."""
+    for name in value.lower().strip("\"'").split():
+        words = {w for w in re.split(r"[-_]+", name) if w and not w.isdigit()}
+        if words & names and words <= names | NAME_PARTS:
+            return True
+    return False
 
 
 def _dropped(tag: str, attrs: str, in_article: bool) -> bool:
     if tag in ("body", "html", "article", "main") and not in_article:
         return False
-    names = {word for _, value in ATTRIBUTE.findall(attrs) for word in re.split(r"[^a-z0-9]+", value.lower())} if attrs else set()
-    return tag in DROPPED_TAGS or bool(names & DROPPED_NAMES) or not in_article and (tag in SITE_HEADER or bool(names & SITE_HEADER))
+    names = DROPPED_NAMES if in_article else DROPPED_NAMES | SITE_HEADER
+    return tag in DROPPED_TAGS or not in_article and tag in SITE_HEADER or any(_named(value, names) for _, value in ATTRIBUTE.findall(attrs))
+
+
+def _kept(blocks: list[tuple], holders: list[tuple[tuple, int, int]]) -> list[tuple]:
+    """The blocks outside dropped elements; elements around the page's own article or main element are not dropped.
+
+    That is the one with the most text, if no article stands outside dropped elements.
+    """
+    kept = [b for b in blocks if not b[3]]
+    if not any(b[1] for b in kept):
+        size = lambda holder: sum(len(b[0]) for b in blocks[holder[1] : holder[2]] if b[3] == holder[0])
+        around = max(holders, key=size, default=((), 0, 0))[0]
+        if not around:
+            return kept
+        kept = [b for b in blocks if set(b[3]) <= set(around)]
+        # An article shorter than the rest may be a teaser, so the rest stays too.
+        if 2 * sum(len(b[0]) for b in kept if b[1]) < sum(len(b[0]) for b in kept):
+            return kept
+    return [b for b in kept if b[1]] or kept
 
 
 def page_blocks(html: str | None) -> tuple[list[dict], list[int]]:
@@ -65,8 +99,10 @@ def page_blocks(html: str | None) -> tuple[list[dict], list[int]]:
     """
     html = html or ""
     subtrees: list[int] = []
-    open_elements: list[tuple[str, bool, bool, int, int]] = []  # tag, dropped, in an article, start, number of subtree
-    blocks: list[tuple[str, bool, list[int]]] = []
+    # Tag, starts of the dropped elements it is in, in an article, start, number of subtree.
+    open_elements: list[tuple[str, tuple[int, ...], bool, int, int]] = []
+    blocks: list[tuple[str, bool, list[int], tuple[int, ...]]] = []
+    holders: dict[int, tuple[tuple[int, ...], int, int]] = {}  # Articles and main elements by start: dropped elements around, first and last block.
     parts: list[str] = []
 
     def end_block() -> None:
@@ -74,16 +110,19 @@ def page_blocks(html: str | None) -> tuple[list[dict], list[int]]:
             text = " ".join("".join(parts).split())
             parts.clear()
             if text:
-                blocks.append((text, bool(open_elements) and open_elements[-1][2], [e[4] for e in open_elements if e[4] >= 0]))
+                _, dropped, in_article, *_ = open_elements[-1] if open_elements else ("", (), False)
+                blocks.append((text, in_article, [e[4] for e in open_elements if e[4] >= 0], dropped))
 
     def close(index: int, at: int) -> None:
         for _, _, _, start, number in open_elements[index:]:
+            if start in holders:
+                holders[start] = (*holders[start][:2], len(blocks))
             if number >= 0:
                 subtrees[number] = xxhash.xxh64_intdigest(html[start:at].encode("utf-8", "surrogatepass")) - (1 << 63)
         del open_elements[index:]
 
     def text(start: int, end: int) -> None:
-        if end > start and not (open_elements and open_elements[-1][1]):
+        if end > start:
             parts.append(unescape(html[start:end]))
 
     at = 0
@@ -110,9 +149,12 @@ def page_blocks(html: str | None) -> tuple[list[dict], list[int]]:
                 break
         if tag in VOID or m["attrs"].endswith("/") and tag not in CONTAINERS:
             continue
-        _, dropped, in_article, *_ = open_elements[-1] if open_elements else ("", False, False)
-        dropped = dropped or _dropped(tag, m["attrs"], in_article)
-        in_article = in_article or tag == "article" and not dropped
+        _, dropped, in_article, *_ = open_elements[-1] if open_elements else ("", (), False)
+        if tag in ("article", "main") and not in_article and not any(e[0] in ASIDES for e in open_elements):
+            holders[m.start()] = (dropped, len(blocks), len(blocks))
+            in_article = tag == "article"
+        elif _dropped(tag, m["attrs"], in_article):
+            dropped = (*dropped, m.start())
         number = -1
         if not in_article and tag not in ("html", "body", "main"):
             number = len(subtrees)
@@ -121,9 +163,7 @@ def page_blocks(html: str | None) -> tuple[list[dict], list[int]]:
     text(at, len(html))
     end_block()
     close(0, len(html))
-    if any(inside for _, inside, _ in blocks):
-        blocks = [b for b in blocks if b[1]]
-    return [{"text": t, "within": [subtrees[i] for i in within]} for t, _, within in blocks], sorted(set(subtrees))
+    return [{"text": t, "within": [subtrees[i] for i in within]} for t, _, within, _ in _kept(blocks, list(holders.values()))], sorted(set(subtrees))
 
 
 BLOCK = T.StructType().add("text", "string").add("within", T.ArrayType(T.LongType()))

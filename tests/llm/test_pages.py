@@ -20,6 +20,18 @@ def test_blocks_of_an_article():
     assert lines("<p title='a>b'>x</p></div></p>y") == ["x", "y"]
 
 
+def test_wrappers_around_the_article_stay():
+    article = "<article><h1>Title</h1><p>The whole story.</p><div class='share-buttons'>Share</div></article>"
+    for wrapper in ('div class="content has-sidebar"', 'div class="post no-comments"', 'div class="sidebar"', 'form id="form"', "div id=menu"):
+        for inner in (article, f"<main><div class=widget>{article}</div></main>"):
+            page = f"<body><nav>Menu</nav><{wrapper}>{inner}<aside><article>Other news, longer than the story</article></aside></{wrapper.split()[0]}></body>"
+            assert lines(page) == ["Title", "The whole story."], page
+    assert lines("<div class=sidebar><main><p>Text</p></main></div><div class='site-footer'>Us</div>") == ["Text"]
+    assert lines("<div class='with-banner'><p>Text</p></div><div class='comment-list'>First!</div>") == ["Text"]
+    assert lines("<main><p>A long text of the page</p></main><div class=related><article>Teaser</article></div>") == ["A long text of the page"]
+    assert lines("<article>Post</article><div id=comments><article>A comment longer than the post</article></div>") == ["Post"]
+
+
 def test_recurring_subtrees_go_outside_articles(spark):
     site = lambda i: f"<body><div><p>Our site</p><span>since 1999</span></div><div><p>Story {i} &eacute;</p><p>Same end</p></div></body>"
     rows = [(i, f"http://a.org/{i}", site(i), "x") for i in range(8)] + [(20 + i, f"http://b.org/{i}", site(1), "x") for i in range(8)]
