@@ -19,12 +19,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ..operators.skew import join_per_key
 from ..sources.tables import read_table
 from .batches import add_columns, stored
 from .urls import host_and_path
 
-#: A subtree is template on a host if this many of its different pages have it, and this share of them.
-TEMPLATE_PAGES, TEMPLATE_SHARE = 5, 0.1
+#: A subtree is template on a host if this many of its different pages have it, however large the host is.
+TEMPLATE_PAGES = 5
 
 MARKUP = re.compile(
     r"""<!--.*?(?:-->|\Z)
@@ -184,18 +185,18 @@ def extract_main_text(spark: SparkSession, pages: DataFrame, url_col: str = "url
     cut = add_columns(pages, [F.col(html_col)], fields, parse, drop=(html_col, "text")).withColumn("_host", host_and_path(F.col(url_col))[0])
     cut = stored(spark, cut, "page-blocks")
 
-    different = cut.groupBy("_host", "_page").agg(F.first("_subtrees").alias("_subtrees"))
-    sizes = different.groupBy("_host").agg(F.count(F.lit(1)).alias("pages"))
-    counts = different.select("_host", F.explode("_subtrees").alias("subtree")).groupBy("_host", "subtree").agg(F.count(F.lit(1)).alias("n"))
-    common = counts.where(F.col("n") >= TEMPLATE_PAGES).join(sizes, "_host").where(F.col("n") >= TEMPLATE_SHARE * F.col("pages"))
-    # A page has few subtrees and each must be on a tenth of the pages, so a host's list stays short.
-    templates = common.groupBy("_host").agg(F.collect_list("subtree").alias("_templates"))
+    open_blocks = F.exists("_blocks", lambda b: F.size(b["within"]) > 0)
+    different = cut.groupBy("_host", "_page").agg(F.first("_subtrees").alias("_subtrees"), F.first(open_blocks).alias("_open"))
+    held = different.select("_host", "_page", "_open", F.explode("_subtrees").alias("subtree")).withColumn("_key", F.struct("_host", "subtree"))
+    common = held.groupBy("_key").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= TEMPLATE_PAGES)
+    # A subtree can be on most pages of a huge host.
+    recurring = join_per_key(held.where("_open").drop("_open"), common, "_key", "n")
+    templates = recurring.groupBy("_host", "_page").agg(F.collect_list("subtree").alias("_templates"))
 
     lines = lambda blocks: F.array_join(F.transform(blocks, lambda b: b["text"]), "\n")
-    open_blocks = F.exists("_blocks", lambda b: F.size(b["within"]) > 0)
     kept = [c for c in pages.columns if c not in (html_col, "text")]
     done = cut.where(~open_blocks).select(*kept, lines(F.col("_blocks")).alias("text"))
-    judged = cut.where(open_blocks).join(templates, "_host", "left")
+    judged = cut.where(open_blocks).join(templates, ["_host", "_page"], "left")
     own = F.filter("_blocks", lambda b: ~F.coalesce(F.arrays_overlap(b["within"], F.col("_templates")), F.lit(False)))
     return done.unionByName(judged.select(*kept, lines(own).alias("text")))
 

@@ -51,6 +51,13 @@ def test_recurring_subtrees_go_outside_articles(spark):
     assert extract_main_text(spark, pages.limit(0)).count() == 0
 
 
+def test_a_section_template_goes_on_a_large_host(spark):
+    section = "<div><p>Sports desk</p></div>"
+    rows = [(i, f"http://a.org/{i}", f"<body>{section if i < 6 else ''}<p>Story {i}</p></body>") for i in range(200)]
+    found = extract_main_text(spark, spark.createDataFrame(rows, "page_id long, url string, html string"))
+    assert {r.page_id: r.text for r in found.collect()} == {i: f"Story {i}" for i in range(200)}
+
+
 def test_stored_pages_give_their_whole_article(spark, sf_small):
     pages = spark.read.parquet(f"{sf_small}/pages.parquet")
     got = {r.page_id: r.text for r in extract_main_text(spark, pages).collect()}
