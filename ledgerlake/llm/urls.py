@@ -23,8 +23,8 @@ RULES = [
     ("net", "/es/", "block"),
     ("net", "/fr/", "block"),
 ]
-#: Share of the labelled URLs that must hold a combination, and share of those that must be bad.
-MIN_SUPPORT, MIN_CONFIDENCE = 0.002, 0.7
+#: Number of bad labelled URLs that must hold a combination, however many are labelled, and share of its labelled URLs that must be bad.
+MIN_URLS, MIN_CONFIDENCE = 50, 0.7
 BAD = "bad"
 
 
@@ -59,14 +59,20 @@ def url_tokens(url: Column) -> Column:
 
 
 def mine_bad_combinations(
-    labelled: DataFrame, min_support: float = MIN_SUPPORT, min_confidence: float = MIN_CONFIDENCE
+    labelled: DataFrame, min_support: float | None = None, min_confidence: float = MIN_CONFIDENCE
 ) -> DataFrame:
     """``tokens, token, confidence``: combinations that point to bad URLs, each under one of its tokens.
 
-    ``labelled`` has ``url`` and ``bad`` (0 or 1). A combination is left out when a part
-    of it is at least as certain.
+    ``labelled`` has ``url`` and ``bad`` (0 or 1). A combination needs ``MIN_URLS`` bad URLs, or the
+    share ``min_support`` of all labelled URLs if given. It is left out when a part of it is
+    at least as certain.
     """
     rows = labelled.where("url is not null and bad is not null")
+    if min_support is None:
+        # Half a URL less, so that rounding never asks for one more; a share over 1 is out of reach.
+        min_support = (MIN_URLS - 0.5) / max(rows.count(), 1)
+    if min_support > 1:
+        rows, min_support = rows.limit(0), 1.0
     items = F.concat(url_tokens(F.col("url")), F.when(F.col("bad") == 1, F.array(F.lit(BAD))).otherwise(F.array().cast("array<string>")))
     model = FPGrowth(itemsCol="items", minSupport=min_support, minConfidence=min_confidence).fit(rows.select(items.alias("items")))
     rules = model.associationRules.where(F.col("consequent")[0] == BAD).select(F.array_sort("antecedent").alias("tokens"), "confidence")

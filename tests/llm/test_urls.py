@@ -35,3 +35,14 @@ def test_mined_combinations_block_similar_urls(spark):
     pages = spark.createDataFrame([(1, "http://ads.new.org/win/x"), (2, "http://ads.new.org/news/x"), (3, "http://ads.new.com/win/x"), (4, None)], "page_id long, url string")
     got = {r.page_id: r.verdict for r in urls.filter_urls(pages, marks).collect()}
     assert got == {1: "block", 2: "allow", 3: "allow", 4: "allow"}
+
+
+def test_what_is_learned_does_not_depend_on_the_number_of_labelled_urls(spark):
+    # A made-up site of only bad pages, among few and many good ones.
+    good = lambda n: spark.range(n).selectExpr("concat('http://good', id % 50, '.org/', id) as url", "0 as bad")
+    bad = lambda n: spark.range(n).selectExpr("concat('http://spam.biz/', id) as url", "1 as bad")
+    tokens = lambda marks: {t for r in urls.mine_bad_combinations(marks).collect() for t in r.tokens}
+    for others in (100, 60_000):
+        assert "host:spam" in tokens(good(others).unionByName(bad(urls.MIN_URLS)))
+        assert tokens(good(others).unionByName(bad(urls.MIN_URLS - 1))) == set()
+    assert tokens(bad(2)) == set()
