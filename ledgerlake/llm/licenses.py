@@ -10,7 +10,9 @@ from __future__ import annotations
 
 from collections import Counter, defaultdict
 from math import ceil
+from pathlib import Path
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -58,8 +60,88 @@ TEMPLATES = [
     ),
     ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
+    ("MIT", "Licensed under the MIT License."),
+    (
+        "Unlicense",
+        "This is free and unencumbered software released into the public domain. Anyone is free to copy, modify, publish, use, compile, sell, or "
+        "distribute this software, either in source code form or as a compiled binary, for any purpose, commercial or non-commercial, and by any means.",
+    ),
+    (
+        "Zlib",
+        "This software is provided 'as-is', without any express or implied warranty. In no event will the authors be held liable for any damages "
+        "arising from the use of this software. Permission is granted to anyone to use this software for any purpose, including commercial "
+        "applications, and to alter it and redistribute it freely, subject to the following restrictions:",
+    ),
+    (
+        "0BSD",
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted. "
+        "THE SOFTWARE IS PROVIDED \"AS IS\" AND THE AUTHOR DISCLAIMS ALL WARRANTIES WITH REGARD TO THIS SOFTWARE",
+    ),
+    ("BSL-1.0", "Distributed under the Boost Software License, Version 1.0."),
+    (
+        "MPL-2.0",
+        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not distributed with this "
+        "file, You can obtain one at http://mozilla.org/MPL/2.0/.",
+    ),
+    (
+        "MPL-1.1",
+        "The contents of this file are subject to the Mozilla Public License Version 1.1 (the \"License\"); you may not use this file except in "
+        "compliance with the License. You may obtain a copy of the License at http://www.mozilla.org/MPL/",
+    ),
 ]
 
+_BSD = next(text for name, text in TEMPLATES if name == "BSD-2-Clause")
+_NO_ENDORSEMENT = (
+    " Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived from this "
+    "software without specific prior written permission."
+)
+_ADVERTISING = (
+    " All advertising materials mentioning features or use of this software must display the following acknowledgement: "
+    "This product includes software developed by the organization."
+)
+TEMPLATES += [("BSD-3-Clause", _BSD + _NO_ENDORSEMENT), ("BSD-4-Clause", _BSD + _ADVERTISING + _NO_ENDORSEMENT)]
+
+#: Notices that differ only in the licence's name and version.
+for _name, _title, _versions in [
+    ("GPL", "GNU General Public License", ["1", "2", "3"]),
+    ("LGPL", "GNU Lesser General Public License", ["2.1", "3"]),
+    ("LGPL", "GNU Library General Public License", ["2"]),
+    ("AGPL", "GNU Affero General Public License", ["3"]),
+]:
+    for _version in _versions:
+        _id = f"{_name}-{_version}" if "." in _version else f"{_name}-{_version}.0"
+        TEMPLATES += [
+            (_id, f"This work is licensed under the {_title}, version {_version}."),
+            (
+                _id,
+                f"This program is free software: you can redistribute it and/or modify it under the terms of the {_title} as published by "
+                f"the Free Software Foundation, either version {_version} of the License, or (at your option) any later version.",
+            ),
+            (
+                _id,
+                f"This program is free software; you can redistribute it and/or modify it under the terms of the {_title} as published by "
+                f"the Free Software Foundation; version {_version} of the License.",
+            ),
+        ]
+for _name, _title, _versions in [("EPL", "Eclipse Public License", ["1.0", "2.0"]), ("MPL", "Mozilla Public License", ["1.1", "2.0"])]:
+    TEMPLATES += [(f"{_name}-{v}", f"This work is licensed under the {_title}, version {v}.") for v in _versions]
+for _terms, _title in {
+    "BY": "Attribution",
+    "BY-SA": "Attribution-ShareAlike",
+    "BY-NC": "Attribution-NonCommercial",
+    "BY-ND": "Attribution-NoDerivatives",
+    "BY-NC-SA": "Attribution-NonCommercial-ShareAlike",
+    "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives",
+}.items():
+    for _version, _scope in {"2.0": "Generic", "2.5": "Generic", "3.0": "Unported", "4.0": "International"}.items():
+        TEMPLATES += [
+            (f"CC-{_terms}-{_version}", f"This work is licensed under a Creative Commons {_title} {_version} {_scope} License."),
+            (f"CC-{_terms}-{_version}", f"Licensed under CC {_terms} {_version}."),
+        ]
+
+#: Full texts, one file per licence.
+TEMPLATES += [(path.stem, path.read_text("utf-8")) for path in sorted((Path(__file__).parent / "license_texts").glob("*.txt"))]
+
 
 class Scanner:
     """Templates as counted word pairs, with an index from each pair to the templates that hold it."""
@@ -97,21 +179,25 @@ class Scanner:
         size = template.total()
         # dice = 2c / (size + m) with c common pairs in a passage of m >= c pairs.
         need = max(1, ceil(self.min_dice * size / (2 - self.min_dice) - 1e-9))
+        if len(hits) < need or (Counter(pair for _, pair in hits) & template).total() < need:
+            return
         most_pairs = size * (2 - self.min_dice) / self.min_dice + 1e-9
-        for a in range(len(hits) - need + 1):
-            first = hits[a][0]
-            if hits[a + need - 1][0] - first + 1 > most_pairs:
-                continue
-            seen: Counter = Counter()
-            common, best = 0, (0.0, 0)
-            for at, pair in hits[a:]:
-                if at - first + 1 > most_pairs:
-                    break
-                seen[pair] += 1
-                common += seen[pair] <= template[pair]
-                best = max(best, (2 * common / (size + at - first + 1), at + 2))
-            if best[0] >= self.min_dice:
-                yield best[0], first, best[1], k
+        at = np.array([i for i, _ in hits])
+        places: dict[tuple[bytes, bytes], list[int]] = defaultdict(list)
+        # A hit is in common with the template unless the passage already holds the pair as often as the template does.
+        full = np.full(len(hits), -1)
+        for j, (_, pair) in enumerate(hits):
+            own, most = places[pair], template[pair]
+            if len(own) >= most:
+                full[j] = own[-most]
+            own.append(j)
+        ends = np.searchsorted(at, at + most_pairs - 1, "right")
+        for a in np.flatnonzero(ends - np.arange(len(hits)) >= need).tolist():
+            first, end = int(at[a]), int(ends[a])
+            dice = 2 * np.cumsum(full[a:end] < a) / (size + at[a:end] - first + 1)
+            best = len(dice) - 1 - int(np.argmax(dice[::-1]))
+            if dice[best] >= self.min_dice:
+                yield float(dice[best]), first, int(at[a + best]) + 2, k
 
 
 PASSAGE = T.StructType().add("start", "integer").add("end", "integer").add("license", "string").add("dice", "double")

@@ -31,9 +31,19 @@ def test_best_passage_equals_comparing_all_passages():
 
 def test_templates_are_told_apart(spark):
     rows = [(i, f"Some words before.\n{text.upper()}\n\nOf the and in the after", "x") for i, (_, text) in enumerate(TEMPLATES)]
-    rows += [(90, None, None), (91, "", None), (92, "the license of the software is under the table", None), (93, rows[0][1] * 400 + rows[2][1], None)]
+    rows += [(990, None, None), (991, "", None), (992, "the license of the software is under the table", None), (993, rows[0][1] * 400 + rows[2][1], None)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, licenses string")
     got = {r.doc_id: {p.license for p in r.licenses} for r in find_licenses(docs).collect()}
     assert [got[i] for i in range(len(TEMPLATES))] == [{name} for name, _ in TEMPLATES]
-    assert got[90] == got[91] == got[92] == set() and got[93] == {"MIT", "Apache-2.0"}
+    assert got[990] == got[991] == got[992] == set() and got[993] == {"MIT", "Apache-2.0"}
     assert find_licenses(docs.limit(0)).count() == 0
+
+
+def test_near_variants_get_their_own_name():
+    scanner = Scanner(TEMPLATES, 0.8)
+    names = lambda text: {name for _, _, name, _ in scanner.passages(text.encode())}
+    notice = "This program is free software; you can redistribute it and/or modify it under the terms of the GNU {} as published by the Free Software Foundation; either version {} of the License, or (at your option) any later version."
+    for title, version, name in [("General Public License", "2", "GPL-2.0"), ("Affero General Public License", "3", "AGPL-3.0"), ("Lesser General Public License", "2.1", "LGPL-2.1")]:
+        assert names(notice.format(title, version)) == {name}
+    for title, name in [("ShareAlike", "SA"), ("NonCommercial", "NC"), ("NoDerivatives", "ND")]:
+        assert names(f"This work is licensed under a Creative Commons Attribution-{title} 4.0 International License.") == {f"CC-BY-{name}-4.0"}
