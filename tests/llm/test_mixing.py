@@ -2,20 +2,35 @@ from collections import Counter
 
 import pytest
 
-from ledgerlake.llm.mixing import cycle_schedule, mix_sources
+from ledgerlake.llm.mixing import mix_sources
+
+
+def mixed_blocks(spark, weights, slots):
+    """The sources of the first ``slots`` slots, with blocks of one row."""
+    rows = [(i, f"s{i}", int(w / sum(weights) * slots) + 3) for i, w in enumerate(weights)]
+    docs = spark.createDataFrame(rows, "i long, source string, n long").selectExpr("explode(sequence(1, n)) as doc_id", "source")
+    table = spark.createDataFrame([(f"s{i}", float(w)) for i, w in enumerate(weights)], "source string, weight double")
+    found = mix_sources(docs, table, block_rows=1).where(f"mix_slot < {slots}").collect()
+    assert [r.mix_slot for r in found] == list(range(slots))
+    return [int(r.source[1:]) for r in found]
 
 
 @pytest.mark.parametrize("shares", [[1], [1, 1], [3, 5, 2], [50, 30, 15, 4, 1], [7, 7, 7, 1, 1, 1, 1]])
 def test_each_source_stays_within_one_block_of_its_share(spark, shares):
-    table = spark.createDataFrame([(f"s{i}", n) for i, n in enumerate(shares)], "source string, share long")
-    rows = sorted(cycle_schedule(table).collect(), key=lambda r: r.slot)
-    assert [r.slot for r in rows] == list(range(sum(shares)))
     seen = Counter()
-    for t, r in enumerate(rows, 1):
-        assert r.job == seen[r.source]
-        seen[r.source] += 1
-        assert all(abs(seen[f"s{i}"] - t * n / sum(shares)) < 1 for i, n in enumerate(shares))
-    assert [seen[f"s{i}"] for i in range(len(shares))] == shares
+    for t, i in enumerate(mixed_blocks(spark, shares, sum(shares)), 1):
+        seen[i] += 1
+        assert all(abs(seen[i] - t * n / sum(shares)) < 1 for i, n in enumerate(shares))
+    assert [seen[i] for i in range(len(shares))] == shares
+
+
+@pytest.mark.parametrize("weights", [[0.6986, 0.3, 0.0014], [1000, *[0.3 + i % 7 / 5 for i in range(1500)]]])
+def test_exact_weights_hold_over_a_long_mix(spark, weights):
+    slots, seen = 30_000, Counter()
+    for t, i in enumerate(mixed_blocks(spark, weights, slots), 1):
+        seen[i] += 1
+        assert abs(seen[i] - t * weights[i] / sum(weights)) < 2
+    assert all(abs(seen[i] - slots * w / sum(weights)) < 2 for i, w in enumerate(weights))
 
 
 def test_all_rows_are_placed_once_and_follow_the_weights(spark):
