@@ -2,9 +2,11 @@
 
 Each page is cut into blocks of text along its mark-up. Menus, headers, footers,
 adverts, forms and the like go by their tags, roles and class names. What remains
-outside an ``article`` element is held against the site's other pages: every
-element's subtree is hashed, the hashes are counted per host, and blocks inside a
-subtree that recurs on many of the host's different pages are deleted as template.
+outside an ``article`` element is held against the site's other pages: the subtrees of
+sections, lists and other elements that hold elements are hashed, the hashes are counted
+per host, and a subtree that recurs on many of the host's different pages is deleted as
+template. A single sentence, table cell or list item is never judged by itself: within something
+that differs from page to page, it belongs to the page's text, however often it recurs.
 An ``article`` element is its author's own mark of the content, so nothing
 in it counts as template, however often a text is republished.
 """
@@ -12,6 +14,7 @@ in it counts as template, however often a text is republished.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from html import unescape
 
 import xxhash
@@ -41,6 +44,8 @@ VOID = set("area base br col embed hr img input link meta param source track wbr
 #: An opening tag ends an open element of the same row.
 CLOSES = [{"li"}, {"dt", "dd"}, {"option"}, {"tr"}, {"td", "th"}]
 CONTAINERS = {"article", "aside", "blockquote", "body", "div", "dl", "footer", "form", "header", "main", "nav", "ol", "section", "table", "td", "th", "ul"}
+#: Elements that can be a site's template, if they hold other such blocks and not just text.
+SECTIONS = CONTAINERS - {"td", "th", "html", "body", "main"}
 DROPPED_TAGS = {"nav", "footer", "aside", "form", "menu", "dialog", "button", "head"}
 DROPPED_NAMES = set(
     "ad ads advert adverts advertisement advertising banner sponsor sponsored promo cookie cookies consent gdpr notice alert popup modal overlay "
@@ -92,17 +97,28 @@ def _kept(blocks: list[tuple], holders: list[tuple[tuple, int, int]]) -> list[tu
     return [b for b in kept if b[1]] or kept
 
 
-def page_blocks(html: str | None) -> tuple[list[dict], list[int]]:
-    """Blocks of text in page order, and the hashes of all subtrees outside articles.
+class _Element:
+    """An open element: its tag and those above it, the starts of the dropped elements it is in, and what it held so far."""
 
-    Each block has its ``text`` and, outside articles, the subtrees it is ``within``. If the
-    page has an article with text, only the article's blocks are returned.
+    def __init__(self, tag: str, dropped: tuple[int, ...], in_article: bool, start: int, block: int, mark: str, above: int):
+        self.tag, self.dropped, self.in_article, self.start, self.block = tag, dropped, in_article, start, block
+        self.path = xxhash.xxh64_intdigest(tag.encode(), above)
+        self.digest = xxhash.xxh64(mark.encode("utf-8", "surrogatepass"))
+        self.children = 0
+
+
+def page_blocks(html: str | None) -> tuple[list[dict], list[dict], bool]:
+    """Blocks of text in page order, the subtrees outside articles that can be template, and whether the blocks are an article's.
+
+    Each block has its ``text`` and its ``place`` among all blocks of the page, each subtree its ``hash`` and the
+    places of its ``first`` block and of the one after its ``last``. Equal subtrees have equal hashes if the tags above
+    them are equal too. If the page has an article with text, only the article's blocks are returned.
     """
     html = html or ""
-    subtrees: list[int] = []
-    # Tag, starts of the dropped elements it is in, in an article, start, number of subtree.
-    open_elements: list[tuple[str, tuple[int, ...], bool, int, int]] = []
-    blocks: list[tuple[str, bool, list[int], tuple[int, ...]]] = []
+    subtrees: list[dict] = []
+    open_elements: list[_Element] = []
+    open_tags: Counter[str] = Counter()
+    blocks: list[tuple[str, bool, int, tuple[int, ...]]] = []
     holders: dict[int, tuple[tuple[int, ...], int, int]] = {}  # Articles and main elements by start: dropped elements around, first and last block.
     parts: list[str] = []
 
@@ -111,16 +127,23 @@ def page_blocks(html: str | None) -> tuple[list[dict], list[int]]:
             text = " ".join("".join(parts).split())
             parts.clear()
             if text:
-                _, dropped, in_article, *_ = open_elements[-1] if open_elements else ("", (), False)
-                blocks.append((text, in_article, [e[4] for e in open_elements if e[4] >= 0], dropped))
-
-    def close(index: int, at: int) -> None:
-        for _, _, _, start, number in open_elements[index:]:
-            if start in holders:
-                holders[start] = (*holders[start][:2], len(blocks))
-            if number >= 0:
-                subtrees[number] = xxhash.xxh64_intdigest(html[start:at].encode("utf-8", "surrogatepass")) - (1 << 63)
-        del open_elements[index:]
+                inner = open_elements[-1] if open_elements else None
+                blocks.append((text, bool(inner and inner.in_article), len(blocks), inner.dropped if inner else ()))
+                if inner:
+                    inner.digest.update(b"\n" + text.encode("utf-8", "surrogatepass"))
+
+    def close(index: int) -> None:
+        while len(open_elements) > index:
+            done = open_elements.pop()
+            open_tags[done.tag] -= 1
+            if done.start in holders:
+                holders[done.start] = (*holders[done.start][:2], len(blocks))
+            if open_elements:
+                open_elements[-1].digest.update(done.digest.digest())
+                open_elements[-1].children += 1
+            if done.children and done.tag in SECTIONS and not done.in_article and done.block < len(blocks):
+                place = xxhash.xxh64_intdigest(done.digest.digest(), done.path)
+                subtrees.append({"hash": place - (1 << 63), "first": done.block, "last": len(blocks)})
 
     def text(start: int, end: int) -> None:
         if end > start:
@@ -137,37 +160,36 @@ def page_blocks(html: str | None) -> tuple[list[dict], list[int]]:
             continue
         end_block()
         if m["end"]:
-            found = next((i for i in range(len(open_elements) - 1, -1, -1) if open_elements[i][0] == tag), None)
-            if found is not None:
-                close(found, m.end())
+            if open_tags[tag]:
+                close(next(i for i in range(len(open_elements) - 1, -1, -1) if open_elements[i].tag == tag))
             continue
         ended = next((row for row in CLOSES if tag in row), {"p"})
         for i in range(len(open_elements) - 1, -1, -1):
-            if open_elements[i][0] in ended:
-                close(i, m.start())
+            if open_elements[i].tag in ended:
+                close(i)
                 break
-            if open_elements[i][0] in CONTAINERS:
+            if open_elements[i].tag in CONTAINERS:
                 break
         if tag in VOID or m["attrs"].endswith("/") and tag not in CONTAINERS:
             continue
-        _, dropped, in_article, *_ = open_elements[-1] if open_elements else ("", (), False)
-        if tag in ("article", "main") and not in_article and not any(e[0] in ASIDES for e in open_elements):
+        around = open_elements[-1] if open_elements else None
+        dropped, in_article = (around.dropped, around.in_article) if around else ((), False)
+        if tag in ("article", "main") and not in_article and not any(open_tags[t] for t in ASIDES):
             holders[m.start()] = (dropped, len(blocks), len(blocks))
             in_article = tag == "article"
         elif _dropped(tag, m["attrs"], in_article):
             dropped = (*dropped, m.start())
-        number = -1
-        if not in_article and tag not in ("html", "body", "main"):
-            number = len(subtrees)
-            subtrees.append(0)
-        open_elements.append((tag, dropped, in_article, m.start(), number))
+        open_elements.append(_Element(tag, dropped, in_article, m.start(), len(blocks), m[0], around.path if around else 0))
+        open_tags[tag] += 1
     text(at, len(html))
     end_block()
-    close(0, len(html))
-    return [{"text": t, "within": [subtrees[i] for i in within]} for t, _, within, _ in _kept(blocks, list(holders.values()))], sorted(set(subtrees))
+    close(0)
+    kept = _kept(blocks, list(holders.values()))
+    return [{"text": b[0], "place": b[2]} for b in kept], subtrees, any(b[1] for b in kept)
 
 
-BLOCK = T.StructType().add("text", "string").add("within", T.ArrayType(T.LongType()))
+BLOCK = T.StructType().add("text", "string").add("place", "integer")
+SUBTREE = T.StructType().add("hash", "long").add("first", "integer").add("last", "integer")
 
 
 def extract_main_text(spark: SparkSession, pages: DataFrame, url_col: str = "url", html_col: str = "html") -> DataFrame:
@@ -175,30 +197,32 @@ def extract_main_text(spark: SparkSession, pages: DataFrame, url_col: str = "url
 
     Character references are decoded and white space inside a block is one space. Null and
     empty pages have an empty text. Pages without a host are one site. Equal pages
-    of a host count once, so a page published many times is no template.
+    of a host count once, so a page published many times is no template. A column of ``pages`` named
+    ``text`` is replaced, all others are kept.
     """
     def parse(texts):
         found = list(map(page_blocks, texts))
-        return [b for b, _ in found], [s for _, s in found], [xxhash.xxh64_intdigest((t or "").encode("utf-8", "surrogatepass")) - (1 << 63) for t in texts]
+        return *map(list, zip(*found)), [xxhash.xxh64_intdigest((t or "").encode("utf-8", "surrogatepass")) - (1 << 63) for t in texts]
 
-    fields = [T.StructField("_blocks", T.ArrayType(BLOCK)), T.StructField("_subtrees", T.ArrayType(T.LongType())), T.StructField("_page", T.LongType())]
-    cut = add_columns(pages, [F.col(html_col)], fields, parse, drop=(html_col, "text")).withColumn("_host", host_and_path(F.col(url_col))[0])
-    cut = stored(spark, cut, "page-blocks")
+    # The page's own columns travel in one, so that no name can clash.
+    kept = [F.col(f"`{c}`") for c in pages.columns if c not in (html_col, "text")]
+    fields = [T.StructField("blocks", T.ArrayType(BLOCK)), T.StructField("subtrees", T.ArrayType(SUBTREE)), T.StructField("article", T.BooleanType()), T.StructField("page", T.LongType())]
+    rows = pages.select(F.struct(*kept).alias("row"), host_and_path(F.col(url_col))[0].alias("host"), F.col(html_col).alias("html"))
+    cut = stored(spark, add_columns(rows, [F.col("html")], fields, parse, drop=("html",)), "page-blocks")
 
-    open_blocks = F.exists("_blocks", lambda b: F.size(b["within"]) > 0)
-    different = cut.groupBy("_host", "_page").agg(F.first("_subtrees").alias("_subtrees"), F.first(open_blocks).alias("_open"))
-    held = different.select("_host", "_page", "_open", F.explode("_subtrees").alias("subtree")).withColumn("_key", F.struct("_host", "subtree"))
-    common = held.groupBy("_key").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= TEMPLATE_PAGES)
+    different = cut.groupBy("host", "page").agg(F.first("subtrees").alias("subtrees"), F.first("article").alias("article"))
+    held = different.select("host", "page", "article", F.inline("subtrees")).withColumn("key", F.struct("host", "hash"))
+    common = held.groupBy("key").agg(F.count_distinct("page").alias("pages"), F.count(F.lit(1)).alias("n")).where(F.col("pages") >= TEMPLATE_PAGES)
     # A subtree can be on most pages of a huge host.
-    recurring = join_per_key(held.where("_open").drop("_open"), common, "_key", "n")
-    templates = recurring.groupBy("_host", "_page").agg(F.collect_list("subtree").alias("_templates"))
+    recurring = join_per_key(held.where("NOT article"), common, "key", "n")
+    templates = recurring.groupBy("host", "page").agg(F.collect_list(F.struct("first", "last")).alias("templates"))
 
     lines = lambda blocks: F.array_join(F.transform(blocks, lambda b: b["text"]), "\n")
-    kept = [c for c in pages.columns if c not in (html_col, "text")]
-    done = cut.where(~open_blocks).select(*kept, lines(F.col("_blocks")).alias("text"))
-    judged = cut.where(open_blocks).join(templates, ["_host", "_page"], "left")
-    own = F.filter("_blocks", lambda b: ~F.coalesce(F.arrays_overlap(b["within"], F.col("_templates")), F.lit(False)))
-    return done.unionByName(judged.select(*kept, lines(own).alias("text")))
+    done = cut.where("article").select("row.*", lines(F.col("blocks")).alias("text"))
+    judged = cut.where("NOT article").join(templates, ["host", "page"], "left")
+    in_template = lambda b: F.exists("templates", lambda t: (t["first"] <= b["place"]) & (b["place"] < t["last"]))
+    own = F.filter("blocks", lambda b: ~F.coalesce(in_template(b), F.lit(False)))
+    return done.unionByName(judged.select("row.*", lines(own).alias("text")))
 
 
 def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:

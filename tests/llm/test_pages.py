@@ -1,4 +1,5 @@
 import re
+import time
 from html import unescape
 
 from ledgerlake.llm.pages import extract_main_text, page_blocks
@@ -43,7 +44,7 @@ def test_recurring_subtrees_go_outside_articles(spark):
     assert len(got) == len(rows)
     for i, text in got:
         if i < 8:
-            assert text == f"Story {i} é"
+            assert text == f"Story {i} é\nSame end"
         elif i < 40:
             assert text == "Our site\nsince 1999\nStory 1 é\nSame end"
         else:
@@ -58,6 +59,27 @@ def test_a_section_template_goes_on_a_large_host(spark):
     assert {r.page_id: r.text for r in found.collect()} == {i: f"Story {i}" for i in range(200)}
 
 
+def test_recurring_cells_and_sentences_stay(spark):
+    def page(i):
+        rows = "".join(f"<tr><td>Team {t}</td><td>{(i >> t) & 1}</td></tr>" for t in range(6))
+        menu = "<div class=top><ul><li>News</li><li>Sport</li></ul></div>"
+        return f"<body><div>{menu}<div><p>Match {i}</p><table>{rows}</table><p>Result: draw.</p></div></div></body>"
+
+    rows = [(i, f"http://a.org/{i}", page(i), i, i) for i in range(60)]
+    found = extract_main_text(spark, spark.createDataFrame(rows, "page_id long, url string, html string, host long, blocks long"))
+    assert found.columns == ["page_id", "url", "host", "blocks", "text"]
+    for r in found.collect():
+        cells = [x for t in range(6) for x in (f"Team {t}", str((r.page_id >> t) & 1))]
+        assert r.text.split("\n") == [f"Match {r.page_id}", *cells, "Result: draw."] and r.host == r.blocks == r.page_id
+
+
+def test_a_long_page_of_unclosed_tags_takes_seconds():
+    start = time.time()
+    blocks, subtrees, _ = page_blocks("<div><p>text </span></section>" * 35_000)
+    assert len(blocks) == 35_000 and len(subtrees) == 35_000
+    assert time.time() - start < 20
+
+
 def test_stored_pages_give_their_whole_article(spark, sf_small):
     pages = spark.read.parquet(f"{sf_small}/pages.parquet")
     got = {r.page_id: r.text for r in extract_main_text(spark, pages).collect()}
