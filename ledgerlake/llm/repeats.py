@@ -25,7 +25,6 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Callable, Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -48,12 +47,17 @@ _BASE = 0x9E3779B97F4A7C15
 _BYTE = np.random.default_rng(7).integers(0, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
-@lru_cache
+#: Filled within each task. A decorated function would travel by name, to workers that may lack the package.
+_POWERS: dict[tuple[int, int], np.ndarray] = {}
+
+
 def _powers(base: int, bits: int) -> np.ndarray:
     """``base ** k`` modulo 2**64 for all ``k`` below ``2 ** bits``."""
-    factors = np.full(1 << bits, base, np.uint64)
-    factors[0] = 1
-    return np.multiply.accumulate(factors)
+    if (base, bits) not in _POWERS:
+        factors = np.full(1 << bits, base, np.uint64)
+        factors[0] = 1
+        _POWERS[base, bits] = np.multiply.accumulate(factors)
+    return _POWERS[base, bits]
 
 
 def window_hashes(data: np.ndarray, length: int, starts: np.ndarray) -> np.ndarray:

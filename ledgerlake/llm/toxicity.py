@@ -167,17 +167,17 @@ PASSAGE = T.StructType().add("start", "integer").add("end", "integer").add("scor
 
 def with_evidence(spark: SparkSession, docs: DataFrame, model: Model, text_col: str = "text", keep_text: bool = False) -> DataFrame:
     """``docs`` with ``toxic_passages`` (word ranges with scores), ``evidence`` and ``score``."""
-    sent = spark.sparkContext.broadcast(model)
 
     def compute(texts):
         found = [], [], []
         for text in texts:
             words = words_of(text)
-            segments = sent.value.segments(words)
-            evidence = sent.value.evidence(len(words), segments)
+            # The model travels with this function, by value, so that workers need not have its class.
+            segments = model.segments(words)
+            evidence = model.evidence(len(words), segments)
             found[0].append([{"start": a, "end": b, "score": s} for a, b, s in segments])
             found[1].append(evidence)
-            found[2].append(sent.value.score(evidence))
+            found[2].append(model.score(evidence))
         return found
 
     fields = [T.StructField("toxic_passages", T.ArrayType(PASSAGE)), T.StructField("evidence", T.DoubleType()), T.StructField("score", T.DoubleType())]
