@@ -36,6 +36,16 @@ def merge_types(first: T.DataType, second: T.DataType) -> T.DataType:
     return first
 
 
+def agree(first: T.DataType, second: T.DataType) -> bool:
+    """Whether the two nested types give every field that both have the same type."""
+    if isinstance(first, T.StructType) and isinstance(second, T.StructType):
+        shared = [(f, field_of(second, f.name)) for f in first.fields]
+        return all(other is None or agree(f.dataType, other.dataType) for f, other in shared)
+    if isinstance(first, T.ArrayType) and isinstance(second, T.ArrayType):
+        return agree(first.elementType, second.elementType)
+    return first == second
+
+
 def conform(c: Column, actual: T.DataType, target: T.DataType) -> Column:
     """``c`` (of type ``actual``) rewritten into ``target``."""
     if actual == target:
@@ -55,9 +65,16 @@ def conform(c: Column, actual: T.DataType, target: T.DataType) -> Column:
         return F.transform(c, lambda e: conform(e, actual.elementType, target.elementType))
     if isinstance(actual, (T.StructType, T.ArrayType, T.MapType)):
         return F.to_json(c) if isinstance(target, T.StringType) else F.lit(None).cast(target)
+    if isinstance(actual, T.StringType) and isinstance(target, T.LongType):
+        c = digits_only(c)
     return c.try_cast(target)
 
 
+def digits_only(text: Column) -> Column:
+    """``text`` if it is made up of ASCII digits; else null."""
+    return F.when(text.rlike("^[0-9]+\\z"), text)
+
+
 def union_documents(frames: list[DataFrame], column: str = "raw_data", base: T.DataType | None = None) -> DataFrame:
     """Union frames by column name, uniting their ``column`` document schemas.
 

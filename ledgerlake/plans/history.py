@@ -14,8 +14,11 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..operators.flatten import flatten
+from ..operators.validate import split_valid
 from ..specs import COMPANY, COMPANY_DATA
-from .warehouse import COMMITTED_CTE, VALID_CTE, committed_rows, valid_rows
+from .jobs import new_lake
+from .kept import KeptMart, refresh
+from .warehouse import COMMITTED_CTE, VALID_CTE, committed_rows
 
 CURRENT_COLUMNS = (
     "duns",
@@ -42,12 +45,18 @@ CHANGE_TRACKED = (
 )
 
 
-def company_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """``company_data`` rows with their ``file_name``, non-null duns only."""
-    rows = flatten(valid_rows(spark, tables_dir, COMPANY), COMPANY_DATA, keep=("ref_date", "load_id", "load_timestamp", "file_name"))
+def snapshots_of(raw: DataFrame) -> DataFrame:
+    """``company_data`` rows of the valid documents in ``raw`` with their ``file_name``, non-null duns only."""
+    valid, _ = split_valid(raw, COMPANY.required)
+    rows = flatten(valid, COMPANY_DATA, keep=("ref_date", "load_id", "load_timestamp", "file_name"))
     return rows.where(F.col("duns").isNotNull())
 
 
+def company_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``company_data`` rows of all committed documents with their ``file_name``, non-null duns only."""
+    return snapshots_of(committed_rows(spark, tables_dir, COMPANY))
+
+
 def greatest_per_key(df: DataFrame, keys: list[str], order: list[str], payload: list[str]) -> DataFrame:
     """One row per ``keys``: the row greatest by ``order`` then ``payload`` (nulls first)."""
     ordered = F.struct(*[F.col(c).alias(f"_o{i}") for i, c in enumerate(order)], *[F.col(c) for c in payload])
@@ -63,32 +72,26 @@ def current_companies(snapshots: DataFrame) -> DataFrame:
     )
 
 
-def company_current(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One current row per company: its latest valid snapshot."""
-    return current_companies(company_snapshots(spark, tables_dir).select(*CURRENT_COLUMNS))
+CURRENT = KeptMart("company_current", "duns", (COMPANY,), lambda raw: [snapshots_of(raw).select(*CURRENT_COLUMNS)], current_companies)
+
+
+def company_current(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """Bring the table of current companies up to date: one row per company, its latest valid snapshot."""
+    lake = new_lake(spark, tables_dir, root)
+    refresh(lake, CURRENT)
+    return lake.published(CURRENT.name)
 
 
 def stale_companies(spark: SparkSession, tables_dir: str, days: int = 90) -> DataFrame:
     """Companies whose latest valid snapshot lies more than ``days`` before the newest reference date."""
     newest = committed_rows(spark, tables_dir, COMPANY).agg(F.max("ref_date")).first()[0]
     behind = F.date_diff(F.lit(newest).cast("date"), "ref_date")
-    current = company_current(spark, tables_dir).where(behind > days)
+    current = current_companies(company_snapshots(spark, tables_dir).select(*CURRENT_COLUMNS)).where(behind > days)
     return current.select("duns", "primary_name", F.col("ref_date").alias("last_ref_date"), behind.alias("days_behind"))
 
 
-def merge_current(existing: DataFrame, incoming: DataFrame) -> DataFrame:
-    """Upsert ``incoming`` snapshots into a current-company table.
-
-    A company's row is replaced only by a greater row under the current
-    ordering, new companies are inserted, others are left alone; merging the
-    same rows again changes nothing.
-    """
-    return current_companies(existing.select(*CURRENT_COLUMNS).unionByName(incoming.select(*CURRENT_COLUMNS)))
-
-
-def _daily_values(spark: SparkSession, tables_dir: str, tracked: tuple[str, ...]) -> DataFrame:
+def _daily_values(snaps: DataFrame, tracked: tuple[str, ...]) -> DataFrame:
     """The value of each company on each delivered date (latest load, then file, then values)."""
-    snaps = company_snapshots(spark, tables_dir)
     return greatest_per_key(snaps, ["duns", "ref_date"], ["load_timestamp", "file_name"], list(tracked))
 
 
@@ -96,9 +99,9 @@ def _differs(a: Column, b: Column) -> Column:
     return ~a.eqNullSafe(b)
 
 
-def company_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+def company_versions(snaps: DataFrame) -> DataFrame:
     """Validity intervals of each company's name, country and street over reference dates."""
-    daily = _daily_values(spark, tables_dir, HISTORY_TRACKED)
+    daily = _daily_values(snaps, HISTORY_TRACKED)
     w = Window.partitionBy("duns").orderBy("ref_date")
     changed = F.lit(False)
     for c in HISTORY_TRACKED:
@@ -112,28 +115,19 @@ def company_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     ).withColumn("is_current", F.col("valid_to").isNull())
 
 
-def merge_history(existing: DataFrame, incoming_versions: DataFrame) -> DataFrame:
-    """Fold new versions into a history table: close open versions, add the new ones.
+HISTORY = KeptMart("company_history", "duns", (COMPANY,), lambda raw: [snapshots_of(raw)], company_versions)
 
-    Both inputs have the ``company_history`` columns. Versions are re-derived
-    per company from the union of version starts, so a rerun is harmless.
-    """
-    cols = ["duns", "valid_from", *HISTORY_TRACKED]
-    starts = existing.select(*cols).unionByName(incoming_versions.select(*cols))
-    starts = greatest_per_key(starts, ["duns", "valid_from"], [], list(HISTORY_TRACKED))
-    w = Window.partitionBy("duns").orderBy("valid_from")
-    changed = F.lag("valid_from").over(w).isNull()
-    for c in HISTORY_TRACKED:
-        changed = changed | _differs(F.col(c), F.lag(c).over(w))
-    kept = starts.withColumn("_new", changed).where("_new")
-    return kept.select(
-        "duns", "valid_from", F.lead("valid_from").over(w).alias("valid_to"), *HISTORY_TRACKED
-    ).withColumn("is_current", F.col("valid_to").isNull())
+
+def company_history(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """Bring the history table up to date: each company's name, country and street with the dates they held."""
+    lake = new_lake(spark, tables_dir, root)
+    refresh(lake, HISTORY)
+    return lake.published(HISTORY.name)
 
 
 def company_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Attribute changes between each company's consecutive delivered dates."""
-    daily = _daily_values(spark, tables_dir, CHANGE_TRACKED)
+    daily = _daily_values(company_snapshots(spark, tables_dir), CHANGE_TRACKED)
     w = Window.partitionBy("duns").orderBy("ref_date")
     withprev = daily.select(
         "duns",

@@ -19,18 +19,19 @@ import logging
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators.flatten import flatten
 from ..operators.ledger import committed, is_entry, outdated_promotions, promote_successes
-from ..operators.validate import with_required_check
+from ..operators.validate import split_valid, with_required_check
 from ..session import new_run_dir
 from ..sinks.archive import move_files
 from ..sinks.lake import Lake, new_id, union_all, utc_now
 from ..sources import landing as lf
+from ..sources.bulk import array_documents
 from ..sources.tables import landing_files
-from ..specs import COMPANY, FAMILY, FEEDS, FEEDS_BY_NAME, FeedSpec
+from ..specs import COMPANY, COMPANY_DATA, FAMILY, FEEDS, FEEDS_BY_NAME, FeedSpec
 from .landing import PENDING_KEYS, choose_pending
 from .warehouse import COMPANY_VALID_SQL, FAMILY_VALID_SQL, promotion_counts, quarantine_rows, stocks_by_company_from
 
@@ -58,9 +59,11 @@ def land_step_key():
 LAND_ENTRY = ("step_key", "activity", "feed", "company_name", "ref_date", "load_id", "file_name")
 
 
-def land(lake: Lake, listing: DataFrame, run_ts: dt.datetime | None = None) -> DataFrame:
+def land(lake: Lake, listing: DataFrame, run_ts: dt.datetime | None = None, files_root: str | None = None) -> DataFrame:
     """Land every pending, well-named file of ``listing`` into the raw zone.
 
+    Files without ``content`` are too large to be read whole; they are read in parts below ``files_root``.
+
     Per sender, feed and date only the smallest pending file name loads; keys
     that already landed are skipped, so a rerun loads nothing twice. Per file
     the ledger gets ``STARTED``, then ``SUCCESS`` once its feed's rows are
@@ -73,7 +76,8 @@ def land(lake: Lake, listing: DataFrame, run_ts: dt.datetime | None = None) -> D
     well = named.where(F.col("skip_reason").isNull()).drop("skip_reason")
     chosen = lake.fix(choose_pending(well, lake.ledger()).withColumn("load_id", _load_id_of(load_ids)), "chosen")
     record_skips(lake, named, well, chosen, run_ts)
-    land_chosen(lake, chosen, listing, run_ts)
+    large = listing.where(F.col("content").isNull()).select("path") if files_root else None
+    land_chosen(lake, chosen, listing, run_ts, large=large, files_root=files_root)
     return landed_documents(lake, list(load_ids.values()))
 
 
@@ -105,11 +109,54 @@ def record_skips(lake: Lake, named: DataFrame, well: DataFrame, chosen: DataFram
     skipped.withColumns(run).write.mode("append").parquet(lake.skips_path)
 
 
-def land_chosen(lake: Lake, chosen: DataFrame, listing: DataFrame, run_ts: dt.datetime, attempt_id: str | None = None) -> None:
+def raw_rows(feed: FeedSpec, files: DataFrame, run_ts: dt.datetime, place: str = "position") -> DataFrame:
+    """Raw zone rows of the documents in ``files`` (``content`` and lineage), numbered in file order or by ``place``."""
+    return lf.explode_documents(files).select(
+        "company_name",
+        "file_name",
+        lf.parse_feed_documents(feed.name).alias("raw_data"),
+        _ts(run_ts).alias("load_timestamp"),
+        F.col(place).alias("position"),
+        "malformed",
+        F.when(F.col("malformed"), F.col("content")).otherwise(F.to_json("doc")).alias("document"),
+        "ref_date",
+        "load_id",
+    )
+
+
+def land_large_file(lake: Lake, file: Row, files_root: str, run_ts: dt.datetime) -> None:
+    """Write the documents of one chosen ``file`` that holds a JSON array too large for one task.
+
+    Raises ValueError if any of them is invalid; without a ``SUCCESS`` entry none of the file's rows count.
+    """
+    feed = FEEDS_BY_NAME[file.feed]
+    documents = array_documents(lake.spark, f"{files_root}/{file.path}")
+    lineage = [F.lit(file[c]).alias(c) for c in ("company_name", "file_name", "feed", "ref_date", "load_id")]
+    # Each document is landed like a file of its own, as the only element of an array unless there is none.
+    alone = F.when(F.trim(F.translate("document", "\t\r\n", "   ")) != "", F.concat(F.lit("["), "document", F.lit("]")))
+    parts = documents.select(*lineage, F.col("position").cast("int").alias("place"), alone.alias("content"))
+    rows = raw_rows(feed, parts, run_ts, place="place")
+    rows.write.mode("append").partitionBy("ref_date", "load_id").parquet(lake.raw_path(feed.name))
+    own = (F.col("load_id") == file.load_id) & (F.col("ref_date") == file.ref_date) & (F.col("file_name") == file.file_name)
+    invalid = lake.own_raw(feed.name).where(own & F.col("malformed")).agg(F.min("position").alias("first")).first()
+    if invalid.first is not None:
+        raise ValueError(f"document {invalid.first} is not valid JSON")
+
+
+def land_chosen(
+    lake: Lake,
+    chosen: DataFrame,
+    listing: DataFrame,
+    run_ts: dt.datetime,
+    attempt_id: str | None = None,
+    large: DataFrame | None = None,
+    files_root: str | None = None,
+) -> None:
     """Write the documents of ``chosen`` files (with their ``load_id``) and record STARTED/SUCCESS/FAILED.
 
     One raw write per feed. If it fails because of some of its files, only those get
-    ``FAILED`` entries and stay for the next run. If nothing can be written at all, every
+    ``FAILED`` entries and stay for the next run. Files in ``large`` (``path``) are read in parts below
+    ``files_root``, one after another. If nothing can be written at all, every
     file of the feed is ``FAILED``, the other feed still lands, and the error is raised.
     """
     entry = [
@@ -124,20 +171,11 @@ def land_chosen(lake: Lake, chosen: DataFrame, listing: DataFrame, run_ts: dt.da
     ]
     lake.append_ledger(chosen.select(*entry, F.lit("STARTED").alias("status"), _ts(run_ts).alias("load_timestamp")))
     # File bodies move once, into parts of a size that suits a task, however the listing is stored.
-    files = listing.select("path", "content").join(chosen, "path").hint("rebalance")
+    whole = chosen if large is None else chosen.join(large, "path", "left_anti")
+    files = listing.select("path", "content").join(whole, "path").hint("rebalance")
 
     def write(feed: FeedSpec, part: DataFrame) -> None:
-        rows = lf.explode_documents(part).select(
-            "company_name",
-            "file_name",
-            lf.parse_feed_documents(feed.name).alias("raw_data"),
-            _ts(run_ts).alias("load_timestamp"),
-            "position",
-            "malformed",
-            F.when(F.col("malformed"), F.col("content")).otherwise(F.to_json("doc")).alias("document"),
-            "ref_date",
-            "load_id",
-        )
+        rows = raw_rows(feed, part, run_ts)
         by_load(rows).write.mode("append").partitionBy("ref_date", "load_id").parquet(lake.raw_path(feed.name))
 
     def write_feed(feed: FeedSpec) -> tuple[list[tuple[str, str]], Exception | None]:
@@ -156,7 +194,14 @@ def land_chosen(lake: Lake, chosen: DataFrame, listing: DataFrame, run_ts: dt.da
     # The feeds write to different folders, so they run as concurrent jobs.
     with ThreadPoolExecutor(max_workers=len(FEEDS)) as pool:
         outcome = dict(zip([f.name for f in FEEDS], pool.map(write_feed, FEEDS)))
-    at_fault = lake.spark.createDataFrame([x for found, _ in outcome.values() for x in found], "path string, detail string")
+    at_fault = [x for found, _ in outcome.values() for x in found]
+    for file in chosen.join(large, "path", "left_semi").toLocalIterator() if large is not None else ():
+        try:
+            land_large_file(lake, file, files_root, run_ts)
+        except Exception as exc:
+            log.exception("landing %s failed", file.path)
+            at_fault.append((file.path, str(exc)))
+    at_fault = lake.spark.createDataFrame(at_fault, "path string, detail string")
     detail = F.col("detail")
     for name, (_, exc) in outcome.items():
         if exc is not None:
@@ -169,19 +214,19 @@ def land_chosen(lake: Lake, chosen: DataFrame, listing: DataFrame, run_ts: dt.da
             raise exc
 
 
-def land_folder(lake: Lake, files_root: str, processed_dir: str = "processed") -> DataFrame:
+def land_folder(lake: Lake, files_root: str, processed_dir: str = "processed", whole_bytes: int = lf.WHOLE_FILE_BYTES) -> DataFrame:
     """Land the files in ``files_root/landing`` and move what landed to ``files_root/processed_dir``.
 
     A file moves only after its ``SUCCESS`` entry; one that landed in an earlier run but
-    did not move then moves now. Skipped and failed files stay. Each move is recorded in the ledger
+    did not move then moves now. Files of more than ``whole_bytes`` are read by many tasks. Skipped and failed files stay. Each move is recorded in the ledger
     as an ``archive`` step, ``FAILED`` with the reason where the file could not be moved.
 
     Returns one row per file found: its ``path``, its ``final_path``, how many ``documents`` it
     gave, and the top-level ``fields`` of those.
     """
-    listing = lf.listing_from_folder(lake.spark, f"{files_root}/{lf.LANDING_PREFIX}")
+    listing = lf.listing_from_folder(lake.spark, f"{files_root}/{lf.LANDING_PREFIX}", whole_bytes)
     found = lake.fix(listing.select("path"), "folder")
-    land(lake, listing)
+    land(lake, listing, files_root=files_root)
 
     file = ["load_id", "file_name"]
     ledger = lake.own_ledger()
@@ -249,6 +294,51 @@ def landed_documents(lake: Lake, load_ids: list[str]) -> DataFrame:
     return union_all(parts)
 
 
+# ---------------------------------------------------------------------------
+# Compaction
+
+
+def compact(lake: Lake, feed: FeedSpec, shards: int = 2) -> DataFrame:
+    """Merge each load's small raw files into at most ``shards``, and leave out what never committed.
+
+    Works on what landed since the last compaction, so each row is written anew once; loads that
+    an earlier compaction left with more than ``shards`` files stay as they are. Must not run while a
+    landing does. A stop before the last ledger entry changes nothing; readers then still
+    follow the old files. Old files are no longer read, but stay: delete them as your retention rules say.
+
+    Returns, per load that the raw zone held before, its rows before and after and its data files.
+    """
+    load = ["ref_date", "load_id"]
+    done = lake.compactions(feed.name)
+    before = lake.fix(lake.raw(feed.name, load).groupBy(*load).agg(F.count(F.lit(1)).alias("rows_before")), "raw-loads")
+    fresh = lake.uncompacted(feed.name, done)
+    if fresh is not None:
+        name = new_id("C")
+        rows = committed(fresh, lake.ledger())
+        # A load's rows go to as many tasks as it may have files. Equal rows stay equal wherever they go.
+        shard = F.pmod(F.xxhash64("file_name", "raw_data"), F.lit(shards))
+        path = lake.compacted_path(feed.name, name)
+        rows.repartition(*load, shard).write.option("maxRecordsPerFile", 0).partitionBy(*load).parquet(path)
+        entry = {
+            "activity": "compact",
+            "status": "SUCCESS",
+            "feed": feed.name,
+            "attempt_id": name,
+            "detail": rows.schema["raw_data"].dataType.json(),
+        }
+        columns = [F.lit(v).alias(k) for k, v in entry.items()]
+        lake.append_ledger(lake.spark.range(1).select(*columns, _ts(utc_now()).alias("load_timestamp")))
+    after = lake.raw(feed.name, load).groupBy(*load).agg(F.count(F.lit(1)).alias("rows_after"))
+    found = before.join(after, load, "left").join(lake.raw_files(feed.name), load, "left")
+    return found.select(F.lit(feed.name).alias("feed"), *load, "rows_before", *[F.coalesce(c, F.lit(0)).alias(a) for c, a in (("rows_after", "rows_after"), ("files", "files_after"))])
+
+
+def compact_raw_zone(spark: SparkSession, tables_dir: str, shards: int = 2, root: str | None = None) -> DataFrame:
+    """Compact the raw zone of both feeds; per load its rows before and after, and its data files."""
+    lake = new_lake(spark, tables_dir, root)
+    return union_all([compact(lake, feed, shards) for feed in FEEDS])
+
+
 # ---------------------------------------------------------------------------
 # Promotion
 
@@ -389,6 +479,18 @@ def land_raw_documents(spark: SparkSession, tables_dir: str, root: str | None =
     return land(lake, landing_files(spark, tables_dir)).select(*LANDED_COLUMNS)
 
 
+def promote_changed_types(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """Land the pending files and promote their company documents together, whatever types their fields came with.
+
+    The company rows of the valid ones, with the file each came from.
+    """
+    lake = new_lake(spark, tables_dir, root)
+    land(lake, landing_files(spark, tables_dir))
+    landed = committed(lake.own_raw(COMPANY.name), lake.own_ledger())
+    promote(lake, COMPANY, loads=landed)
+    return flatten(split_valid(landed, COMPANY.required)[0], COMPANY_DATA, keep=("file_name",))
+
+
 def landing_skip_report(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
     """Land the pending files, then report the listed files that the run skipped, and why."""
     lake = new_lake(spark, tables_dir, root)
@@ -494,3 +596,10 @@ r AS (SELECT t.*, """ + COMPANY_VALID_SQL + """ AS ok FROM company_raw t
       WHERE EXISTS (SELECT 1 FROM landed l WHERE l.load_id = t.load_id AND l.file_name = t.file_name))
 SELECT ref_date, load_id, count(*) AS documents, count(*) FILTER (WHERE ok) AS valid,
  count(*) FILTER (WHERE NOT ok) AS quarantined FROM r GROUP BY ALL"""
+
+COMPACTION_SQL = """WITH landed AS (SELECT DISTINCT load_id, file_name FROM run_ledger
+  WHERE activity = 'land' AND status = 'SUCCESS'),
+r AS (SELECT 'data_blocks' AS feed, ref_date, load_id, file_name FROM company_raw
+      UNION ALL SELECT 'family_tree', ref_date, load_id, file_name FROM family_raw)
+SELECT feed, ref_date, load_id, count(*) AS rows_before, count(*) FILTER (WHERE EXISTS (SELECT 1 FROM landed l
+  WHERE l.load_id = r.load_id AND l.file_name = r.file_name)) AS rows_after FROM r GROUP BY ALL"""

@@ -10,10 +10,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.values import repaired_duns
+from ..operators.flatten import flatten
+from ..operators.ledger import promote_successes
 from ..operators.nearest import nearest_dates
-from ..specs import COMPANY
+from ..operators.validate import split_valid
+from ..specs import COMPANY, COMPANY_DATA, FAMILY, FAMILY_TREE_MEMBERS
 from .jobs import new_lake
-from .warehouse import VALID_CTE, company_data, family_tree_members, valid_rows
+from .kept import KeptMart, counting_files, differences, refresh
+from .warehouse import VALID_CTE, family_tree_members, valid_rows
 
 MASTER_ATTRIBUTES = (
     "primary_name",
@@ -29,15 +33,14 @@ MASTER_ATTRIBUTES = (
 def company_master_rows(companies: DataFrame, members: DataFrame) -> DataFrame:
     """One row per company: spellings of its identifier merged, each attribute at its last known value.
 
-    ``companies`` and ``members`` are rows of the company and the group member table.
+    ``companies`` and ``members`` are rows of the company and the group member table with their ``company_id``.
     Both go through one aggregation, so nothing is joined and a company delivered
     very often is reduced before the shuffle.
     """
-    company_id = F.coalesce(repaired_duns(F.col("duns")), "duns").alias("company_id")
     when = ("ref_date", "load_timestamp")
-    rows = companies.select(company_id, "duns", *when, *MASTER_ATTRIBUTES, F.lit(None).cast("string").alias("global_duns"))
+    rows = companies.select("company_id", "duns", *when, *MASTER_ATTRIBUTES, F.lit(None).cast("string").alias("global_duns"))
     nothing = [F.lit(None).cast("string").alias(c) for c in MASTER_ATTRIBUTES]
-    groups = members.select(company_id, F.lit(None).cast("string").alias("duns"), *when, *nothing, "global_duns")
+    groups = members.select("company_id", F.lit(None).cast("string").alias("duns"), *when, *nothing, "global_duns")
 
     def last_known(name: str) -> Column:
         filled = F.col(name).rlike(r"(?U)\S")
@@ -53,10 +56,36 @@ def company_master_rows(companies: DataFrame, members: DataFrame) -> DataFrame:
     return merged.where("first_ref_date IS NOT NULL")
 
 
+def _master_facts(company_raw: DataFrame, family_raw: DataFrame) -> list[DataFrame]:
+    """Rows of the company and the group member table with the ``company_id`` that all spellings of a duns share."""
+    tables = ((company_raw, COMPANY, COMPANY_DATA), (family_raw, FAMILY, FAMILY_TREE_MEMBERS))
+    rows = [flatten(split_valid(raw, feed.required)[0], table) for raw, feed, table in tables]
+    return [t.withColumn("company_id", F.coalesce(repaired_duns(F.col("duns")), "duns")) for t in rows]
+
+
+MASTER = KeptMart("company_master", "company_id", (COMPANY, FAMILY), _master_facts, company_master_rows)
+
+
 def company_master(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
-    """Build and publish the company master table; its rows."""
-    rows = company_master_rows(company_data(spark, tables_dir), family_tree_members(spark, tables_dir))
-    return new_lake(spark, tables_dir, root).publish("company_master", rows)
+    """Bring the company master table up to date; its rows."""
+    lake = new_lake(spark, tables_dir, root)
+    refresh(lake, MASTER)
+    return lake.published(MASTER.name)
+
+
+def refresh_company_master(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """Build the company master from the promoted loads, bring it up to date with the others, and report what changed.
+
+    A lake that has a master already starts from that one.
+    """
+    lake = new_lake(spark, tables_dir, root)
+    if lake.last_published(MASTER.name) is None:
+        promoted = promote_successes(lake.ledger())
+        refresh(lake, MASTER, counting_files(lake, MASTER).join(promoted, ["feed", "ref_date", "load_id"], "left_semi"))
+    before = lake.published(MASTER.name)
+    keys = refresh(lake, MASTER)
+    found = differences(keys, before, lake.published(MASTER.name), MASTER.key)
+    return found.select("company_id", "change", "changed_columns", "primary_name", "global_duns", "last_ref_date")
 
 
 def group_listings_rows(members: DataFrame, companies: DataFrame) -> DataFrame:
@@ -136,13 +165,27 @@ def _last_known_sql(value: str) -> str:
     )
 
 
-COMPANY_MASTER_SQL = f"""WITH {VALID_CTE}, {_MEMBERS_CTE},
+_MASTER_SQL = f"""WITH {VALID_CTE}, {_MEMBERS_CTE},
 c AS (SELECT *, {_COMPANY_ID} AS company_id FROM (SELECT raw_data.duns AS duns, * FROM cv)),
 g AS (SELECT company_id, {_last_known_sql("global_duns")} AS global_duns
  FROM (SELECT *, {_COMPANY_ID} AS company_id FROM fm) GROUP BY company_id)
 SELECT company_id, {", ".join(_last_known_sql(f"raw_data.{p}") for p in _PATHS)}, any_value(g.global_duns),
  list_sort(list(DISTINCT duns)), min(ref_date), max(ref_date)
 FROM c LEFT JOIN g USING (company_id) GROUP BY company_id"""
+COMPANY_MASTER_SQL = _MASTER_SQL
+
+_PROMOTED_SQL = """{rows} r WHERE EXISTS (SELECT 1 FROM run_ledger p WHERE p.activity = 'promote' AND p.status = 'SUCCESS'
+ AND p.feed = '{feed}' AND p.ref_date = r.ref_date AND p.load_id = r.load_id)"""
+_OLD_MASTER_SQL = _MASTER_SQL.replace("FROM cv)", f"FROM {_PROMOTED_SQL.format(rows='cv', feed='data_blocks')})").replace(
+    "FROM fv)", f"FROM {_PROMOTED_SQL.format(rows='fv', feed='family_tree')})"
+)
+_MASTER_COLUMNS = ("company_id", *MASTER_ATTRIBUTES, "global_duns", "duns_list", "first_ref_date", "last_ref_date")
+_CHANGED_SQL = ", ".join(f"CASE WHEN o.{c} IS DISTINCT FROM n.{c} THEN '{c}' END" for c in sorted(_MASTER_COLUMNS[1:]))
+REFRESH_COMPANY_MASTER_SQL = f"""WITH n({", ".join(_MASTER_COLUMNS)}) AS ({_MASTER_SQL}),
+o({", ".join(_MASTER_COLUMNS)}) AS ({_OLD_MASTER_SQL}),
+d AS (SELECT n.*, o.company_id IS NULL AS added, list_filter([{_CHANGED_SQL}], lambda x: x IS NOT NULL) AS changed FROM n LEFT JOIN o USING (company_id))
+SELECT company_id, CASE WHEN added THEN 'added' ELSE 'updated' END, changed, primary_name, global_duns, last_ref_date
+FROM d WHERE added OR len(changed) > 0"""
 
 GROUP_LISTINGS_SQL = f"""WITH {VALID_CTE}, {_MEMBERS_CTE},
 s AS (SELECT global_duns, ref_date, max(load_timestamp) AS at FROM fm GROUP BY ALL),

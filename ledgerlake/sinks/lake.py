@@ -3,6 +3,8 @@
 Everything is append-only Parquet under one root folder::
 
     raw/<feed>/ref_date=<d>/load_id=<L...>/        landed documents with lineage
+    raw_compacted/<feed>/<C...>/                   the same, compacted, per compaction
+    raw_after/<feed>/<C...>/                       what landed after that compaction
     ledger/                                        run ledger entries
     warehouse/<table>/ref_date=/load_id=/attempt=/ flattened tables
     quarantine/feed=/ref_date=/load_id=/attempt=/  rejected documents as JSON
@@ -17,7 +19,9 @@ under a fresh ``attempt`` partition and records that attempt id in its
 ``promote`` ``SUCCESS`` entry; readers take, per ``(feed, ref_date, load_id)``,
 the latest committed attempt. A retry or replay therefore replaces a load's
 rows (even with an empty result) and a crash mid-write is invisible, without
-ever deleting or rewriting a file. Writes are plain Spark jobs, so a lost
+ever deleting or rewriting a file. A compaction writes what landed since the last one anew and
+takes effect with its ``compact`` ``SUCCESS`` entry: from then on readers follow the new folder, and landings
+go to a fresh one. Writes are plain Spark jobs, so a lost
 executor only reruns its tasks.
 
 A lake may be seeded with existing tables (``company_raw``, ``family_raw`` and
@@ -27,17 +31,18 @@ A lake may be seeded with existing tables (``company_raw``, ``family_raw`` and
 from __future__ import annotations
 
 import datetime as dt
+import json
 import os
 import uuid
 from functools import reduce
 
-from pyspark.errors import PySparkException as SparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..operators.ledger import is_entry
-from ..operators.schema import conform, merge_types, union_documents
+from ..operators.schema import merge_types, union_documents
+from ..sources.tables import raw_table, read_table, table_path
 from ..specs import FEEDS_BY_NAME, RAW_TABLE
 
 LEDGER_SCHEMA = T.StructType(
@@ -139,8 +144,21 @@ class Lake:
         self.seed_tables = seed_tables
 
     # -- paths -------------------------------------------------------------
-    def raw_path(self, feed: str) -> str:
-        return os.path.join(self.root, "raw", feed)
+    def compactions(self, feed: str) -> list[tuple[str, T.StructType]]:
+        """Folder name and document schema of each finished compaction, oldest first."""
+        if not _exists(self.spark, os.path.join(self.root, "raw_compacted", feed)):
+            return []
+        done = self.own_ledger().where(is_entry("compact", "SUCCESS") & (F.col("feed") == feed))
+        rows = done.select("attempt_id", "detail").distinct().orderBy("attempt_id").collect()
+        return [(r.attempt_id, T.StructType.fromJson(json.loads(r.detail))) for r in rows]
+
+    def compacted_path(self, feed: str, name: str) -> str:
+        return os.path.join(self.root, "raw_compacted", feed, name)
+
+    def raw_path(self, feed: str, done: list[tuple[str, T.StructType]] | None = None) -> str:
+        """Where the documents of ``feed`` land, after the compactions in ``done`` (default: all)."""
+        done = self.compactions(feed) if done is None else done
+        return os.path.join(self.root, "raw_after", feed, done[-1][0]) if done else os.path.join(self.root, "raw", feed)
 
     @property
     def ledger_path(self) -> str:
@@ -172,70 +190,64 @@ class Lake:
         return _empty(self.spark, schema)
 
     def _seed(self, name: str) -> DataFrame | None:
-        if self.seed_tables is None:
+        """A seed table, or None if there is none."""
+        if self.seed_tables is None or not _exists(self.spark, table_path(self.seed_tables, name)):
             return None
-        path = os.path.join(self.seed_tables, f"{name}.parquet")
-        if not _exists(self.spark, path):
-            return None
-        if name not in RAW_TABLE.values():
-            return self.spark.read.parquet(path)
-        try:  # Documents gain fields over time, so every file's schema counts.
-            return self.spark.read.option("mergeSchema", "true").parquet(path)
-        except SparkException:  # A field changed its type: one file's schema must serve for all.
-            return self.spark.read.parquet(path)
-
-    def _combine(self, own_path: str, own_schema: T.StructType, seed_name: str, columns=None) -> DataFrame:
-        """Seed rows plus own rows. When one side is missing the other is returned alone (missing
-        columns as typed nulls), so plans stay a plain scan that Catalyst can size and prune."""
-        seed = self._seed(seed_name)
-        own = self.spark.read.schema(own_schema).parquet(own_path) if _exists(self.spark, own_path) else None
-        names = list(columns) if columns is not None else own_schema.fieldNames()
-        if own is not None:
-            own = own.select(*names)
-        if seed is not None:
-            seed = seed.select(
-                *[F.col(c) if c in seed.columns else F.lit(None).cast(own_schema[c].dataType).alias(c) for c in names]
-            )
-        if seed is None and own is None:
-            return _empty(self.spark, T.StructType([own_schema[c] for c in names]))
-        if "raw_data" in names:
-            # Documents of the seed table may carry other fields or types than this lake writes.
-            spec = own_schema["raw_data"].dataType
-            if seed is not None and own is not None:
-                return union_documents([own, seed], base=spec)
-            if seed is not None:
-                target = merge_types(spec, seed.schema["raw_data"].dataType)
-                return seed.withColumn("raw_data", conform(F.col("raw_data"), seed.schema["raw_data"].dataType, target))
-        if seed is None:
-            return own
-        if own is None:
-            return seed
-        return seed.unionByName(own, allowMissingColumns=True)
+        for feed, table in RAW_TABLE.items():
+            if table == name:
+                return raw_table(self.spark, self.seed_tables, feed)
+        return read_table(self.spark, self.seed_tables, name)
 
     def ledger(self) -> DataFrame:
         """Seed ledger entries plus every entry appended to this lake."""
-        return self._combine(self.ledger_path, LEDGER_SCHEMA, "run_ledger")
+        own = self._read(self.ledger_path, LEDGER_SCHEMA) if _exists(self.spark, self.ledger_path) else None
+        return _united(self.spark, self._seed("run_ledger"), own, LEDGER_SCHEMA)
 
     def own_ledger(self) -> DataFrame:
         return self._read(self.ledger_path, LEDGER_SCHEMA)
 
+    def uncompacted(self, feed: str, done: list[tuple[str, T.StructType]]) -> DataFrame | None:
+        """Raw rows that came after the compactions in ``done``, seed rows included; None if there are none."""
+        seed = None if done else self._seed(RAW_TABLE[feed])
+        path = self.raw_path(feed, done)
+        own = self.spark.read.schema(raw_schema(feed)).parquet(path) if _exists(self.spark, path) else None
+        return None if seed is None and own is None else _united(self.spark, seed, own, raw_schema(feed))
+
+    def _own_raw(self, feed: str) -> DataFrame | None:
+        """Raw rows in this lake's folders, with ``stored_in``, the file of each; None when nothing landed yet."""
+        done = self.compactions(feed)
+        schema = raw_schema(feed)
+        document = reduce(merge_types, [d for _, d in done], schema["raw_data"].dataType)
+        schema = T.StructType([T.StructField(f.name, document) if f.name == "raw_data" else f for f in schema.fields])
+        paths = [self.compacted_path(feed, name) for name, _ in done] + [self.raw_path(feed, done)]
+        paths = [p for p in paths if _exists(self.spark, p)]
+        if not paths:
+            return None
+        columns = [*schema.fieldNames(), F.col("_metadata.file_path").alias("stored_in")]
+        return union_all([self.spark.read.schema(schema).parquet(p).select(*columns) for p in paths])
+
     def raw(self, feed: str, columns: list[str] | tuple[str, ...] | None = None) -> DataFrame:
         """Seed raw rows plus every raw row landed into this lake (crashed attempts included).
 
         ``columns`` selects before the union, so a scan of lineage columns never
-        touches the document column of either side.
+        touches the document column of either side. A compaction takes the seed rows over.
         """
-        cols = columns
-        if cols is None:
-            seed = self._seed(RAW_TABLE[feed])
-            extra = [] if seed is None else [c for c in seed.columns if c not in raw_schema(feed).fieldNames()]
-            cols = raw_schema(feed).fieldNames() + extra
         schema = raw_schema(feed)
-        return self._combine(self.raw_path(feed), schema, RAW_TABLE[feed], [c for c in cols if c in schema.fieldNames()])
+        if columns is not None:
+            schema = T.StructType([f for f in schema.fields if f.name in columns])
+        seed = None if self.compactions(feed) else self._seed(RAW_TABLE[feed])
+        return _united(self.spark, seed, self._own_raw(feed), schema)
 
     def own_raw(self, feed: str) -> DataFrame:
-        """Raw rows landed into this lake, without those of the seed tables."""
-        return self._read(self.raw_path(feed), raw_schema(feed))
+        """Raw rows stored in this lake, without those of seed tables that were never compacted."""
+        return _united(self.spark, None, self._own_raw(feed), raw_schema(feed))
+
+    def raw_files(self, feed: str) -> DataFrame:
+        """``ref_date, load_id, files``: how many data files each load has in this lake."""
+        own = self._own_raw(feed)
+        if own is None:
+            return _empty(self.spark, T.StructType().add("ref_date", "date").add("load_id", "string").add("files", "long"))
+        return own.groupBy("ref_date", "load_id").agg(F.count_distinct("stored_in").alias("files"))
 
     def committed_attempts(self, feed: str) -> DataFrame:
         """Latest committed promotion attempt per ``(ref_date, load_id)`` of ``feed``."""
@@ -295,13 +307,18 @@ class Lake:
         self.append_ledger(entry)
         return self.published(name)
 
-    def published(self, name: str) -> DataFrame:
-        """The last published version of the mart table ``name``."""
+    def last_published(self, name: str) -> DataFrame | None:
+        """The last published version of the mart table ``name``; None if it was never built."""
         built = self.own_ledger().where(is_entry("build", "SUCCESS") & (F.col("file_name") == name))
         version = built.agg(F.max("attempt_id")).first()[0]
-        if version is None:
+        return None if version is None else self.spark.read.parquet(os.path.join(self.mart_path(name), f"version={version}"))
+
+    def published(self, name: str) -> DataFrame:
+        """The last published version of the mart table ``name``."""
+        found = self.last_published(name)
+        if found is None:
             raise LookupError(f"mart table {name!r} was never built")
-        return self.spark.read.parquet(os.path.join(self.mart_path(name), f"version={version}"))
+        return found
 
     def fix(self, df: DataFrame, name: str) -> DataFrame:
         """Write ``df`` once to this run's scratch folder and read it back: a fixed set with no lineage."""
@@ -315,6 +332,23 @@ def _empty(spark: SparkSession, schema: T.StructType) -> DataFrame:
     return spark.range(0).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in schema.fields]).where(F.lit(False))
 
 
+def _united(spark: SparkSession, seed: DataFrame | None, own: DataFrame | None, schema: T.StructType) -> DataFrame:
+    """Seed rows plus own rows with the columns of ``schema``. When one side is missing the other is returned alone
+    (missing columns as typed nulls), so plans stay a plain scan that Catalyst can size and prune."""
+    names = schema.fieldNames()
+    if seed is not None:
+        seed = seed.select(*[F.col(c) if c in seed.columns else F.lit(None).cast(schema[c].dataType).alias(c) for c in names])
+    if own is not None:
+        own = own.select(*names)
+    found = [df for df in (own, seed) if df is not None]
+    if not found:
+        return _empty(spark, schema)
+    if "raw_data" in names:
+        # Documents of the seed table may carry other fields or types than this lake writes.
+        return union_documents(found, base=schema["raw_data"].dataType)
+    return found[0] if len(found) == 1 else seed.unionByName(own)
+
+
 def _exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)

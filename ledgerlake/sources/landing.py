@@ -13,8 +13,10 @@ from urllib.parse import unquote, urlsplit
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from ..functions.jsondocs import with_documents
+from ..functions.jsondocs import is_json_number, json_type, with_documents
+from ..operators.schema import digits_only
 from ..specs import FEEDS, FEEDS_BY_NAME
 
 LANDING_PREFIX = "landing/"
@@ -109,14 +111,23 @@ def document_fields(doc: Column) -> Column:
     return F.coalesce(F.array_sort(keys), F.array().cast("array<string>"))
 
 
-def listing_from_folder(spark: SparkSession, folder: str) -> DataFrame:
+#: Larger files are not read whole.
+WHOLE_FILE_BYTES = 256 << 20
+
+
+def listing_from_folder(spark: SparkSession, folder: str, whole_bytes: int = WHOLE_FILE_BYTES) -> DataFrame:
     """A landing listing of a real folder and its sub-folders, empty files included.
 
+    Files of more than ``whole_bytes`` have a null ``content``; they are read in parts when they land.
+
     Paths are relative to the parent of ``folder``, so they read ``landing/<name>`` like the
     stored listing. Spark's readers skip empty files but list them; those have no
     ``modified_at``.
     """
-    raw = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(folder)
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(folder)
+    small = F.col("length") <= whole_bytes
+    # The reader skips the content of files that a filter on their length leaves out.
+    raw = files.where(small).unionByName(files.where(~small).drop("content"), allowMissingColumns=True)
     base = urlsplit(folder.rstrip("/").rsplit("/", 1)[0]).path if "://" in folder else folder.rstrip("/").rsplit("/", 1)[0].removeprefix("file:")
     plain = F.regexp_replace("path", r"^[a-z0-9]+:(//[^/]*)?", "")
     rows = raw.select(
@@ -125,7 +136,7 @@ def listing_from_folder(spark: SparkSession, folder: str) -> DataFrame:
         F.col("length").alias("size_bytes"),
         F.decode(F.col("content"), "UTF-8").alias("content"),
     )
-    listed = [(unquote(urlsplit(uri).path)[len(base) + 1 :],) for uri in raw.inputFiles()]
+    listed = [(unquote(urlsplit(uri).path)[len(base) + 1 :],) for uri in files.inputFiles()]
     empty = spark.createDataFrame(listed, "path string").join(rows.select("path"), "path", "left_anti")
     none = {"modified_at": F.lit(None).cast("timestamp"), "size_bytes": F.lit(0).cast("long"), "content": F.lit("")}
     name = F.element_at(F.split("path", "/"), -1)
@@ -135,14 +146,13 @@ def listing_from_folder(spark: SparkSession, folder: str) -> DataFrame:
 def parse_feed_documents(feed_name: str) -> Column:
     """The document struct of ``feed_name`` parsed from the ``doc`` column with the feed's schema.
 
-    The VARIANT document is cast to the schema with every leaf as text, then
-    converted with ``try_cast``, so a
-    number sent as a string (``"12"``) still lands as 12 and junk becomes null
-    without losing the rest of the document. Malformed documents keep their
-    text in ``_corrupt_record`` when the schema has that field.
+    Text fields take numbers as their digits. Number fields take whole numbers, and text made
+    up of digits; anything else becomes null without losing the rest of the document, and so does a
+    nested part of another shape. Malformed documents keep their text in ``_corrupt_record`` when
+    the schema has that field.
     """
     spec = FEEDS_BY_NAME[feed_name]
-    parsed = F.try_variant_get(F.col("doc"), "$", _as_text(spec.schema).simpleString()).try_cast(spec.schema)
+    parsed = _typed(F.try_variant_get(F.col("doc"), "$", _loose(spec.schema).simpleString()), spec.schema)
     names = spec.schema.fieldNames()
     ok = F.struct(
         *[(F.lit(None).cast("string") if n == "_corrupt_record" else parsed.getField(n)).alias(n) for n in names]
@@ -153,11 +163,25 @@ def parse_feed_documents(feed_name: str) -> Column:
     return F.when(F.col("malformed"), bad).otherwise(ok)
 
 
-def _as_text(t):
-    from pyspark.sql import types as T
-
+def _loose(t: T.DataType) -> T.DataType:
+    """``t`` with leaves that take any value: numbers as VARIANT, all others as text."""
     if isinstance(t, T.StructType):
-        return T.StructType([T.StructField(f.name, _as_text(f.dataType), True) for f in t.fields])
+        return T.StructType([T.StructField(f.name, _loose(f.dataType), True) for f in t.fields])
     if isinstance(t, T.ArrayType):
-        return T.ArrayType(_as_text(t.elementType), True)
-    return T.StringType()
+        return T.ArrayType(_loose(t.elementType), True)
+    return T.VariantType() if isinstance(t, T.LongType) else T.StringType()
+
+
+def _typed(value: Column, target: T.DataType) -> Column:
+    """``value``, of the loose form of ``target``, with its leaves converted."""
+    if isinstance(target, T.StructType):
+        fields = [_typed(value.getField(f.name), f.dataType).alias(f.name) for f in target.fields]
+        return F.when(value.isNotNull(), F.struct(*fields))
+    if isinstance(target, T.ArrayType):
+        return F.transform(value, lambda e: _typed(e, target.elementType))
+    if isinstance(target, T.LongType):
+        number = F.try_variant_get(value, "$", "decimal(38,9)")
+        whole = F.when(number == F.floor(number), number)
+        text = digits_only(F.try_variant_get(value, "$", "string"))
+        return F.when(json_type(value) == "STRING", text.try_cast("bigint")).when(is_json_number(value), whole.try_cast("bigint"))
+    return value.try_cast(target)
