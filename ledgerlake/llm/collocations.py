@@ -1,8 +1,8 @@
 """Phrases whose words occur together far more often than by chance.
 
-Phrases of one word are counted first, then of two, three and so on. A phrase can only be
-frequent if its shorter parts are, so each count passes over the texts once more and looks only
-at words whose shorter phrases were frequent.
+Phrases of one word are counted first, then of two, of three, and of all longer ones at once. A
+phrase can only be frequent if its shorter parts are, so each count passes over the texts once more
+and looks only at words whose shorter phrases were frequent.
 
 Within a task, the frequent words of some millions of words of text are numbered by rank. Pairs
 of ranks fall into square tiles: full tiles are counted in a dense table addressed by the pair
@@ -86,31 +86,36 @@ def _rank(number: np.ndarray, phrases: list[bytes], frequent: np.ndarray) -> tup
     return rank[number], [phrases[i] for i in order]
 
 
-def count_phrases(words: list[bytes], at: np.ndarray, length: int, is_frequent) -> tuple[list[bytes], np.ndarray]:
-    """The phrases of ``length`` words in the sequence ``at`` of word numbers, and how often each occurs.
+def count_phrases(words: list[bytes], at: np.ndarray, shortest: int, longest: int, is_frequent) -> Iterator[tuple[list[bytes], np.ndarray]]:
+    """The phrases of ``shortest`` to ``longest`` words in the sequence ``at`` of word numbers, and how often each occurs.
 
-    Word 0 is the full stop, which no phrase goes across. ``is_frequent`` judges a list of phrases.
+    Word 0 is the full stop, which no phrase goes across. ``is_frequent`` judges a list of phrases shorter
+    than ``shortest``; only phrases whose shorter parts pass are counted.
     """
-    if length == 1:
-        return words[1:], np.bincount(at, minlength=len(words))[1:]
+    if shortest == 1:
+        yield words[1:], np.bincount(at, minlength=len(words))[1:]
+        return
     one, words = _rank(np.where(at > 0, at, -1), words, is_frequent(words))
     phrases, at = words, one
-    for size in range(2, length + 1):
+    for size in range(2, longest + 1):
         # A phrase of ``size`` words needs both of its parts that are one word shorter.
         last = one[size - 1 :]
-        places = np.flatnonzero((at[: len(last)] >= 0) & (at[1 : len(last) + 1] >= 0)[: len(last)]) if len(last) else last
+        places = np.flatnonzero((at[:-1] >= 0) & (at[1:] >= 0))
         number, left, right, counts = count_pairs(at[places], last[places])
         found = [phrases[a] + b" " + words[b] for a, b in zip(left.tolist(), right.tolist())]
-        if size == length:
-            return found, counts
-        longer = np.full(len(last), -1)
-        longer[places] = number
-        at, phrases = _rank(longer, found, is_frequent(found))
-    raise AssertionError("unreachable")
+        if size >= shortest:
+            yield found, counts
+        if size < longest:
+            longer = np.full(len(last), -1)
+            longer[places] = number
+            at, phrases = _rank(longer, found, is_frequent(found) if size < shortest else np.ones(len(found), int))
 
 
-def phrase_counts(docs: DataFrame, length: int, bitmap: bytes) -> DataFrame:
-    """``lang, phrase, a``: how often each phrase of ``length`` words occurs in ``docs`` (``lang, text`` as binary)."""
+def phrase_counts(docs: DataFrame, shortest: int, longest: int, bitmap: bytes) -> DataFrame:
+    """``lang, phrase, a``: how often phrases of ``shortest`` to ``longest`` words occur in ``docs`` (``lang, text`` as binary).
+
+    Phrases with a part shorter than ``shortest`` that is not in ``bitmap`` are left out.
+    """
     shared = docs.sparkSession.sparkContext.broadcast(bitmap)
     schema = "lang string, phrase string, n long"
 
@@ -128,11 +133,11 @@ def phrase_counts(docs: DataFrame, length: int, bitmap: bytes) -> DataFrame:
                     bit = np.array([xxhash.xxh64_intdigest(p, seed) & (BITS - 1) for p in phrases], np.int64)
                     return bits[bit >> 3] >> (bit & 7) & 1
 
-                phrases, counts = count_phrases(list(numbers), np.concatenate(parts), length, is_frequent)
-                for i in range(0, len(phrases), 50_000):
-                    names = pa.array(phrases[i : i + 50_000], pa.binary()).cast(pa.string())
-                    rows = [pa.array([lang] * len(names)), names, pa.array(counts[i : i + 50_000], pa.int64())]
-                    yield pa.RecordBatch.from_arrays(rows, names=["lang", "phrase", "n"])
+                for phrases, counts in count_phrases(list(numbers), np.concatenate(parts), shortest, longest, is_frequent):
+                    for i in range(0, len(phrases), 50_000):
+                        names = pa.array(phrases[i : i + 50_000], pa.binary()).cast(pa.string())
+                        rows = [pa.array([lang] * len(names)), names, pa.array(counts[i : i + 50_000], pa.int64())]
+                        yield pa.RecordBatch.from_arrays(rows, names=["lang", "phrase", "n"])
 
         for b in pieces(batches):
             for lang, text in zip(b.column(0).to_pylist(), b.column(1)):
@@ -190,12 +195,14 @@ def find_collocations(
     language is ``und``; null texts have no words. Repeated rows count as often as they occur.
     """
     docs = docs.select(F.coalesce(lang, F.lit("und")).alias("lang"), text.cast("binary").alias("text"))
-    words = stored(spark, phrase_counts(docs, 1, b""), "word-counts")
+    words = stored(spark, phrase_counts(docs, 1, 1, b""), "word-counts")
     bitmap = bytes(BITS // 8)
     levels = [words.where(F.col("a") >= least)]
-    for length in range(2, longest + 1):
+    # Few phrases of three words are frequent, so that longer ones need no count of their own.
+    for shortest in range(2, min(longest, 4) + 1):
         bitmap = _bitmap(levels[-1], bitmap)
-        levels.append(stored(spark, phrase_counts(docs, length, bitmap).where(F.col("a") >= least), f"phrases-{length}"))
+        found = phrase_counts(docs, shortest, shortest if shortest < 4 else longest, bitmap)
+        levels.append(stored(spark, found.where(F.col("a") >= least), f"phrases-{shortest}"))
 
     counts, candidates = levels[0], levels[1]
     for i, level in enumerate(levels[1:]):

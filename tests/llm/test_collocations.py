@@ -64,8 +64,8 @@ def test_report_equals_counting_every_phrase(spark, monkeypatch, chunk, tile, se
 def test_products_beyond_64_bits(spark, monkeypatch):
     counts = {1: [("x", 3 * 10**12), ("y", 2 * 10**12), ("z", 10**13)], 2: [("x y", 10**12 + 7)]}
 
-    def given(docs, length, bitmap):
-        rows = [("en", p, a) for p, a in counts.get(length, [])]
+    def given(docs, shortest, longest, bitmap):
+        rows = [("en", p, a) for p, a in counts.get(shortest, [])]
         return spark.createDataFrame(rows, "lang string, phrase string, a long")
 
     monkeypatch.setattr(collocations, "phrase_counts", given)
