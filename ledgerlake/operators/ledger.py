@@ -68,7 +68,8 @@ def outdated_promotions(ledger: DataFrame) -> DataFrame:
     """
     load = ["feed", "ref_date", "load_id"]
     attempts = ledger.where(F.col("activity") == "promote").groupBy(*load, "attempt_id")
-    begun = attempts.agg(F.min("load_timestamp").alias("begun"), F.bool_or(F.col("status") == "SUCCESS").alias("ok"))
+    first = F.coalesce("begun", "load_timestamp") if "begun" in ledger.columns else F.col("load_timestamp")
+    begun = attempts.agg(F.min(first).alias("begun"), F.bool_or(F.col("status") == "SUCCESS").alias("ok"))
     latest = begun.where("ok").groupBy(*load).agg(F.max("begun").alias("begun"))
     replaced = ledger.where(is_entry("land", "SUPERSEDED")).groupBy(*load).agg(F.max("load_timestamp").alias("replaced"))
     return latest.join(replaced, load).where("replaced >= begun").select(*load)
@@ -86,9 +87,36 @@ def latest_entry(ledger: DataFrame, keys: tuple[str, ...] = STEP_KEYS) -> DataFr
     """
     order = F.struct("load_timestamp", "entry_id")
     last = F.max_by(F.struct("status", "detail", "load_timestamp"), order)
+    # Rows of a snapshot stand for several entries, see condensed().
+    single = F.col("entries").isNull() if "entries" in ledger.columns else F.lit(True)
+    known = lambda c: F.coalesce(F.sum(c), F.lit(0)) if "entries" in ledger.columns else F.lit(0)
     return ledger.groupBy(*keys).agg(
         last.alias("_last"),
-        F.count(F.lit(1)).alias("entries"),
-        F.count_distinct("entry_id").alias("distinct_entries"),
+        (F.count_if(single) + known("entries")).alias("entries"),
+        (F.count_distinct(F.when(single, F.col("entry_id"))) + known("distinct_entries")).alias("distinct_entries"),
         F.max((F.col("status") == "SUCCESS").cast("int")).cast("boolean").alias("ever_succeeded"),
     )
+
+
+def condensed(ledger: DataFrame) -> DataFrame:
+    """``ledger`` with one row per attempt at a step and final status; ``STARTED`` stays only where nothing followed.
+
+    A row is the last entry of its kind. ``entries`` and ``distinct_entries`` say how many entries the attempt
+    had, on one of its rows, and ``begun`` when the first was written, so that everything derived from a
+    ledger can be derived from this. Condensing again, together with later entries, gives the same as condensing all.
+    """
+    attempt = ["step_key", "activity", "feed", "company_name", "ref_date", "load_id", "file_name", "attempt_id"]
+    single = F.col("entries").isNull()
+    last = F.max(F.struct("load_timestamp", "entry_id", "status", "detail")).alias("last")
+    counts = [
+        (F.count_if(single) + F.coalesce(F.sum("entries"), F.lit(0))).alias("entries"),
+        (F.count_distinct(F.when(single, F.col("entry_id"))) + F.coalesce(F.sum("distinct_entries"), F.lit(0))).alias("distinct_entries"),
+        F.min(F.coalesce("begun", "load_timestamp")).alias("begun"),
+    ]
+    kinds = ledger.groupBy(*attempt, "status").agg(last, *counts)
+    sums = [F.sum("entries").alias("entries"), F.sum("distinct_entries").alias("distinct_entries"), F.min("begun").alias("begun")]
+    attempts = kinds.groupBy(*attempt).agg(F.array_sort(F.collect_list("last")).alias("kinds"), *sums)
+    final = F.filter("kinds", lambda k: (k["status"] != "STARTED") | (F.size("kinds") == 1))
+    rows = attempts.select(*attempt, "entries", "distinct_entries", "begun", F.posexplode(final).alias("at", "last"))
+    count = lambda c: F.when(F.col("at") == 0, F.col(c)).otherwise(0).alias(c)
+    return rows.select(*attempt, "last.*", count("entries"), count("distinct_entries"), "begun")

@@ -37,6 +37,9 @@ from .warehouse import COMPANY_VALID_SQL, FAMILY_VALID_SQL, promotion_counts, qu
 
 log = logging.getLogger(__name__)
 
+#: The nightly run takes a snapshot of the ledger when more files than this came since the last one.
+LEDGER_FILES = 1000
+
 LANDED_COLUMNS = ("feed", "company_name", "file_name", "ref_date", "position", "duns", "malformed")
 
 
@@ -441,13 +444,15 @@ def nightly(lake: Lake, listing: DataFrame) -> DataFrame:
     """Land pending files, promote the company feed (with the mart), then the family feed.
 
     Every step skips what the ledger shows as done, so rerunning after a stop
-    at any point finishes exactly the unfinished work. Returns the ledger
-    entries this lake recorded.
+    at any point finishes exactly the unfinished work. Begins with a snapshot of the ledger if
+    that grew to many files. Returns the ledger entries this lake recorded.
     """
+    if lake.ledger_files() > LEDGER_FILES:
+        lake.snapshot_ledger()
     land(lake, listing)
     promote(lake, COMPANY, build_mart=True)
     promote(lake, FAMILY)
-    return lake.own_ledger()
+    return lake.ledger_history()
 
 
 # ---------------------------------------------------------------------------

@@ -6,6 +6,8 @@ Everything is append-only Parquet under one root folder::
     raw_compacted/<feed>/<C...>/                   the same, compacted, per compaction
     raw_after/<feed>/<C...>/                       what landed after that compaction
     ledger/                                        run ledger entries
+    ledger_snapshots/<N...>/                       the ledger's state at a snapshot
+    ledger_after/<N...>/                           entries appended after that snapshot
     warehouse/<table>/ref_date=/load_id=/attempt=/ flattened tables
     quarantine/feed=/ref_date=/load_id=/attempt=/  rejected documents as JSON
     mart/stocks_by_company/ref_date=/load_id=/attempt=/
@@ -40,7 +42,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ..operators.ledger import is_entry
+from ..operators.ledger import condensed, is_entry
 from ..operators.schema import merge_types, union_documents
 from ..sources.tables import raw_table, read_table, table_path
 from ..specs import FEEDS_BY_NAME, RAW_TABLE
@@ -62,6 +64,8 @@ LEDGER_SCHEMA = T.StructType(
     ]
 )
 LEDGER_COLUMNS = LEDGER_SCHEMA.fieldNames()
+#: Ledger rows with what a snapshot knows of the entries they stand for; null for single entries.
+STATE_SCHEMA = T.StructType([*LEDGER_SCHEMA.fields, *T.StructType().add("entries", "long").add("distinct_entries", "long").add("begun", "timestamp")])
 
 
 def raw_schema(feed: str) -> T.StructType:
@@ -160,9 +164,15 @@ class Lake:
         done = self.compactions(feed) if done is None else done
         return os.path.join(self.root, "raw_after", feed, done[-1][0]) if done else os.path.join(self.root, "raw", feed)
 
+    def snapshots(self) -> list[str]:
+        """Names of the finished ledger snapshots, oldest first."""
+        return _folders(self.spark, os.path.join(self.root, "ledger_after"))
+
     @property
     def ledger_path(self) -> str:
-        return os.path.join(self.root, "ledger")
+        """Where ledger entries are appended."""
+        done = self.snapshots()
+        return os.path.join(self.root, "ledger_after", done[-1]) if done else os.path.join(self.root, "ledger")
 
     def table_path(self, table: str) -> str:
         return os.path.join(self.root, "warehouse", table)
@@ -199,12 +209,39 @@ class Lake:
         return read_table(self.spark, self.seed_tables, name)
 
     def ledger(self) -> DataFrame:
-        """Seed ledger entries plus every entry appended to this lake."""
-        own = self._read(self.ledger_path, LEDGER_SCHEMA) if _exists(self.spark, self.ledger_path) else None
-        return _united(self.spark, self._seed("run_ledger"), own, LEDGER_SCHEMA)
+        """What the ledger says: the seed ledger, the last snapshot, and every entry appended since.
+
+        Attempts in the snapshot have their last entries only, see ``operators.ledger.condensed``.
+        """
+        return _united(self.spark, self._seed("run_ledger"), self.own_ledger(), STATE_SCHEMA)
 
     def own_ledger(self) -> DataFrame:
-        return self._read(self.ledger_path, LEDGER_SCHEMA)
+        """The same without the seed ledger."""
+        done = self.snapshots()
+        # A snapshot's own folder for entries is empty until the first is appended.
+        tail = self._read(self.ledger_path, STATE_SCHEMA)
+        if not done:
+            return tail
+        return self.spark.read.schema(STATE_SCHEMA).parquet(os.path.join(self.root, "ledger_snapshots", done[-1])).unionByName(tail)
+
+    def ledger_history(self) -> DataFrame:
+        """Every entry ever appended to this lake, as it was written."""
+        tails = [os.path.join(self.root, "ledger_after", name) for name in self.snapshots()]
+        return union_all([self._read(path, LEDGER_SCHEMA) for path in (os.path.join(self.root, "ledger"), *tails)])
+
+    def ledger_files(self) -> int:
+        """How many files of ledger entries came since the last snapshot."""
+        return len(self._read(self.ledger_path, LEDGER_SCHEMA).inputFiles())
+
+    def snapshot_ledger(self) -> None:
+        """Write the ledger's state anew, so that readers start from there and not from the first entry.
+
+        Must not run while a job does. It takes effect when the folder for later entries appears; a stop
+        before that changes nothing. No entry is lost: ``ledger_history`` has them all.
+        """
+        name = new_id("N")
+        condensed(self.own_ledger()).select(*STATE_SCHEMA.fieldNames()).write.parquet(os.path.join(self.root, "ledger_snapshots", name))
+        _make_folder(self.spark, os.path.join(self.root, "ledger_after", name))
 
     def uncompacted(self, feed: str, done: list[tuple[str, T.StructType]]) -> DataFrame | None:
         """Raw rows that came after the compactions in ``done``, seed rows included; None if there are none."""
@@ -349,12 +386,27 @@ def _united(spark: SparkSession, seed: DataFrame | None, own: DataFrame | None,
     return found[0] if len(found) == 1 else seed.unionByName(own)
 
 
+def _file_system(spark: SparkSession, path: str):
+    """Spark's file system for ``path``, and the path as it takes it."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
+
+
 def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs, hpath = _file_system(spark, path)
     return fs.exists(hpath)
 
 
+def _make_folder(spark: SparkSession, path: str) -> None:
+    fs, hpath = _file_system(spark, path)
+    fs.mkdirs(hpath)
+
+
+def _folders(spark: SparkSession, path: str) -> list[str]:
+    """Sorted names of the folders in ``path``; none if it does not exist."""
+    fs, hpath = _file_system(spark, path)
+    return sorted(f.getPath().getName() for f in fs.listStatus(hpath) if f.isDirectory()) if fs.exists(hpath) else []
+
+
 def union_all(frames: list[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
