@@ -62,10 +62,11 @@ def land_step_key():
 LAND_ENTRY = ("step_key", "activity", "feed", "company_name", "ref_date", "load_id", "file_name")
 
 
-def land(lake: Lake, listing: DataFrame, run_ts: dt.datetime | None = None, files_root: str | None = None) -> DataFrame:
+def land(lake: Lake, listing: DataFrame, run_ts: dt.datetime | None = None, files_root: str | None = None, shards: int | None = None) -> DataFrame:
     """Land every pending, well-named file of ``listing`` into the raw zone.
 
     Files without ``content`` are too large to be read whole; they are read in parts below ``files_root``.
+    ``shards`` is the most data files that a load may get from one write.
 
     Per sender, feed and date only the smallest pending file name loads; keys
     that already landed are skipped, so a rerun loads nothing twice. Per file
@@ -80,7 +81,7 @@ def land(lake: Lake, listing: DataFrame, run_ts: dt.datetime | None = None, file
     chosen = lake.fix(choose_pending(well, lake.ledger()).withColumn("load_id", _load_id_of(load_ids)), "chosen")
     record_skips(lake, named, well, chosen, run_ts)
     large = listing.where(F.col("content").isNull()).select("path") if files_root else None
-    land_chosen(lake, chosen, listing, run_ts, large=large, files_root=files_root)
+    land_chosen(lake, chosen, listing, run_ts, large=large, files_root=files_root, shards=shards)
     return landed_documents(lake, list(load_ids.values()))
 
 
@@ -127,7 +128,7 @@ def raw_rows(feed: FeedSpec, files: DataFrame, run_ts: dt.datetime, place: str =
     )
 
 
-def land_large_file(lake: Lake, file: Row, files_root: str, run_ts: dt.datetime) -> None:
+def land_large_file(lake: Lake, file: Row, files_root: str, run_ts: dt.datetime, shards: int | None = None) -> None:
     """Write the documents of one chosen ``file`` that holds a JSON array too large for one task.
 
     Raises ValueError if any of them is invalid; without a ``SUCCESS`` entry none of the file's rows count.
@@ -139,7 +140,7 @@ def land_large_file(lake: Lake, file: Row, files_root: str, run_ts: dt.datetime)
     alone = F.when(F.trim(F.translate("document", "\t\r\n", "   ")) != "", F.concat(F.lit("["), "document", F.lit("]")))
     parts = documents.select(*lineage, F.col("position").cast("int").alias("place"), alone.alias("content"))
     rows = raw_rows(feed, parts, run_ts, place="place")
-    rows.write.mode("append").partitionBy("ref_date", "load_id").parquet(lake.raw_path(feed.name))
+    append_by_load(rows, lake.raw_path(feed.name), shards=shards)
     own = (F.col("load_id") == file.load_id) & (F.col("ref_date") == file.ref_date) & (F.col("file_name") == file.file_name)
     invalid = lake.own_raw(feed.name).where(own & F.col("malformed")).agg(F.min("position").alias("first")).first()
     if invalid.first is not None:
@@ -154,6 +155,7 @@ def land_chosen(
     attempt_id: str | None = None,
     large: DataFrame | None = None,
     files_root: str | None = None,
+    shards: int | None = None,
 ) -> None:
     """Write the documents of ``chosen`` files (with their ``load_id``) and record STARTED/SUCCESS/FAILED.
 
@@ -179,7 +181,7 @@ def land_chosen(
 
     def write(feed: FeedSpec, part: DataFrame) -> None:
         rows = raw_rows(feed, part, run_ts)
-        by_load(rows).write.mode("append").partitionBy("ref_date", "load_id").parquet(lake.raw_path(feed.name))
+        append_by_load(rows, lake.raw_path(feed.name), shards=shards)
 
     def write_feed(feed: FeedSpec) -> tuple[list[tuple[str, str]], Exception | None]:
         own = files.where(F.col("feed") == feed.name)
@@ -200,7 +202,7 @@ def land_chosen(
     at_fault = [x for found, _ in outcome.values() for x in found]
     for file in chosen.join(large, "path", "left_semi").toLocalIterator() if large is not None else ():
         try:
-            land_large_file(lake, file, files_root, run_ts)
+            land_large_file(lake, file, files_root, run_ts, shards)
         except Exception as exc:
             log.exception("landing %s failed", file.path)
             at_fault.append((file.path, str(exc)))
@@ -273,9 +275,17 @@ def failing_files(files: DataFrame, write: Callable[[DataFrame], None], depth: i
     return found
 
 
-def by_load(rows: DataFrame, *more: str) -> DataFrame:
-    """``rows`` grouped by output partition before a write, so that each gets few files; large ones are split."""
-    return rows.hint("rebalance", "ref_date", "load_id", *more)
+def append_by_load(rows: DataFrame, path: str, *more: str, shards: int | None = None) -> None:
+    """Appends ``rows`` to the table at ``path``, partitioned by reference date, load and ``more``.
+
+    Each load gets few files, large ones being split, or at most ``shards`` files if that is given.
+    """
+    parts = [c for c in ("feed", "ref_date", "load_id", "attempt") if c in ("ref_date", "load_id", *more)]
+    if shards is None:
+        rows.hint("rebalance", *parts).write.mode("append").partitionBy(*parts).parquet(path)
+    else:
+        shard = F.pmod(F.xxhash64(*rows.columns), F.lit(shards))
+        rows.repartition(*parts, shard).write.option("maxRecordsPerFile", 0).mode("append").partitionBy(*parts).parquet(path)
 
 
 def landed_documents(lake: Lake, load_ids: list[str]) -> DataFrame:
@@ -370,9 +380,12 @@ def promote(
     required: tuple[str, ...] | None = None,
     detail: str | None = None,
     build_mart: bool = False,
+    shards: int | None = None,
 ) -> DataFrame:
     """Validate, quarantine and flatten the given (default: pending) loads of ``feed``.
 
+    ``shards`` is the most data files that a load may get in each table.
+
     Writes the quarantine rows and every table of the feed under one new
     attempt, then records ``promote`` ``SUCCESS`` per load (with ``detail``).
     If a write fails, a ``FAILED`` entry is recorded and the error raised; no
@@ -402,18 +415,13 @@ def promote(
         )
         checked = with_required_check(rows, required)
         valid = checked.where(F.col("valid")).drop("valid", "missing_fields")
-        parts = ("ref_date", "load_id", "attempt")
-        writes = [
-            lambda: by_load(quarantine).write.mode("append")
-            .partitionBy("feed", *parts)
-            .parquet(lake.quarantine_path)
-        ]
+        writes = [lambda: append_by_load(quarantine, lake.quarantine_path, "feed", "attempt", shards=shards)]
         for table in feed.tables:
             out = flatten(valid, table).withColumn("attempt", F.lit(attempt))
-            writes.append(lambda out=out, table=table: by_load(out).write.mode("append").partitionBy(*parts).parquet(lake.table_path(table.name)))
+            writes.append(lambda out=out, table=table: append_by_load(out, lake.table_path(table.name), "attempt", shards=shards))
         if build_mart:
             mart = stocks_by_company_from(valid).withColumn("attempt", F.lit(attempt))
-            writes.append(lambda: by_load(mart).write.mode("append").partitionBy(*parts).parquet(lake.mart_path()))
+            writes.append(lambda: append_by_load(mart, lake.mart_path(), "attempt", shards=shards))
         counts_rows = promotion_counts(rows, spec)
         fixed = {}
         writes.append(lambda: fixed.setdefault("counts", lake.fix(counts_rows, "counts")))
