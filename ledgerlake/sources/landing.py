@@ -127,20 +127,45 @@ def listing_from_folder(spark: SparkSession, folder: str, whole_bytes: int = WHO
     files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(folder)
     small = F.col("length") <= whole_bytes
     # The reader skips the content of files that a filter on their length leaves out.
-    raw = files.where(small).unionByName(files.where(~small).drop("content"), allowMissingColumns=True)
-    base = urlsplit(folder.rstrip("/").rsplit("/", 1)[0]).path if "://" in folder else folder.rstrip("/").rsplit("/", 1)[0].removeprefix("file:")
+    rows = _as_listing(files.where(small).unionByName(files.where(~small).drop("content"), allowMissingColumns=True), folder)
+    listed = [(unquote(urlsplit(uri).path)[len(_parent(folder)) + 1 :],) for uri in files.inputFiles()]
+    empty = spark.createDataFrame(listed, "path string").join(rows.select("path"), "path", "left_anti")
+    name = F.element_at(F.split("path", "/"), -1).alias("file_name")
+    empty = empty.select("path", name, F.lit(None).cast("timestamp").alias("modified_at"), F.lit(0).cast("long").alias("size_bytes"), F.lit("").alias("content"))
+    return rows.unionByName(empty)
+
+
+def stream_from_folder(spark: SparkSession, folder: str, max_files: int | None = None, whole_bytes: int = WHOLE_FILE_BYTES) -> DataFrame:
+    """The files that arrive in a real folder and its sub-folders, as a stream with the columns of a landing listing.
+
+    Spark's checkpoint of the query knows which files were consumed. Files of more than ``whole_bytes`` and empty
+    ones do not come through; :func:`listing_from_folder` has them.
+    """
+    reader = spark.readStream.format("binaryFile").schema("path string, modificationTime timestamp, length long, content binary")
+    # A batch that is run again after a stop may name files that it moved before.
+    reader = reader.option("recursiveFileLookup", "true").option("ignoreMissingFiles", "true")
+    if max_files is not None:
+        reader = reader.option("maxFilesPerTrigger", max_files)
+    return _as_listing(reader.load(folder).where(F.col("length") <= whole_bytes), folder)
+
+
+def _parent(folder: str) -> str:
+    """Path of the folder that holds ``folder``, without its file system."""
+    parent = folder.rstrip("/").rsplit("/", 1)[0]
+    return urlsplit(parent).path if "://" in parent else parent.removeprefix("file:")
+
+
+def _as_listing(files: DataFrame, folder: str) -> DataFrame:
+    """Rows of Spark's file reader as those of a landing listing, with paths relative to the parent of ``folder``."""
     plain = F.regexp_replace("path", r"^[a-z0-9]+:(//[^/]*)?", "")
-    rows = raw.select(
-        F.substring(plain, len(base) + 2, 1 << 30).alias("path"),
+    path = F.substring(plain, len(_parent(folder)) + 2, 1 << 30)
+    return files.select(
+        path.alias("path"),
+        F.element_at(F.split(path, "/"), -1).alias("file_name"),
         F.col("modificationTime").alias("modified_at"),
         F.col("length").alias("size_bytes"),
         F.decode(F.col("content"), "UTF-8").alias("content"),
     )
-    listed = [(unquote(urlsplit(uri).path)[len(base) + 1 :],) for uri in files.inputFiles()]
-    empty = spark.createDataFrame(listed, "path string").join(rows.select("path"), "path", "left_anti")
-    none = {"modified_at": F.lit(None).cast("timestamp"), "size_bytes": F.lit(0).cast("long"), "content": F.lit("")}
-    name = F.element_at(F.split("path", "/"), -1)
-    return rows.unionByName(empty.withColumns(none)).select("path", name.alias("file_name"), "modified_at", "size_bytes", "content")
 
 
 def parse_feed_documents(feed_name: str) -> Column:

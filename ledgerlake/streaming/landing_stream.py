@@ -1,8 +1,7 @@
 """Landing as a restartable stream that consumes each landing file once and archives it.
 
-The stream reads the landing listing (one row per folder entry, zero-byte
-files included, which Spark's file sources do not list) in the order in which
-its files were written, with a checkpoint so a restart reads only entries not yet consumed.
+The stream reads either a stored landing listing (one row per folder entry) or a real
+folder (:func:`land_arrivals`), in the order in which the files were written, with a checkpoint so a restart reads only entries not yet consumed.
 Each micro-batch goes through the same landing code as the batch job:
 
 * a file is pending unless the ledger already holds a landing of its sender,
@@ -101,7 +100,8 @@ def land_batch(lake: Lake, batch: DataFrame, files_root: str | None = None, proc
     )
     record_skips(lake, named, well, chosen, run_ts)
     attempt = new_id(STREAM_TAG)
-    land_chosen(lake, chosen.drop("_won"), batch, run_ts, attempt_id=attempt)
+    large = batch.where(F.col("content").isNull()).select("path") if files_root else None
+    land_chosen(lake, chosen.drop("_won"), batch, run_ts, attempt_id=attempt, large=large, files_root=files_root)
     supersede_larger_names(lake, attempt)
     if files_root is not None:
         # Every file of the batch the stream has landed, not only this attempt's choice: a rerun of a
@@ -136,6 +136,26 @@ def run_landing_stream(
     _run(query)
 
 
+def land_arrivals(
+    lake: Lake,
+    files_root: str,
+    checkpoint: str,
+    processed_dir: str = "processed",
+    max_files: int | None = None,
+    whole_bytes: int = lf.WHOLE_FILE_BYTES,
+) -> None:
+    """Land the files that arrived in ``files_root/landing`` since the last call, and move what landed.
+
+    ``checkpoint`` keeps which files were consumed, so that each call reads new ones only. Empty files, which Spark's
+    streams leave out, and those of more than ``whole_bytes`` follow at the end, from a listing of the folder.
+    """
+    folder = f"{files_root}/{lf.LANDING_PREFIX}"
+    run_landing_stream(lake, lf.stream_from_folder(lake.spark, folder, max_files, whole_bytes), checkpoint, files_root, processed_dir)
+    rest = lf.listing_from_folder(lake.spark, folder, whole_bytes).where((F.col("size_bytes") == 0) | (F.col("size_bytes") > whole_bytes))
+    if not rest.isEmpty():
+        land_batch(lake, rest, files_root, processed_dir)
+
+
 def stream_landed_documents(lake: Lake) -> DataFrame:
     """Documents committed by this lake's landings (seed rows excluded)."""
     parts = []
