@@ -1,3 +1,4 @@
+import hashlib
 import random
 from collections import Counter
 
@@ -44,3 +45,11 @@ def test_repeated_rows_and_an_empty_table(spark):
     got = sorted((str(r.doc_id), r.n_removed, bytes(r.kept)) for r in repeats.remove_repeats(spark, docs).collect())
     assert got == [("1", 900, b""), ("1", 900, b""), ("2", 500, b"!"), ("None", 0, b"")]
     assert repeats.remove_repeats(spark, docs.limit(0)).count() == 0
+
+
+def test_stored_documents_equal_counting_all_strings(spark, sf_small):
+    texts = {r.doc_id: r.text for r in spark.read.parquet(f"{sf_small}/documents.parquet").collect()}
+    want = dict(zip(texts, plain_removal(texts.values(), 400)))
+    got = {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, r.kept_sha256) for r in repeats.repeated_passages(spark, sf_small).collect()}
+    assert got == {i: (size, gone, spans, hashlib.sha256(kept).hexdigest()) for i, (size, gone, spans, kept) in want.items()}
+    assert sum(gone for _, gone, _, _ in want.values()) > 0
