@@ -11,10 +11,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators.flatten import element_count
-from ..specs import FAMILY
+from ..operators.flatten import element_count, flatten
+from ..operators.validate import split_valid
+from ..specs import COMPANY, COMPANY_DATA, FAMILY
 from .catalog import top_industry_codes
-from .warehouse import company_data, valid_rows
+from .jobs import new_lake
+from .kept import KeptMart, refresh
+from .warehouse import VALID_CTE, company_data, valid_rows
 
 EXACT_BELOW = 1000
 
@@ -62,3 +65,45 @@ def approx_group_size_quantiles(spark: SparkSession, tables_dir: str, accuracy:
 def approx_top_industry_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ten most used industry codes with their counts."""
     return top_industry_codes(spark, tables_dir, 10)
+
+
+#: Size of a stored sketch, as a power of two: estimates have a standard error of 0.8%, small counts are exact.
+SKETCH_BITS = 14
+
+
+def _coverage_facts(raw: DataFrame) -> list[DataFrame]:
+    """The companies in ``raw`` with their sender, month and ``load``."""
+    valid, _ = split_valid(raw, COMPANY.required)
+    rows = flatten(valid, COMPANY_DATA, keep=("ref_date", "load_id", "company_name")).where("duns IS NOT NULL")
+    load = F.concat_ws(":", "ref_date", "load_id").alias("load")
+    return [rows.select(load, "company_name", F.trunc("ref_date", "month").alias("month"), "duns")]
+
+
+def load_summaries(companies: DataFrame) -> DataFrame:
+    """Per load, sender and month: how many rows, and a sketch of the distinct companies that can be united with others."""
+    sketch = F.hll_sketch_agg("duns", F.lit(SKETCH_BITS)).alias("companies")
+    return companies.groupBy("load", "company_name", "month").agg(sketch, F.count(F.lit(1)).alias("rows"))
+
+
+COVERAGE = KeptMart("load_summaries", "load", (COMPANY,), _coverage_facts, load_summaries)
+
+
+def sender_coverage(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """Estimated distinct companies and exact rows per sender and month, per sender, per month and overall.
+
+    A null sender or month stands for all of them. Only loads that are new or changed are summarized; every total comes
+    from the stored summaries, so a company counts once in each, whatever loads it came in.
+    """
+    lake = new_lake(spark, tables_dir, root)
+    refresh(lake, COVERAGE)
+    companies = F.hll_sketch_estimate(F.hll_union_agg("companies")).alias("companies")
+    return lake.published(COVERAGE.name).cube("company_name", "month").agg(companies, F.sum("rows").alias("rows"))
+
+
+# ---------------------------------------------------------------------------
+# Equivalent SQL (DuckDB) for the tests, with exact counts.
+
+SENDER_COVERAGE_SQL = f"""WITH {VALID_CTE}
+SELECT company_name, month, count(DISTINCT duns) AS companies, count(*) AS rows
+FROM (SELECT company_name, CAST(date_trunc('month', ref_date) AS DATE) AS month, raw_data.duns AS duns FROM cv) WHERE duns IS NOT NULL
+GROUP BY GROUPING SETS ((company_name, month), (company_name), (month), ()) HAVING count(*) > 0"""
