@@ -74,6 +74,24 @@ def _rank_window():
     return Window.orderBy(F.col("rows").desc(), F.col("code").asc())
 
 
+def industry_code_crosswalk(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each industry code, its most frequent counterpart in every other classification system.
+
+    ``companies`` of the ``base`` companies with the code and any of the other system have
+    ``to_code``. Companies meet on their distinct codes, so repeated snapshots cost nothing.
+    """
+    rows = industry_codes(spark, tables_dir).where("duns is not null and type_description is not null and code is not null")
+    codes = rows.select("duns", F.col("type_description").alias("from_system"), F.col("code").alias("from_code")).distinct()
+    others = codes.withColumnsRenamed({"from_system": "to_system", "from_code": "to_code"})
+    pair = ["from_system", "from_code", "to_system"]
+    differ = F.col("from_system") != F.col("to_system")
+    base = codes.join(others.select("duns", "to_system").distinct(), "duns").where(differ).groupBy(*pair).agg(F.count(F.lit(1)).alias("base"))
+    counted = codes.join(others, "duns").where(differ).groupBy(*pair, "to_code").agg(F.count(F.lit(1)).alias("companies"))
+    best = counted.groupBy(*pair).agg(F.min(F.struct((-F.col("companies")).alias("least"), "to_code", "companies")).alias("best"))
+    found = best.join(base, pair).select(*pair, "best.to_code", "best.companies", "base")
+    return found.withColumn("share", F.col("companies") / F.col("base"))
+
+
 # ---------------------------------------------------------------------------
 # Equivalent SQL (DuckDB) for the tests.
 
@@ -97,3 +115,11 @@ SELECT exchange_name, stock_name, ref_date, count(DISTINCT duns) AS companies,
  list_sort(list(DISTINCT duns)) AS duns_list
 FROM se WHERE duns IS NOT NULL AND stock_name IS NOT NULL AND exchange_name IS NOT NULL
 GROUP BY ALL HAVING count(DISTINCT duns) >= 2"""
+
+INDUSTRY_CODE_CROSSWALK_SQL = f"""{_IC},
+h AS (SELECT DISTINCT duns, type_description AS s, code AS c FROM ic
+      WHERE duns IS NOT NULL AND type_description IS NOT NULL AND code IS NOT NULL),
+b AS (SELECT f.s, f.c, t.s AS ts, count(DISTINCT f.duns) AS base FROM h f JOIN h t ON f.duns = t.duns AND f.s <> t.s GROUP BY ALL),
+p AS (SELECT f.s, f.c, t.s AS ts, t.c AS tc, count(*) AS n FROM h f JOIN h t ON f.duns = t.duns AND f.s <> t.s GROUP BY ALL)
+SELECT s AS from_system, c AS from_code, ts AS to_system, tc AS to_code, n AS companies, base, n::DOUBLE / base AS share
+FROM p JOIN b USING (s, c, ts) QUALIFY row_number() OVER (PARTITION BY s, c, ts ORDER BY n DESC, tc) = 1"""

@@ -13,9 +13,11 @@ from pyspark.sql import functions as F
 
 from ..functions.paths import array_element_type, resolve, resolve_or_null
 from ..functions.values import utc_date
-from ..operators.ledger import crashed, latest_entry, promote_successes, with_feed
+from ..operators.ledger import crashed, is_entry, latest_entry, promote_successes, with_feed
+from ..operators.validate import with_required_check
 from ..specs import COMPANY, FAMILY, FEEDS
 from ..sources.tables import raw_table, run_ledger, warehouse_files
+from .landing import LANDING_MANIFEST_SQL, landing_manifest
 from .warehouse import CHECKED_CTE, COMMITTED_CTE, VALID_CTE, checked_rows, committed_rows, promotion_counts
 
 
@@ -318,6 +320,43 @@ def promotion_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
     return parts[0].unionByName(parts[1]).withColumn("balanced", F.col("expected") == F.col("actual"))
 
 
+def trace_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where every delivered file stands: still waiting, its landing attempts, and how far its documents got.
+
+    One row per file name known to the landing folder, the raw zone or the ledger. Documents are
+    counted per file and load before anything is joined, so a huge file costs one row.
+    """
+    attempt = ["file_name", "load_id"]
+    ledger = run_ledger(spark, tables_dir)
+    promoted = promote_successes(ledger).withColumn("_promoted", F.lit(True))
+    landings = ledger.where(F.col("activity") == "land").groupBy(*attempt).agg(
+        F.bool_or(is_entry("land", "SUCCESS")).alias("committed"), F.max(F.struct("load_timestamp", "entry_id", "status")).alias("last")
+    )
+    found = landings
+    for feed in FEEDS:
+        checked = with_required_check(raw_table(spark, tables_dir, feed.name), feed.required)
+        counts = checked.groupBy(*attempt, "ref_date").agg(F.count(F.lit(1)).alias("documents"), F.count_if("valid").alias("valid"))
+        counts = with_feed(counts, feed.name).join(promoted, ["feed", "ref_date", "load_id"], "left")
+        counts = counts.select(*attempt, "documents", "valid", F.when(F.col("_promoted"), F.col("valid")).alias("promoted"))
+        found = found.unionByName(counts, allowMissingColumns=True)
+    numbers = ["documents", "valid", "promoted"]
+    attempts = found.groupBy(*attempt).agg(
+        F.coalesce(F.bool_or("committed"), F.lit(False)).alias("committed"), F.max("last").alias("last"), *[F.sum(c).alias(c) for c in numbers]
+    )
+    waiting = landing_manifest(spark, tables_dir).select("file_name", F.lit(True).alias("waiting"))
+    total = lambda c: F.coalesce(F.sum(F.when(F.col("committed"), c)), F.lit(0))
+    files = attempts.unionByName(waiting, allowMissingColumns=True).groupBy("file_name").agg(
+        F.coalesce(F.bool_or("waiting"), F.lit(False)).alias("waiting"),
+        F.count("load_id").alias("attempts"),
+        F.count_if("committed").alias("committed"),
+        total(F.col("documents")).alias("documents"),
+        total(F.col("documents") - F.col("valid")).alias("rejected"),
+        total(F.col("promoted")).alias("promoted"),
+        F.max("last").alias("last"),
+    )
+    return files.withColumns({"last_status": F.col("last.status"), "last_at": F.col("last.load_timestamp")}).drop("last")
+
+
 # ---------------------------------------------------------------------------
 # Equivalent SQL (DuckDB) for the tests.
 
@@ -413,3 +452,21 @@ SELECT feed, ref_date, load_id, check_name, CAST(coalesce(want.n, 0) AS BIGINT)
  CAST(coalesce(have.n, 0) AS BIGINT) AS actual, coalesce(want.n, 0) = coalesce(have.n, 0) AS balanced
 FROM p JOIN c USING (feed) LEFT JOIN want USING (feed, ref_date, load_id, check_name)
 LEFT JOIN have USING (feed, ref_date, load_id, check_name)"""
+
+TRACE_FILES_SQL = f"""WITH {CHECKED_CTE},
+every AS (SELECT file_name, load_id FROM company_raw UNION SELECT file_name, load_id FROM family_raw
+ UNION SELECT file_name, load_id FROM run_ledger WHERE activity = 'land'),
+waiting AS ({LANDING_MANIFEST_SQL}),
+names AS (SELECT file_name FROM every UNION SELECT file_name FROM waiting),
+tries AS (SELECT file_name, count(*) AS attempts, count(*) FILTER (WHERE (load_id, file_name) IN (SELECT (load_id, file_name) FROM landed)) AS committed
+ FROM every GROUP BY ALL),
+promotions AS (SELECT DISTINCT feed, ref_date, load_id, true AS done FROM run_ledger WHERE activity = 'promote' AND status = 'SUCCESS'),
+docs AS (SELECT file_name, count(*) AS documents, count(*) FILTER (WHERE len(missing_fields) > 0) AS rejected,
+  count(*) FILTER (WHERE len(missing_fields) = 0 AND done) AS promoted
+ FROM chk LEFT JOIN promotions USING (feed, ref_date, load_id) GROUP BY ALL),
+last AS (SELECT file_name, status, load_timestamp FROM run_ledger WHERE activity = 'land'
+ QUALIFY row_number() OVER (PARTITION BY file_name ORDER BY load_timestamp DESC, entry_id DESC) = 1)
+SELECT file_name, file_name IN (SELECT file_name FROM waiting) AS waiting, coalesce(attempts, 0) AS attempts, coalesce(committed, 0) AS committed,
+ coalesce(documents, 0) AS documents, coalesce(rejected, 0) AS rejected, coalesce(promoted, 0) AS promoted,
+ status AS last_status, load_timestamp AS last_at
+FROM names LEFT JOIN tries USING (file_name) LEFT JOIN docs USING (file_name) LEFT JOIN last USING (file_name)"""

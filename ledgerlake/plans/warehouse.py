@@ -204,11 +204,12 @@ def promotion_counts(rows: DataFrame, feed: FeedSpec) -> DataFrame:
     for t in feed.tables:
         if t.explode is not None:
             size = element_count(checked, t.explode)
-            aggs.append(F.sum(F.when(F.col("valid"), size).otherwise(0)).cast("bigint").alias(_child_count_name(t)))
+            aggs.append(F.sum(F.when(F.col("valid"), size).otherwise(0)).cast("bigint").alias(child_count_name(t)))
     return checked.groupBy("ref_date", "load_id").agg(*aggs)
 
 
-def _child_count_name(t: TableSpec) -> str:
+def child_count_name(t: TableSpec) -> str:
+    """Column of :func:`promotion_counts` that holds the rows of ``t``, a table with an array."""
     return {"industry_codes": "industry_rows", "stock_exchanges": "listing_rows", "family_tree_members": "member_rows"}.get(
         t.name, f"{t.name}_rows"
     )

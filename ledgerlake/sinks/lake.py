@@ -19,7 +19,7 @@ A landing attempt's raw rows count only once the ledger holds ``land``
 ``SUCCESS`` for its ``(load_id, file_name)``. Each promotion writes its output
 under a fresh ``attempt`` partition and records that attempt id in its
 ``promote`` ``SUCCESS`` entry; readers take, per ``(feed, ref_date, load_id)``,
-the latest committed attempt. A retry or replay therefore replaces a load's
+the latest committed attempt. A repair does the same for single tables of a load. A retry or replay therefore replaces a load's
 rows (even with an empty result) and a crash mid-write is invisible, without
 ever deleting or rewriting a file. A compaction writes what landed since the last one anew and
 takes effect with its ``compact`` ``SUCCESS`` entry: from then on readers follow the new folder, and landings
@@ -286,35 +286,40 @@ class Lake:
             return _empty(self.spark, T.StructType().add("ref_date", "date").add("load_id", "string").add("files", "long"))
         return own.groupBy("ref_date", "load_id").agg(F.count_distinct("stored_in").alias("files"))
 
-    def committed_attempts(self, feed: str) -> DataFrame:
-        """Latest committed promotion attempt per ``(ref_date, load_id)`` of ``feed``."""
-        ok = self.ledger().where(is_entry("promote", "SUCCESS") & (F.col("feed") == feed) & F.col("attempt_id").isNotNull())
+    def committed_attempts(self, feed: str, table: str | None = None) -> DataFrame:
+        """Latest committed promotion attempt per ``(ref_date, load_id)`` of ``feed``; repairs of ``table`` count as well."""
+        kind = is_entry("promote", "SUCCESS")
+        if table is not None:
+            kind |= is_entry("repair", "SUCCESS") & (F.col("file_name") == table)
+        ok = self.ledger().where(kind & (F.col("feed") == feed) & F.col("attempt_id").isNotNull())
         latest = ok.groupBy("ref_date", "load_id").agg(
             F.max_by("attempt_id", F.struct("load_timestamp", "entry_id")).alias("attempt")
         )
         return latest
 
-    def read_versioned(self, path: str, feed: str, schema: T.StructType) -> DataFrame:
-        """Rows of an attempt-partitioned table that belong to each load's latest committed attempt."""
+    def read_versioned(self, path: str, attempts: DataFrame, schema: T.StructType) -> DataFrame:
+        """Rows of an attempt-partitioned table that belong to ``attempts`` (``ref_date, load_id, attempt``)."""
         if not _exists(self.spark, path):
             return _empty(self.spark, schema)
         rows = self.spark.read.schema(schema).option("basePath", path).parquet(path)
-        return rows.join(self.committed_attempts(feed), ["ref_date", "load_id", "attempt"], "left_semi")
+        return rows.join(attempts, ["ref_date", "load_id", "attempt"], "left_semi")
 
-    def table(self, table: str) -> DataFrame:
-        """A warehouse table as committed: each load's latest promotion attempt."""
+    def table(self, table: str, attempts: DataFrame | None = None) -> DataFrame:
+        """A warehouse table as written by ``attempts`` (default: each load's latest committed one)."""
         for feed in FEEDS_BY_NAME.values():
             for spec in feed.tables:
                 if spec.name == table:
-                    return self.read_versioned(self.table_path(table), feed.name, table_schema(spec))
+                    attempts = self.committed_attempts(feed.name, table) if attempts is None else attempts
+                    return self.read_versioned(self.table_path(table), attempts, table_schema(spec))
         raise KeyError(table)
 
     def quarantine(self, feed: str) -> DataFrame:
         """Quarantined documents of ``feed`` as committed."""
-        return self.read_versioned(self.quarantine_path, feed, QUARANTINE_SCHEMA).where(F.col("feed") == feed)
+        attempts = self.committed_attempts(feed, "quarantine")
+        return self.read_versioned(self.quarantine_path, attempts, QUARANTINE_SCHEMA).where(F.col("feed") == feed)
 
     def mart(self, name: str = "stocks_by_company") -> DataFrame:
-        return self.read_versioned(self.mart_path(name), "data_blocks", MART_SCHEMA)
+        return self.read_versioned(self.mart_path(name), self.committed_attempts("data_blocks"), MART_SCHEMA)
 
     # -- writers -----------------------------------------------------------
     def next_entry_id(self) -> int:
