@@ -8,19 +8,22 @@ ends sooner; where it may not jump, the last block selects a bucket of strings,
 and direct comparison confirms an occurrence.
 
 Search strings reach the tasks by broadcast in blocks of bounded size. The
-documents pass once per block and never shuffle, so a benchmark of any size works.
+documents pass once per block and never shuffle, so a benchmark of any size works. They are
+written between two blocks, so that a task never holds the tables of more than one.
 """
 
 from __future__ import annotations
 
-from collections import defaultdict
+from array import array
+from bisect import bisect_left
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..sources.tables import read_table
-from .batches import add_columns
+from .batches import add_columns, stored
 from .words import words_of
 
 WINDOW_WORDS = 10
@@ -29,53 +32,88 @@ BLOCK_BYTES = 16_000_000
 
 
 class Patterns:
-    """Search strings of one length with their shift table and buckets."""
-
-    def __init__(self, length: int) -> None:
-        self.length = length
-        self.block = min(2, length)
-        self.shift: dict[tuple[bytes, ...], int] = {}
-        self.buckets: dict[tuple[bytes, ...], dict[tuple[bytes, ...], set[str]]] = defaultdict(lambda: defaultdict(set))
-
-    def add(self, words: tuple[bytes, ...], item: str | None) -> None:
-        size = self.block
-        for end in range(size, self.length + 1):
-            key = words[end - size : end]
-            jump = self.length - end
-            if jump < self.shift.get(key, self.length):
-                self.shift[key] = jump
-        self.buckets[words[-size:]][words].update(() if item is None else (item,))
+    """All runs of ``length`` consecutive words of ``items`` (id and words, each followed by a space) as search strings.
+
+    A string costs 16 bytes and a word of the items 8 to 16 more, besides the texts themselves: with
+    five letters a word that is below ten times the size of the items, and below fifteen while the tables are made. The shift table is
+    indexed by the hash of a block; blocks that share a slot take the smaller jump, which is always safe.
+    """
+
+    def __init__(self, length: int, items: list[tuple[str | None, bytes]]) -> None:
+        self.length, self.block = length, min(2, length)
+        self.ids = [item for item, _ in items]
+        self.texts = [text for _, text in items]
+        n_words = sum(text.count(b" ") for text in self.texts)
+        self.mask = (1 << (8 * n_words).bit_length()) - 1
+        # Longer jumps than a byte can hold are cut, which is safe as well.
+        shift = np.full(self.mask + 1, min(length - self.block + 1, 255), np.uint8)
+        keys, owners, places = array("q"), array("i"), array("i")
+        for owner, text in enumerate(self.texts):
+            words = text.split()
+            blocks = [hash(b) for b in self.blocks(words)]
+            # Every block ends some string, except those before the end of the first.
+            jumps = np.maximum(length - self.block - np.arange(len(blocks)), 0).clip(max=255).astype(np.uint8)
+            np.minimum.at(shift, np.array(blocks, np.int64) & self.mask, jumps)
+            place = 0
+            for start in range(len(words) - length + 1):
+                keys.append(self.key(blocks[start + length - self.block], self.joined(words, start)))
+                owners.append(owner)
+                places.append(place)
+                place += len(words[start]) + 1
+        self.shift = shift.tobytes()
+        order = np.argsort(np.frombuffer(keys, np.int64), kind="stable")
+        self.keys, self.owners, self.places = [array(a.typecode, np.frombuffer(a, a.typecode)[order].tobytes()) for a in (keys, owners, places)]
+
+    def blocks(self, words: list[bytes]) -> list[tuple[bytes, ...]]:
+        return list(zip(words, words[1:])) if self.block == 2 else [(w,) for w in words]
+
+    def joined(self, words: list[bytes], start: int) -> bytes:
+        return b" ".join(words[start : start + self.length]) + b" "
+
+    @staticmethod
+    def key(block: int, string: bytes) -> int:
+        """Where a string is listed: the hash of its last block chooses the bucket, its own hash the place in there."""
+        return (block & 0x7FFFFFFF) << 32 | (hash(string) & 0xFFFFFFFF)
+
+    def find(self, key: int, string: bytes, items: set[str]) -> bool:
+        """Whether ``string`` is a search string; adds the ids of its items."""
+        found, i = False, bisect_left(self.keys, key)
+        while i < len(self.keys) and self.keys[i] == key:
+            owner = self.owners[i]
+            if self.texts[owner].startswith(string, self.places[i]):
+                found = True
+                if self.ids[owner] is not None:
+                    items.add(self.ids[owner])
+            i += 1
+        return found
 
     def search(self, words: list[bytes], spans: list[tuple[int, int]], items: set[str]) -> None:
         """Adds each occurrence in ``words`` to ``spans`` and its items to ``items``."""
-        length, size = self.length, self.block
-        shift, far = self.shift.get, length - size + 1
-        pairs = list(zip(words, words[1:])) if size == 2 else [(w,) for w in words]
-        at, end = length - size, len(pairs)
-        while at < end:
-            jump = shift(pairs[at], far)
+        length, shift, mask = self.length, self.shift, self.mask
+        blocks, known = self.blocks(words), set()
+        at = length - self.block
+        while at < len(blocks):
+            block = hash(blocks[at])
+            jump = shift[block & mask]
             if jump:
                 at += jump
                 continue
-            first = at + size - length
-            owners = self.buckets[pairs[at]].get(tuple(words[first : first + length]))
-            if owners is not None:
+            first = at + self.block - length
+            string = self.joined(words, first)
+            if string in known or self.find(self.key(block, string), string, items):
+                known.add(string)
                 spans.append((first, first + length))
-                items |= owners
             at += 1
 
 
 def search_tables(items: list[tuple[str | None, bytes | None]], window: int) -> list[Patterns]:
     """Search strings of all ``(id, text)`` items, one table per length."""
-    tables: dict[int, Patterns] = {}
+    by_length: dict[int, list[tuple[str | None, bytes]]] = {}
     for item, text in items:
-        words = tuple(words_of(text))
-        length = min(window, len(words))
-        if length:
-            table = tables.setdefault(length, Patterns(length))
-            for start in range(len(words) - length + 1):
-                table.add(words[start : start + length], item)
-    return list(tables.values())
+        words = words_of(text)
+        if words:
+            by_length.setdefault(min(window, len(words)), []).append((item, b" ".join(words) + b" "))
+    return [Patterns(length, found) for length, found in by_length.items()]
 
 
 def merge_spans(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
@@ -139,6 +177,8 @@ def find_benchmark_passages(
         inputs = [F.col(text_col).cast("binary"), *([F.col("hit_spans"), F.col("items")] if k else [])]
         last = k == n_blocks - 1
         docs = add_columns(docs, inputs, FIELDS, search, drop=(text_col,) if last and not keep_text else ())
+        if not last:
+            docs = stored(spark, docs, "benchmark-block")
     return docs
 
 

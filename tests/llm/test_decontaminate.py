@@ -1,9 +1,10 @@
 import random
 import re
+import tracemalloc
 
 import pytest
 
-from ledgerlake.llm.decontaminate import find_benchmark_passages, without_benchmark_passages
+from ledgerlake.llm.decontaminate import find_benchmark_passages, search_tables, without_benchmark_passages
 
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
 
@@ -51,3 +52,23 @@ def test_only_contaminated_documents_go(spark):
     assert kept.schema == docs.schema
     assert {r.doc_id for r in kept.collect()} == {2, None}
     assert without_benchmark_passages(spark, docs, benchmark.limit(0)).count() == 3
+
+
+def test_search_tables_stay_small():
+    rng = random.Random(2)
+    items = [(str(i), " ".join(f"{rng.randrange(10**5):05}" for _ in range(400)).encode()) for i in range(200)]
+    tracemalloc.start()
+    tables = search_tables(items, 10)
+    size, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    given = sum(len(text) for _, text in items)
+    assert len(tables) == 1 and size < 10 * given and peak < 15 * given
+
+
+def test_long_windows_and_words_that_begin_alike():
+    words = [f"w{i}" for i in range(700)]
+    tables = search_tables([("a", " ".join(words).encode())], 600)
+    for text, hits in ((words[50:660], 11), (words[50:649] + ["w6490"], 0), (["x"] * 900 + words[:600], 1)):
+        spans, items = [], set()
+        tables[0].search([w.encode() for w in text], spans, items)
+        assert len(spans) == hits and items == ({"a"} if hits else set())
