@@ -45,3 +45,20 @@ def test_single_loads_replace_what_shares_files_and_back(spark, sf_mid, monkeypa
     assert rows_of_spark(lake.table("company_data").drop("attempt")) == right
     jobs.promote(lake, COMPANY, loads=loads)
     assert rows_of_spark(lake.table("company_data").drop("attempt")) == right
+
+
+def _plan(df) -> str:
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+@pytest.fixture
+def nothing_known_small(spark):
+    """Tables of any size that Spark can't know to be small beforehand, as those of large lakes."""
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "20000")
+    yield
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_documents_stay_in_place_while_loads_are_chosen(spark, sf_mid, nothing_known_small):
+    plan = _plan(jobs.merged_raw_scan(spark, sf_mid))
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
