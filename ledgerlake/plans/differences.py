@@ -13,7 +13,7 @@ from ..sinks.lake import Lake, union_all
 from ..sources import landing as lf
 from ..sources.tables import landing_files, run_ledger
 from ..specs import COMPANY, COMPANY_DATA
-from .jobs import committed_raw, new_lake, promote
+from .jobs import committed_loads, new_lake, promote
 from .landing import PENDING_KEYS
 from .warehouse import COMPANY_DATA_SQL, COMPANY_VALID_SQL, INDUSTRY_CODES_SQL, STOCK_EXCHANGES_SQL, committed_rows
 
@@ -23,29 +23,37 @@ PUBLISHED_REGION = tuple("primaryAddress.continentalRegion.name" if p == "primar
 PARTS = 256
 
 
-def row_differences(lake: Lake, before: DataFrame, after: DataFrame, by: list[str], parts: int = PARTS) -> DataFrame:
+def row_differences(lake: Lake, before: DataFrame, after: DataFrame, by: list[str], parts: int = PARTS, together: list[str] | None = None) -> DataFrame:
     """Per value of ``by``, the rows of ``before`` and ``after`` and how many were ``added`` and ``removed``.
 
     Both have the same columns. Repeated rows count, nulls are equal, and values of ``by`` without a
-    difference are left out. Rows fall into parts by their hash. Two sums of hashes per part show which parts
-    differ; only the rows of those are compared as a whole, so equal rows never move.
+    difference are left out. Rows fall into parts by the hash of their columns in ``together`` (default: all), best
+    those of what comes and goes as one. Sums of two hashes per part show which parts
+    differ; only the rows of those are compared as a whole, so rows of equal parts never move.
     """
     columns = before.columns
     # Spark's hashes pass over nulls, so where they are counts as well.
     values = [*columns, *[F.col(c).isNull() for c in columns]]
-    side = lambda rows, n: rows.select(*columns, F.lit(n).alias("_after"), F.pmod(F.xxhash64(*values), F.lit(parts)).alias("_part"))
+    part = F.pmod(F.xxhash64(*(together or values)), F.lit(parts)).alias("_part")
+    hashes = [F.xxhash64(F.lit(seed), *values).alias(f"_hash{seed}") for seed in (1, 2)]
+    side = lambda rows, n: rows.select(*columns, F.lit(n).alias("_after"), part, *hashes)
     both = side(before, 0).unionByName(side(after.select(*columns), 1))
     is_after = F.col("_after") == 1
-    signed = lambda h: F.when(is_after, h.cast("decimal(20,0)")).otherwise(-h.cast("decimal(20,0)"))
+    # Sums of 32 bits each fit into 64 bits.
+    halves = [half for h in ("_hash1", "_hash2") for half in (F.shiftright(h, 32), F.col(h).bitwiseAND(F.lit(0xFFFFFFFF)))]
+    sums = [F.sum(half * (2 * F.col("_after") - 1)).alias(f"_sum{i}") for i, half in enumerate(halves)]
     digests = both.groupBy(*by, "_part").agg(
         F.count_if(~is_after).alias("rows_before"),
         F.count_if(is_after).alias("rows_after"),
-        F.sum(signed(F.xxhash64(F.lit(1), *values))).alias("_one"),
-        F.sum(signed(F.xxhash64(F.lit(2), *values))).alias("_two"),
+        *sums,
     )
     digests = lake.fix(digests, "digests")
-    differing = digests.where("_one != 0 or _two != 0 or rows_before != rows_after").select(*by, "_part")
-    counted = both.join(differing, [*by, "_part"], "left_semi").groupBy(*columns).agg((2 * F.sum("_after") - F.count(F.lit(1))).alias("_more"))
+    # 64 parts to a row, one bit for each that differs: small enough to go to the rows, not the rows to it.
+    differing = digests.where("rows_before != rows_after or " + " or ".join(f"_sum{i} != 0" for i in range(len(sums))))
+    word = F.expr("_part div 64").alias("_word")
+    differing = lake.fix(differing.groupBy(*by, word).agg(F.expr("bit_or(shiftleft(1L, int(_part % 64)))").alias("_bits")), "differing")
+    moved = both.withColumn("_word", word).join(differing, [*by, "_word"]).where("getbit(_bits, int(_part % 64)) = 1")
+    counted = moved.groupBy(*columns).agg((2 * F.sum("_after") - F.count(F.lit(1))).alias("_more"))
     added, removed = F.greatest("_more", F.lit(0)), F.greatest(-F.col("_more"), F.lit(0))
     changed = counted.where("_more != 0").groupBy(*by).agg(F.sum(added).alias("added"), F.sum(removed).alias("removed"))
     return digests.groupBy(*by).agg(F.sum("rows_before").alias("rows_before"), F.sum("rows_after").alias("rows_after")).join(changed, by)
@@ -57,7 +65,7 @@ def replay_changes(lake: Lake, before: DataFrame, after: DataFrame) -> DataFrame
     found = []
     for table in COMPANY.tables:
         old, new = [lake.table(table.name, attempts).drop("attempt") for attempts in (before, after)]
-        found.append(row_differences(lake, old, new, load).withColumn("table_name", F.lit(table.name)))
+        found.append(row_differences(lake, old, new, load, together=["load_timestamp", "duns"]).withColumn("table_name", F.lit(table.name)))
     return union_all(found).select(*load, "table_name", "rows_before", "rows_after", "added", "removed")
 
 
@@ -66,7 +74,7 @@ def replay_differences(
 ) -> DataFrame:
     """Promote all committed company loads under ``before``, replay them under ``required``, and report what that changed."""
     lake = new_lake(spark, tables_dir, root)
-    loads = lake.fix(committed_raw(lake, COMPANY, ["ref_date", "load_id", "file_name"]).select("ref_date", "load_id").distinct(), "replayed")
+    loads = lake.fix(committed_loads(lake, COMPANY), "replayed")
     attempts = []
     for paths in (before, required):
         promote(lake, COMPANY, loads=loads, required=paths, detail="replay")

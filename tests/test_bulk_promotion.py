@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from ledgerlake.plans import jobs
+from ledgerlake.plans import differences, jobs
 from ledgerlake.session import new_run_dir
 from ledgerlake.sinks.lake import Lake
 from ledgerlake.specs import COMPANY
@@ -47,6 +47,10 @@ def test_single_loads_replace_what_shares_files_and_back(spark, sf_mid, monkeypa
     assert rows_of_spark(lake.table("company_data").drop("attempt")) == right
 
 
+def test_replay_differences_of_many_loads(spark, sf_mid, shared_files):
+    assert assert_same(differences.replay_differences(spark, sf_mid), sf_mid, differences.REPLAY_DIFFERENCES_SQL) > 0
+
+
 def _plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
