@@ -45,22 +45,16 @@ def malformed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def duplicate_raw_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Company raw rows stored more than once verbatim (committed or not).
 
-    Two phases, so whole documents never cross the network for rows that are
-    unique: rows are first counted per 64-bit hash of all their columns
-    (nested document included), then only rows whose hash repeats are grouped
-    on every column, which keeps the result exact under hash collisions.
-    Grouping treats nulls as equal.
+    Whole documents never cross the network, however many rows repeat: rows are grouped by the
+    columns shown and the SHA-256 of all columns as JSON, with nulls written out, so that they equal
+    nulls and nothing else.
     """
     raw = raw_table(spark, tables_dir, COMPANY.name)
-    hashed = raw.withColumn("_h", F.xxhash64(*raw.columns))
-    repeated = hashed.groupBy("_h").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") >= 2).select("_h")
-    candidates = hashed.join(repeated, "_h", "left_semi").drop("_h")
-    return (
-        candidates.groupBy(*raw.columns)
-        .agg(F.count(F.lit(1)).alias("copies"))
-        .where(F.col("copies") >= 2)
-        .select("file_name", "load_id", "load_timestamp", F.col("raw_data.duns").alias("duns"), "copies")
-    )
+    exact = {"ignoreNullFields": "false", "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSSXXX", "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
+    digest = F.unhex(F.sha2(F.to_json(F.struct(*raw.columns), exact), 256)).alias("_digest")
+    shown = ["file_name", "load_id", "load_timestamp", "duns"]
+    rows = raw.select(*shown[:3], F.col("raw_data.duns").alias("duns"), digest)
+    return rows.groupBy(*shown, "_digest").agg(F.count(F.lit(1)).alias("copies")).where(F.col("copies") >= 2).drop("_digest")
 
 
 def repeated_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:

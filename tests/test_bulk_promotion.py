@@ -1,10 +1,11 @@
 """Promotions of many loads, selections of loads and comparisons, by what they write and move. All documents are made up."""
 
+import datetime as dt
 import os
 
 import pytest
 
-from ledgerlake.plans import differences, jobs
+from ledgerlake.plans import differences, jobs, quality
 from ledgerlake.session import new_run_dir
 from ledgerlake.sinks.lake import Lake
 from ledgerlake.specs import COMPANY
@@ -66,3 +67,17 @@ def nothing_known_small(spark):
 def test_documents_stay_in_place_while_loads_are_chosen(spark, sf_mid, nothing_known_small):
     plan = _plan(jobs.merged_raw_scan(spark, sf_mid))
     assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
+def test_repeated_rows_are_found_without_moving_documents(spark, tmp_path, nothing_known_small):
+    """Rows that differ in a null or a microsecond only are no copies."""
+    at = dt.datetime(2026, 1, 1, 0, 0, 0, 1)
+    row = ("a", "f", dt.date(2026, 1, 1), "L1", ("1", None, [("x", None)]), at)
+    other = [(*row[:4], ("1", "", [("x", None)]), at), (*row[:4], ("1", None, [(None, "x")]), at), (*row[:5], at.replace(microsecond=2))]
+    schema = """company_name string, file_name string, ref_date date, load_id string,
+      raw_data struct<duns string, primaryName string, industryCodes array<struct<code string, description string>>>, load_timestamp timestamp"""
+    spark.createDataFrame([row, row, row, *other], schema).write.parquet(str(tmp_path / "company_raw.parquet"))
+    found = quality.duplicate_raw_rows(spark, str(tmp_path))
+    plan = _plan(found)
+    assert [(r.duns, r.copies) for r in found.collect()] == [("1", 3)]
+    assert "Join" not in plan and plan.count("Exchange") == 1
