@@ -8,6 +8,7 @@ import pytest
 from ledgerlake.plans import differences, jobs, quality
 from ledgerlake.session import new_run_dir
 from ledgerlake.sinks.lake import Lake
+from ledgerlake.sources import landing
 from ledgerlake.specs import COMPANY
 
 from .oracle import assert_same, rows_of_spark
@@ -81,3 +82,12 @@ def test_repeated_rows_are_found_without_moving_documents(spark, tmp_path, nothi
     plan = _plan(found)
     assert [(r.duns, r.copies) for r in found.collect()] == [("1", 3)]
     assert "Join" not in plan and plan.count("Exchange") == 1
+
+
+def test_many_small_files_are_read_by_few_tasks(spark, tmp_path):
+    (tmp_path / "landing").mkdir()
+    for i in range(600):
+        (tmp_path / "landing" / f"{i}.json").write_text("{}")
+    files = landing.listing_from_folder(spark, str(tmp_path / "landing"))
+    assert files.rdd.getNumPartitions() <= 3 * spark.sparkContext.defaultParallelism
+    assert files.where("content = '{}'").count() == 600
