@@ -96,23 +96,32 @@ def resend_differences(spark: SparkSession, tables_dir: str) -> DataFrame:
     key = ["company_name", "ref_date"]
     ledger = run_ledger(spark, tables_dir)
     landed = ledger.where(is_entry("land", "SUCCESS")).select(*PENDING_KEYS).distinct()
-    files = lf.spread(lf.well_formed(landing_files(spark, tables_dir)).where(F.col("feed") == COMPANY.name))
-    parsed = with_documents(files.join(landed, list(PENDING_KEYS), "left_semi")).where("_docs is not null")
+    folder = new_run_dir(spark, "resends")
+    listing = landing_files(spark, tables_dir)
+    names = lf.well_formed(listing.drop("content")).where(F.col("feed") == COMPANY.name).join(landed, list(PENDING_KEYS), "left_semi")
+    names.select("path", *key, "size_bytes").write.parquet(f"{folder}/files")
+    names = spark.read.parquet(f"{folder}/files")
+    size = names.agg(F.sum("size_bytes")).first()[0] or 0
+    # Names go to the contents, which then move once.
+    files = lf.in_parts(listing.select("path", "content").join(F.broadcast(names.drop("size_bytes")), "path"), size)
     # Each file also gives an empty document, so that one without any company is still compared.
-    docs = parsed.select("path", *key, F.explode(F.concat("_docs", F.array(F.lit(None).cast("variant")))).alias("doc"))
+    item = lambda doc: F.struct(doc.alias("doc"))
+    items = F.concat(F.transform("_docs", item), F.array(item(F.lit(None).cast("variant"))))
+    # Malformed files are left out only here: a filter before it would parse all files once more, where they are read.
+    docs = with_documents(files).select("path", *key, F.explode_outer(items).alias("item")).where("item is not null").select("path", *key, "item.doc")
     sent = {c.alias: F.try_variant_get("doc", f"$.{c.path}", "string") for c in COMPANY_DATA.columns}
-    folder = new_run_dir(spark, "resends")
-    docs.select("path", *key, sent["duns"].alias("duns"), _facts(sent)).distinct().write.parquet(f"{folder}/facts")
+    docs.select("path", *key, sent["duns"].alias("duns"), _facts(sent)).write.parquet(f"{folder}/facts")
     resent = spark.read.parquet(f"{folder}/facts")
 
     resends = resent.select("path", *key).distinct()
     rows = flatten(committed_rows(spark, tables_dir, COMPANY), COMPANY_DATA, keep=tuple(key)).where("duns is not null")
     rows = rows.join(resends, key, "left_semi")
-    loaded = rows.select(*key, "duns", _facts({c.alias: F.col(c.alias) for c in COMPANY_DATA.columns})).distinct().join(resends, key)
+    loaded = rows.join(resends, key).select("path", "duns", _facts({c.alias: F.col(c.alias) for c in COMPANY_DATA.columns}))
 
     fact = ["path", "duns", "column", "value"]
     both = resent.where("duns is not null").select(*fact, F.lit(True).alias("sent")).unionByName(loaded.select(*fact, F.lit(False).alias("sent")))
-    sides = both.groupBy(*fact).agg(F.bool_or("sent").alias("in_resend"), F.bool_or(~F.col("sent")).alias("in_loaded"))
+    # Both groupings find each company's rows in one place, in tasks of a bounded size.
+    sides = lf.in_parts(both, size, "path", "duns").groupBy(*fact).agg(F.bool_or("sent").alias("in_resend"), F.bool_or(~F.col("sent")).alias("in_loaded"))
     companies = sides.groupBy("path", "duns").agg(
         F.bool_or("in_resend").alias("in_resend"),
         F.bool_or("in_loaded").alias("in_loaded"),

@@ -91,3 +91,11 @@ def test_many_small_files_are_read_by_few_tasks(spark, tmp_path):
     files = landing.listing_from_folder(spark, str(tmp_path / "landing"))
     assert files.rdd.getNumPartitions() <= 3 * spark.sparkContext.defaultParallelism
     assert files.where("content = '{}'").count() == 600
+
+
+def test_larger_resends_take_more_tasks_not_larger_ones(spark, sf_mid, tmp_path, monkeypatch):
+    want = rows_of_spark(differences.resend_differences(spark, sf_mid))
+    monkeypatch.setattr(landing, "PARSED_BYTES", 1 << 13)
+    monkeypatch.setattr(differences, "new_run_dir", lambda _spark, name: str(tmp_path / name))
+    assert rows_of_spark(differences.resend_differences(spark, sf_mid)) == want
+    assert _data_files(str(tmp_path / "resends" / "facts")) > spark.sparkContext.defaultParallelism
