@@ -10,7 +10,7 @@ from pyspark.sql import types as T
 from ledgerlake.operators.flatten import element_count, flatten
 from ledgerlake.operators.validate import split_valid, with_required_check
 from ledgerlake.sources import landing as lf
-from ledgerlake.specs import COMPANY, COMPANY_DATA, INDUSTRY_CODES, ColumnSpec, TableSpec
+from ledgerlake.specs import COMPANY, COMPANY_DATA, FEEDS, INDUSTRY_CODES, ColumnSpec, TableSpec
 
 TS = dt.datetime(2026, 1, 1, 12, 0)
 D = dt.date(2026, 1, 1)
@@ -142,6 +142,14 @@ def test_document_parsing_keeps_numbers_sent_as_text(spark):
     assert got[("z.json", 0)][3].startswith('[{"duns": "4"}')
 
 
+@pytest.mark.parametrize("feed", FEEDS, ids=lambda f: f.name)
+def test_document_parsing_reads_a_document_once(spark, feed):
+    """Not once per field, which takes many times as long for documents with many fields."""
+    docs = spark.range(1).selectExpr("parse_json('{}') AS doc", "id > 0 AS malformed", "'' AS content")
+    plan = docs.select(lf.parse_feed_documents(feed.name))._jdf.queryExecution().analyzed().toString()
+    assert plan.count(f"StructField({feed.key_path},StringType") == 1
+
+
 def test_flatten_reads_only_mapped_leaves(spark, data_root):
     from ledgerlake.plans import warehouse
 
